@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import _col, split_keep_inner
@@ -18,13 +18,39 @@ CONTROL_TRIM_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+$"
 READING_TYPE = "struct<valid:boolean,id:string,ts_ms:bigint,temperature:double,error:string>"
 
 
-def parse_reading(line: Column | str, sep: str = ",") -> Column:
-    """Parse one line into ``struct<valid, id, ts_ms, temperature, error>``.
+def parse_stages(df: DataFrame, line: Column | str, keep: tuple[str, ...] = (), sep: str = ",") -> DataFrame:
+    """``keep`` columns plus ``valid``, ``id``, ``ts_ms``, ``temperature`` and ``error`` per line.
 
     Split at ``sep`` like ``String.split`` (trailing empty fields dropped). A line is valid
     with at least three fields, an integer timestamp that fits 64 bits and a decimal
-    temperature; later fields are ignored. Invalid lines get null values and a reason.
-    A null line is invalid.
+    temperature; later fields are ignored. Invalid lines get null values and a reason;
+    a null line is invalid. Each step is its own projection, so the split and the
+    pattern tests run once per line instead of once per branch that reads them.
+    """
+    fields = df.select(*keep, _col(line).alias("_line"), split_keep_inner(line, sep).alias("_fields"))
+    parts = fields.select(*keep, "_line", F.size("_fields").alias("_n"), F.get("_fields", 0).alias("_f1"),
+                          F.get("_fields", 1).alias("_f2"),
+                          F.regexp_replace(F.get("_fields", 2), CONTROL_TRIM_PATTERN, "").alias("_f3"))
+    tests = parts.select(*keep, "_line", "_n", "_f1", F.col("_f2").rlike(INTEGER_PATTERN).alias("_int"),
+                         F.col("_f2").try_cast("bigint").alias("_ts"), F.col("_f3").rlike(DECIMAL_PATTERN).alias("_dec"),
+                         "_f3")
+    error = (F.when(F.col("_line").isNull(), F.lit("null value"))
+              .when(F.col("_n") < 3, F.concat(F.lit("expected 3 fields, found "), F.col("_n").cast("string")))
+              .when(~F.col("_int"), F.lit("timestamp is not an integer"))
+              .when(F.col("_ts").isNull(), F.lit("timestamp out of 64-bit range"))
+              .when(~F.col("_dec"), F.lit("temperature is not a number")))
+    checked = tests.select(*keep, "_f1", "_ts", "_f3", error.alias("error"))
+    valid = F.col("error").isNull()
+    return checked.select(*keep, valid.alias("valid"), F.when(valid, F.col("_f1")).alias("id"),
+                          F.when(valid, F.col("_ts")).alias("ts_ms"),
+                          F.when(valid, F.col("_f3").cast("double")).alias("temperature"), "error")
+
+
+def parse_reading(line: Column | str, sep: str = ",") -> Column:
+    """Column form of :func:`parse_stages`: ``struct<valid, id, ts_ms, temperature, error>``.
+
+    Convenient inside larger expressions; for whole tables prefer :func:`parse_stages`,
+    which evaluates every step once.
     """
     line = _col(line)
     fields = split_keep_inner(line, sep)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.functions.readings import parse_reading, render_reading
+from rivulet.functions.readings import parse_stages, render_reading
 
 READING_COLUMNS = ("id", "ts_ms", "temperature")
 
@@ -20,16 +20,16 @@ def parse_lines(df: DataFrame, value: Column | str = "value", keep: tuple[str, .
       * ``"flag"`` - every line is kept with ``valid`` and ``error`` columns;
       * ``"drop"`` - malformed lines are left out.
     """
-    parsed = df.select(*keep, parse_reading(value).alias("_r"))
+    parsed = parse_stages(df, value, keep)
+    readings = [*keep, *READING_COLUMNS]
     if on_error == "fail":
-        ok = F.when(F.col("_r.valid"), F.lit(True)).otherwise(
-            F.raise_error(F.concat(F.lit("malformed reading line: "), F.col("_r.error"))))
-        return parsed.filter(ok).select(*keep, *[F.col(f"_r.{c}").alias(c) for c in READING_COLUMNS])
+        ok = F.when(F.col("valid"), F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("malformed reading line: "), F.col("error"))))
+        return parsed.filter(ok).select(*readings)
     if on_error == "flag":
-        return parsed.select(*keep, F.col("_r.valid").alias("valid"),
-                             *[F.col(f"_r.{c}").alias(c) for c in READING_COLUMNS], F.col("_r.error").alias("error"))
+        return parsed.select(*keep, "valid", *READING_COLUMNS, "error")
     if on_error == "drop":
-        return parsed.filter(F.col("_r.valid")).select(*keep, *[F.col(f"_r.{c}").alias(c) for c in READING_COLUMNS])
+        return parsed.filter(F.col("valid")).select(*readings)
     raise ValueError(f"on_error must be fail, flag or drop, not {on_error!r}")
 
 

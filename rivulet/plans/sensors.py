@@ -130,7 +130,7 @@ def map_with_lifecycle_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensor_subtask_tagging(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed sensor lines (malformed ones left out) tagged with their task index."""
-    valid = parse_lines(read_table(spark, folder, "sensor_lines"), on_error="drop")
+    valid = parse_lines(read_table(spark, folder, "sensor_lines", spread=True), on_error="drop")
     return map_with_lifecycle(valid, _tag_with_task, "seq bigint, id string, task_index int", columns=("seq", "id"))
 
 
@@ -188,7 +188,7 @@ GROUP BY id, ws"""
 
 def valid_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed sensor lines with malformed ones left out (they go to quarantine)."""
-    lines = read_table(spark, folder, "sensor_lines")
+    lines = read_table(spark, folder, "sensor_lines", spread=True)
     return parse_lines(lines, keep=("seq", "arrival_ts"), on_error="drop")
 
 

@@ -14,7 +14,7 @@ from rivulet.sources.tables import read_table
 
 def document_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts over the document store: documents split into lines, lines into words."""
-    return words.document_word_count(read_table(spark, folder, "documents"))
+    return words.document_word_count(read_table(spark, folder, "documents", spread=True))
 
 
 DOCUMENT_WORD_COUNT_SQL = f"""
@@ -26,7 +26,7 @@ GROUP BY word"""
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts over all text lines (every line counts, repeats too)."""
-    return words.word_count(read_table(spark, folder, "text_lines"))
+    return words.word_count(read_table(spark, folder, "text_lines", spread=True))
 
 
 WORD_COUNT_SQL = f"""
@@ -41,7 +41,7 @@ FROM (SELECT line_id, {tokens_sql('value')} AS toks FROM text_lines) t"""
 
 def tokenize_words(spark: SparkSession, folder: str) -> DataFrame:
     """``(word, 1)`` per token of every text line, with its line and position."""
-    return words.pairs_with_one(words.tokenize(read_table(spark, folder, "text_lines")))
+    return words.pairs_with_one(words.tokenize(read_table(spark, folder, "text_lines", spread=True)))
 
 
 TOKENIZE_WORDS_SQL = f"SELECT line_id, pos, word, 1 AS n FROM ({TOKENS_SQL}) t"
@@ -61,7 +61,7 @@ def _split_words_with_one(line: str | None):
 
 def udtf_flat_map(spark: SparkSession, folder: str) -> DataFrame:
     """A user's Python flat-map function applied to every text line (one row per output)."""
-    lines = read_table(spark, folder, "text_lines")
+    lines = read_table(spark, folder, "text_lines", spread=True)
     return flat_map(lines, _split_words_with_one, "value", "word string, one int", keep=("line_id",))
 
 
@@ -70,7 +70,7 @@ UDTF_FLAT_MAP_SQL = f"SELECT line_id, pos, word, 1 AS one FROM ({TOKENS_SQL}) t"
 
 def running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Running count per word, one row per token in (line_id, pos) order."""
-    tokens = words.tokenize(read_table(spark, folder, "text_lines"))
+    tokens = words.tokenize(read_table(spark, folder, "text_lines", spread=True))
     return words.running_word_count(tokens).select("line_id", "pos", "word", "n")
 
 
@@ -82,7 +82,7 @@ FROM ({TOKENS_SQL}) t"""
 
 def windowed_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts per 15-second window of line arrival time."""
-    return words.windowed_word_count(read_table(spark, folder, "text_lines"))
+    return words.windowed_word_count(read_table(spark, folder, "text_lines", spread=True))
 
 
 WINDOWED_WORD_COUNT_SQL = f"""

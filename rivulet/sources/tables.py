@@ -31,9 +31,22 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Batch frame of table ``name``; columns are pruned and filters pushed into the scan."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """Batch frame of table ``name``; columns are pruned and filters pushed into the scan.
+
+    ``spread`` is for CPU-heavy per-row work (tokenizing, parsing): when the scan yields
+    fewer tasks than the cluster has cores (few, large, unsplittable row groups), the rows
+    are dealt round-robin over all cores first. Large tables already scan as many tasks
+    and are left alone.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    return spread_rows(df) if spread else df
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it has fewer partitions."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int = 1) -> DataFrame:
