@@ -146,16 +146,24 @@ def aggregate(df: DataFrame, key: str, accumulators: dict[str, tuple[Accumulator
         ", ".join([f"{key} {key_type}"] + [f"{n} {accumulators[n][2]}" for n in names]))
     out_arrow = _arrow_schema(out_schema)
 
-    def merge(table: pa.Table) -> pa.Table:
-        parts = [pickle.loads(b) for b in table.column("_acc").to_pylist()]
-        merged = parts[0]
-        for part in parts[1:]:
-            merged = [accumulators[n][0].merge(a, b) for n, a, b in zip(names, merged, part)]
-        row = {key: table.column("_key")[0].as_py()}
-        row.update({n: accumulators[n][0].result(a) for n, a in zip(names, merged)})
-        return pa.Table.from_pylist([row], schema=out_arrow)
-
-    return partials.groupBy("_key").applyInArrow(merge, out_schema)
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged: dict[Any, list] = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                part = pickle.loads(row["_acc"])
+                have = merged.get(row["_key"])
+                merged[row["_key"]] = part if have is None else [
+                    accumulators[n][0].merge(a, b) for n, a, b in zip(names, have, part)]
+        rows = []
+        for k, state in merged.items():
+            row = {key: k}
+            row.update({n: accumulators[n][0].result(a) for n, a in zip(names, state)})
+            rows.append(row)
+        yield pa.RecordBatch.from_pylist(rows, schema=out_arrow)
+
+    # One partial per (task, key) is shuffled by key; each task then merges all partials of
+    # the keys it owns in one pass.
+    return partials.repartition("_key").mapInArrow(merge, out_schema)
 
 
 def map_with_lifecycle(df: DataFrame, fn: Callable[[dict, dict], dict], out_schema: str,
