@@ -40,6 +40,13 @@ def running_max_by_stream(spark: SparkSession, tables: str) -> DataFrame:
                                      run_dir(spark, "running_max_by_stream"))
 
 
+def running_max_latest_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-row running reduce on the readings stream: own timestamp, maximum so far."""
+    folder = run_dir(spark, "running_max_latest_stream")
+    run(start(state.running_max_latest(stream_table(spark, tables, "sensor_readings")), folder))
+    return spark.read.parquet(f"{folder}/out").select("seq", "id", "ts_ms", "temperature")
+
+
 def count_window_avg_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Sliding count-window means on the readings stream (counter and last nine values as state)."""
     folder = run_dir(spark, "count_window_avg_stream")
@@ -282,6 +289,7 @@ FROM (SELECT timestamp, partition, "offset", {tokens_sql('decode(value)')} AS to
     return {
         "RUNNING_MAX_BY_STREAM_SQL": S.RUNNING_MAX_BY_SQL,
         "COUNT_WINDOW_AVG_STREAM_SQL": S.COUNT_WINDOW_AVG_SQL,
+        "RUNNING_MAX_LATEST_STREAM_SQL": S.RUNNING_MAX_LATEST_SQL,
         "SENSOR_HOTTEST_SO_FAR_SQL": S.RUNNING_MAX_BY_SQL.replace("FROM sensor_readings", f"FROM {valid_lines} v"),
         "SENSOR_MAX_WITH_LATEST_TIME_SQL": S.RUNNING_MAX_LATEST_SQL.replace("FROM sensor_readings",
                                                                             f"FROM {valid_lines} v"),
