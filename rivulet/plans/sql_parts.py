@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL (DuckDB dialect)."""
+"""Shared pieces of the expected-result SQL (DuckDB dialect)."""
 
 
 def tokens_sql(v: str, sep: str = " ") -> str:

@@ -273,7 +273,7 @@ def sink_fan_out(spark: SparkSession, tables: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-# -- reference SQL (DuckDB): a drained stream must equal these batch results -----------------
+# -- expected results in SQL (DuckDB): a drained stream must equal these batch results -------
 
 def _sql():
     from rivulet.plans import lateness as L

@@ -1,4 +1,4 @@
-"""Typed frames from in-memory records (small reference inputs and tests)."""
+"""Typed frames from in-memory records (small fixed inputs and tests)."""
 
 from __future__ import annotations
 

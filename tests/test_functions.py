@@ -23,6 +23,7 @@ def test_utf16_length_counts_surrogate_pairs(spark):
 
 
 def test_parse_reading_examples(spark):
+    # Made-up lines, some deliberately malformed, for this test.
     lines = ["a,+12,1e3", "a,1,2.0,extra", "a,1", "a,1.5,2.0", "a, 12,2.0", "a,1,", "x,5, NaN\r",
              "id,timestamp,temperature", "", "s,99999999999999999999,1.0", "s,-3,-Infinity", "s,1,.5", None]
     df = spark.createDataFrame([(v,) for v in lines], "v string")

@@ -14,6 +14,7 @@ SCHEMA = "seq bigint, id string, ts_ms bigint, temperature double"
 
 
 def _rows(n=400, seed=7):
+    # Made-up readings for this test, with nulls, NaN, ties and a hot key.
     rng = random.Random(seed)
     ids = ["hot"] * 5 + ["a", "b", None, "c "]
     rows = []

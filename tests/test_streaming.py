@@ -22,6 +22,7 @@ SCHEMA = "seq bigint, id string, ts_ms bigint, temperature double, arrival_ts ti
 
 
 def readings(n=240, seed=2):
+    # Made-up readings for this test, with late, missing and NaN values.
     rng = random.Random(seed)
     rows, clock = [], 1_700_000_000_000
     for i in range(n):
