@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.operators.ordered import DEFAULT_ROWS_PER_BUCKET, add_order_buckets, running
@@ -18,7 +18,11 @@ def _hottest_rank(value: str, order: str, ts_ms: str):
 def running_max_by(df: DataFrame, key: str = "id", value: str = "temperature", order: str = "seq",
                    ts_ms: str = "ts_ms", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """After each row, the key's hottest row so far: ``order``, key, and that row's
-    ``ts_ms`` and ``value`` (null until the key has a non-null value)."""
+    ``ts_ms`` and ``value`` (null until the key has a non-null value). A streaming frame
+    is handled with keyed state (see :mod:`rivulet.streaming.state`)."""
+    if df.isStreaming:
+        from rivulet.streaming import state
+        return state.running_max_by(df, key, value, order, ts_ms)
     rows = df.select(order, key, ts_ms, value).withColumn("_rank", _hottest_rank(value, order, ts_ms))
     bucketed, n_buckets = add_order_buckets(rows, order, rows_per_bucket)
     best = running(bucketed, [key], [order], F.col("_rank"), "max", "_best", n_buckets)
@@ -27,7 +31,11 @@ def running_max_by(df: DataFrame, key: str = "id", value: str = "temperature", o
 
 def running_max_latest(df: DataFrame, key: str = "id", value: str = "temperature", order: str = "seq",
                        ts_ms: str = "ts_ms", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """After each row: its own ``ts_ms`` and the key's maximum ``value`` so far."""
+    """After each row: its own ``ts_ms`` and the key's maximum ``value`` so far (keyed
+    state on a streaming frame)."""
+    if df.isStreaming:
+        from rivulet.streaming import state
+        return state.running_max_latest(df, key, value, order, ts_ms)
     rows = df.select(order, key, ts_ms, value)
     bucketed, n_buckets = add_order_buckets(rows, order, rows_per_bucket)
     best = running(bucketed, [key], [order], F.col(value), "max", "_max", n_buckets)
@@ -51,11 +59,16 @@ def latest_with_max(df: DataFrame, key: str = "id", value: str = "temperature",
         F.max(order).alias(order), F.max_by(ts_ms, order).alias(ts_ms), F.max(value).alias(value))
 
 
-def key_by(df: DataFrame, key: str = "id", order: str = "seq", num_partitions: int | None = None) -> DataFrame:
+def key_by(df: DataFrame, key: str | int | Column = "id", order: str = "seq",
+           num_partitions: int | None = None) -> DataFrame:
     """Hash-partition by ``key`` and sort each partition by (key, ``order``), adding ``key``.
 
-    All rows of a key land in one partition in arrival order, ready for a per-key fold.
+    ``key`` is a column name, a 0-based column position or any Column expression. All rows
+    of a key land in one partition in arrival order, ready for a per-key fold.
     """
-    keyed = df.withColumn("key", F.col(key).cast("string"))
+    if isinstance(key, int):
+        key = df.columns[key]
+    expr = F.col(key) if isinstance(key, str) else key
+    keyed = df.withColumn("key", expr.cast("string"))
     parted = keyed.repartition(num_partitions, "key") if num_partitions else keyed.repartition("key")
     return parted.sortWithinPartitions("key", order)

@@ -116,8 +116,12 @@ def count_window_mean(df: DataFrame, key: str = "id", value: str = "temperature"
     Early partial windows fire; trailing rows that complete no slide do not. When the input
     spans several order buckets, the last ``size - 1`` rows of each (key, bucket) are copied
     into the following buckets of that key that need them (at most ``size - 1`` of them), so
-    each bucket computes its frames alone and a hot key stays split.
+    each bucket computes its frames alone and a hot key stays split. A streaming frame is
+    handled with keyed state (the counter and the last ``size - 1`` values per key).
     """
+    if df.isStreaming:
+        from rivulet.streaming import state
+        return state.count_window_mean(df, key, value, order, size, slide)
     rows = df.select(key, order, value)
     bucketed, n_buckets = add_order_buckets(rows, order, rows_per_bucket)
     numbered = running_count(bucketed, [key], [order], "n", n_buckets)

@@ -54,8 +54,12 @@ def running_word_count(tokens: DataFrame, order: tuple[str, ...] = ("line_id", "
     """Add ``n``: how many tokens equal to ``word`` occur at or before this one in ``order``.
 
     The leading order column cuts the tokens into ranges so that a frequent word is
-    counted by many tasks (see :mod:`rivulet.operators.ordered`).
+    counted by many tasks (see :mod:`rivulet.operators.ordered`). A streaming frame keeps
+    each word's count as keyed state instead.
     """
+    if tokens.isStreaming:
+        from rivulet.streaming import state
+        return state.running_word_count(tokens, order, ("line_id", "pos") if "line_id" in tokens.columns else order)
     bucketed, n_buckets = add_order_buckets(tokens, order[0], rows_per_bucket)
     counted = running_count(bucketed, ["word"], list(order), "n", n_buckets)
     return counted.drop("_bucket")

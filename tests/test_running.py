@@ -5,6 +5,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from rivulet.operators.ordered import add_order_buckets, running_count
 from rivulet.operators.running import hottest_per_key, latest_with_max, running_max_by, running_max_latest
@@ -147,3 +148,39 @@ def test_count_window_eviction_example(spark):
     rows = [(i, "k", 0, float(i)) for i in range(1, 14)]
     got = sorted((r.n, r.avg_temperature) for r in count_window_mean(spark.createDataFrame(rows, SCHEMA)).collect())
     assert got == [(2, 1.5), (4, 2.5), (6, 3.5), (8, 4.5), (10, 5.5), (12, 7.5)]
+
+
+def test_key_by_accepts_position_and_expression(spark):
+    df = spark.createDataFrame(_rows(50), SCHEMA)
+    from pyspark.sql import functions as F
+
+    from rivulet.operators.running import key_by
+    by_pos = key_by(df, 1)
+    by_expr = key_by(df, F.upper("id"))
+    assert by_pos.count() == 50 and by_expr.count() == 50
+    parts = by_expr.rdd.glom().map(lambda rows: sorted({r.key for r in rows}, key=str)).collect()
+    seen = [k for p in parts for k in p]
+    assert len(seen) == len(set(seen))
+    for rows in by_pos.rdd.glom().collect():
+        keys = [(r.key is not None, r.key or "", r.seq) for r in rows]
+        assert keys == sorted(keys)
+
+
+def test_window_function_per_window_matches_collected_rows(spark):
+    import pyarrow as pa
+
+    from rivulet.operators.windows import apply_per_window, window_rows
+    rows = [(i, ["a", "b", None][i % 3], i * 1000, float(i), None) for i in range(60)]
+    df = spark.createDataFrame(rows, "seq bigint, id string, ts_ms bigint, temperature double, arrival_ts timestamp")
+    df = df.withColumn("arrival_ts", F.timestamp_millis(F.col("seq") * 4000))
+
+    def count_rows(table: pa.Table) -> pa.Table:
+        schema = pa.schema([("id", pa.string()), ("window_start", table.schema.field("window_start").type),
+                            ("n", pa.int64())])
+        return pa.table({"id": [table.column("id")[0].as_py()], "window_start": [table.column("window_start")[0]],
+                         "n": [table.num_rows]}, schema=schema)
+
+    applied = {(r.id, r.window_start, r.n) for r in
+               apply_per_window(df, count_rows, "id string, window_start timestamp, n bigint").collect()}
+    collected = {(r.id, r.window_start, r.n) for r in window_rows(df).collect()}
+    assert applied == collected and len(applied) > 10

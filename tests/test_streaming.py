@@ -75,7 +75,7 @@ def test_count_window_stream_equals_batch(spark, scratch):
     rows = readings(seed=9)
     tables, job = os.path.join(scratch, "tables"), os.path.join(scratch, "job")
     drop_chunks(spark, tables, rows, 4)
-    run(start(state.count_window_mean(stream_table(spark, tables, "sensor_readings")), job))
+    run(start(count_window_mean(stream_table(spark, tables, "sensor_readings")), job))
     got = spark.read.parquet(f"{job}/out")
     want = count_window_mean(spark.createDataFrame(rows, SCHEMA))
     assert canon(got.collect()) == canon(want.collect())
