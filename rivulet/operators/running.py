@@ -16,10 +16,16 @@ def _hottest_rank(value: str, order: str, ts_ms: str):
 
 
 def running_max_by(df: DataFrame, key: str = "id", value: str = "temperature", order: str = "seq",
-                   ts_ms: str = "ts_ms", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                   ts_ms: str = "ts_ms", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, emit: str = "each") -> DataFrame:
     """After each row, the key's hottest row so far: ``order``, key, and that row's
     ``ts_ms`` and ``value`` (null until the key has a non-null value). A streaming frame
-    is handled with keyed state (see :mod:`rivulet.streaming.state`)."""
+    is handled with keyed state (see :mod:`rivulet.streaming.state`).
+
+    ``emit="latest"`` gives only each key's current hottest row instead (one row per key,
+    a native aggregate that a stream keeps up to date in update mode).
+    """
+    if emit == "latest":
+        return hottest_per_key(df, key, value, order, ts_ms)
     if df.isStreaming:
         from rivulet.streaming import state
         return state.running_max_by(df, key, value, order, ts_ms)
@@ -30,9 +36,13 @@ def running_max_by(df: DataFrame, key: str = "id", value: str = "temperature", o
 
 
 def running_max_latest(df: DataFrame, key: str = "id", value: str = "temperature", order: str = "seq",
-                       ts_ms: str = "ts_ms", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                       ts_ms: str = "ts_ms", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                       emit: str = "each") -> DataFrame:
     """After each row: its own ``ts_ms`` and the key's maximum ``value`` so far (keyed
-    state on a streaming frame)."""
+    state on a streaming frame). ``emit="latest"`` gives one row per key: its last row's
+    ``order`` and ``ts_ms`` with the maximum."""
+    if emit == "latest":
+        return latest_with_max(df, key, value, order, ts_ms)
     if df.isStreaming:
         from rivulet.streaming import state
         return state.running_max_latest(df, key, value, order, ts_ms)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rivulet.operators.words import word_count
 from rivulet.session import run_dir
-from rivulet.sinks.text import read_labelled_text, write_labelled_text
+from rivulet.sinks.text import labelled_text_handler, read_labelled_text, write_labelled_text
 from rivulet.sources.tables import read_table
 from rivulet.sources.text_files import number_lines, read_lines, stream_lines
 from rivulet.streaming.runner import run, start_each_batch
@@ -25,21 +25,31 @@ def text_file_word_count(spark: SparkSession, folder: str, out: str) -> DataFram
     return spark.read.parquet(out)
 
 
-def _ingest_handler(source: str, target: str):
+def _ingest_handler(source: str, target: str, echo: str | None, label: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(number_lines(batch, source), target, batch_id)
+        numbered = number_lines(batch, source)
+        if echo is None:
+            write_batch(numbered, target, batch_id)
+            return
+        numbered = numbered.persist()
+        write_batch(numbered, target, batch_id)
+        labelled_text_handler(echo, label)(numbered, batch_id)
+        numbered.unpersist()
     return handle
 
 
 def ingest_lines(spark: SparkSession, source: str, job: str, files_per_trigger: int | None = None,
-                 available_now: bool = True) -> DataFrame:
+                 available_now: bool = True, echo: bool = False, label: str = "") -> DataFrame:
     """Stream the files arriving in ``source`` into the lines table ``job/lines``.
 
     The file source remembers processed files in the checkpoint, so a restart reads only
-    new files; a replayed micro-batch overwrites its own output. Returns the table.
+    new files; a replayed micro-batch overwrites its own output. With ``echo`` every line
+    is also printed, unchanged (or after ``label> ``), to the text folder ``job/echo``.
+    Returns the table.
     """
     lines = stream_lines(spark, source, files_per_trigger)
-    query = start_each_batch(lines, job, _ingest_handler(source, f"{job}/lines"), available_now=available_now)
+    handler = _ingest_handler(source, f"{job}/lines", f"{job}/echo" if echo else None, label)
+    query = start_each_batch(lines, job, handler, available_now=available_now)
     if available_now:
         run(query)
     return read_batches(spark, f"{job}/lines", "file_name string, line_no int, value string").select(

@@ -16,13 +16,13 @@ from rivulet.plans.sql_parts import window_start_sql
 from rivulet.sources.tables import read_table
 
 
-def readings(spark: SparkSession, folder: str) -> DataFrame:
+def _readings(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "sensor_readings")
 
 
 def running_max_by(spark: SparkSession, folder: str) -> DataFrame:
     """After each reading, the sensor's hottest reading so far (earliest wins ties)."""
-    return running_ops.running_max_by(readings(spark, folder))
+    return running_ops.running_max_by(_readings(spark, folder))
 
 
 RUNNING_MAX_BY_SQL = """
@@ -34,7 +34,7 @@ FROM (SELECT seq, id, max(CASE WHEN temperature IS NOT NULL THEN {'v': temperatu
 
 def running_max_latest(spark: SparkSession, folder: str) -> DataFrame:
     """After each reading, its own timestamp and the sensor's maximum temperature so far."""
-    return running_ops.running_max_latest(readings(spark, folder))
+    return running_ops.running_max_latest(_readings(spark, folder))
 
 
 RUNNING_MAX_LATEST_SQL = """
@@ -45,7 +45,7 @@ FROM sensor_readings"""
 
 def running_max_by_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Each sensor's current hottest reading, one row per sensor."""
-    return running_ops.hottest_per_key(readings(spark, folder)).select("id", "seq", "ts_ms", "temperature")
+    return running_ops.hottest_per_key(_readings(spark, folder)).select("id", "seq", "ts_ms", "temperature")
 
 
 RUNNING_MAX_BY_LATEST_SQL = """
@@ -56,7 +56,7 @@ FROM (SELECT id, max({'v': temperature, 'o': -seq, 'ts': ts_ms}) AS best
 
 def running_max_latest_final(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor: the last arrival's seq and timestamp and the maximum temperature."""
-    return running_ops.latest_with_max(readings(spark, folder)).select("id", "seq", "ts_ms", "temperature")
+    return running_ops.latest_with_max(_readings(spark, folder)).select("id", "seq", "ts_ms", "temperature")
 
 
 RUNNING_MAX_LATEST_FINAL_SQL = """
@@ -66,7 +66,7 @@ FROM sensor_readings GROUP BY id"""
 
 def key_by(spark: SparkSession, folder: str) -> DataFrame:
     """Readings partitioned by sensor, each partition sorted by arrival (``key`` = id)."""
-    return running_ops.key_by(readings(spark, folder), "id", "seq").select(
+    return running_ops.key_by(_readings(spark, folder), "id", "seq").select(
         "seq", "id", "ts_ms", "temperature", "arrival_ts", "key")
 
 
@@ -90,7 +90,7 @@ def keep_max_temperature(acc: dict, row: dict) -> dict:
 
 def keyed_reduce_job(spark: SparkSession, folder: str) -> DataFrame:
     """A user's two-argument fold over each sensor's readings in arrival order."""
-    return keyed_reduce(readings(spark, folder), keep_max_temperature, "id", "seq")
+    return keyed_reduce(_readings(spark, folder), keep_max_temperature, "id", "seq")
 
 
 KEYED_REDUCE_SQL = RUNNING_MAX_LATEST_SQL
@@ -111,7 +111,7 @@ MEAN = Accumulator(create=lambda: (0.0, 0), add=_mean_add,
 
 def udaf_accumulator(spark: SparkSession, folder: str) -> DataFrame:
     """Two user aggregates per sensor, merged across tasks: a count and a mean."""
-    return aggregate(readings(spark, folder), "id",
+    return aggregate(_readings(spark, folder), "id",
                      {"n": (COUNT, "seq", "bigint"), "avg_temperature": (MEAN, "temperature", "double")})
 
 
@@ -124,7 +124,7 @@ def _tag_with_task(context: dict, row: dict) -> dict:
 
 def map_with_lifecycle_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each reading's sensor with the index of the task that mapped it."""
-    return map_with_lifecycle(readings(spark, folder), _tag_with_task, "seq bigint, id string, task_index int",
+    return map_with_lifecycle(_readings(spark, folder), _tag_with_task, "seq bigint, id string, task_index int",
                               columns=("seq", "id"))
 
 
@@ -136,7 +136,7 @@ def sensor_subtask_tagging(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_window_avg(spark: SparkSession, folder: str) -> DataFrame:
     """Every second reading of a sensor: the mean temperature of its last ten readings."""
-    return windows.count_window_mean(readings(spark, folder))
+    return windows.count_window_mean(_readings(spark, folder))
 
 
 COUNT_WINDOW_AVG_SQL = """
@@ -149,7 +149,7 @@ WHERE n % 2 = 0"""
 
 def tumbling_count(spark: SparkSession, folder: str) -> DataFrame:
     """Readings per sensor and 15-second window of arrival time."""
-    return windows.tumbling_count(readings(spark, folder))
+    return windows.tumbling_count(_readings(spark, folder))
 
 
 ARRIVAL_WS = "(epoch_us(arrival_ts) - ((epoch_us(arrival_ts) % 15000000) + 15000000) % 15000000)"
@@ -160,7 +160,7 @@ FROM (SELECT id, {ARRIVAL_WS} AS ws FROM sensor_readings) t GROUP BY id, ws"""
 
 def event_time_tumbling_count(spark: SparkSession, folder: str) -> DataFrame:
     """Readings per sensor and 15-second event-time window, however late."""
-    return windows.event_time_tumbling_count(readings(spark, folder))
+    return windows.event_time_tumbling_count(_readings(spark, folder))
 
 
 EVENT_WS = window_start_sql("ts_ms")
@@ -171,12 +171,12 @@ FROM (SELECT id, {EVENT_WS} AS ws FROM sensor_readings WHERE ts_ms IS NOT NULL)
 
 def tumbling_apply(spark: SparkSession, folder: str) -> DataFrame:
     """Each sensor's whole 15-second arrival window: its rows sorted by seq and their count."""
-    return windows.window_rows(readings(spark, folder))
+    return windows.window_rows(_readings(spark, folder))
 
 
 def tumbling_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Temperature sum per sensor and 15-second event-time window, with the first reading's time."""
-    return windows.tumbling_sum(readings(spark, folder))
+    return windows.tumbling_sum(_readings(spark, folder))
 
 
 TUMBLING_SUM_SQL = f"""
@@ -186,9 +186,3 @@ FROM (SELECT id, seq, ts_ms, temperature, {EVENT_WS} AS ws FROM sensor_readings
 GROUP BY id, ws"""
 
 
-def valid_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Parsed sensor lines with malformed ones left out (they go to quarantine)."""
-    lines = read_table(spark, folder, "sensor_lines", spread=True)
-    return parse_lines(lines, keep=("seq", "arrival_ts"), on_error="drop")
-
-

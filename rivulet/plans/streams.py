@@ -47,6 +47,25 @@ def running_max_latest_stream(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/out").select("seq", "id", "ts_ms", "temperature")
 
 
+def keyed_reduce_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """A user's fold per sensor on the readings stream; the accumulator is keyed state."""
+    from rivulet.plans.sensors import keep_max_temperature
+    folder = run_dir(spark, "keyed_reduce_stream")
+    run(start(state.keyed_reduce(stream_table(spark, tables, "sensor_readings"), keep_max_temperature), folder))
+    return spark.read.parquet(f"{folder}/out").select("seq", "id", "ts_ms", "temperature")
+
+
+def udaf_accumulator_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """User aggregates (count and mean) per sensor on the readings stream, kept as keyed
+    state and upserted into a table after each micro-batch."""
+    from rivulet.plans.sensors import COUNT, MEAN
+    folder = run_dir(spark, "udaf_accumulator_stream")
+    accs = {"n": (COUNT, "seq", "bigint"), "avg_temperature": (MEAN, "temperature", "double")}
+    results = state.aggregate(stream_table(spark, tables, "sensor_readings"), "id", accs)
+    run(start_each_batch(results, folder, _upsert_handler(f"{folder}/table"), output_mode="update"))
+    return read_upserted(spark, f"{folder}/table", ["id"]).select("id", "n", "avg_temperature")
+
+
 def count_window_avg_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Sliding count-window means on the readings stream (counter and last nine values as state)."""
     folder = run_dir(spark, "count_window_avg_stream")
@@ -290,6 +309,8 @@ FROM (SELECT timestamp, partition, "offset", {tokens_sql('decode(value)')} AS to
         "RUNNING_MAX_BY_STREAM_SQL": S.RUNNING_MAX_BY_SQL,
         "COUNT_WINDOW_AVG_STREAM_SQL": S.COUNT_WINDOW_AVG_SQL,
         "RUNNING_MAX_LATEST_STREAM_SQL": S.RUNNING_MAX_LATEST_SQL,
+        "KEYED_REDUCE_STREAM_SQL": S.RUNNING_MAX_LATEST_SQL,
+        "UDAF_ACCUMULATOR_STREAM_SQL": S.UDAF_ACCUMULATOR_SQL,
         "SENSOR_HOTTEST_SO_FAR_SQL": S.RUNNING_MAX_BY_SQL.replace("FROM sensor_readings", f"FROM {valid_lines} v"),
         "SENSOR_MAX_WITH_LATEST_TIME_SQL": S.RUNNING_MAX_LATEST_SQL.replace("FROM sensor_readings",
                                                                             f"FROM {valid_lines} v"),

@@ -182,3 +182,108 @@ def running_word_count(tokens: DataFrame, order: tuple[str, ...] = ("line_id", "
     fold = _running_count(list(order), list(out))
     return (tokens.select(*cols, "word").groupBy("word")
             .applyInPandasWithState(fold, out_schema, WORD_COUNT_STATE, "append", GroupStateTimeout.NoTimeout))
+
+
+# -- user folds and user aggregates with keyed state -------------------------------------------
+
+_FILL = {"string": "", "bigint": 0, "int": 0, "double": 0.0, "boolean": False}
+
+
+def _decode_row(rec, fields: dict[str, str]) -> dict:
+    row = {}
+    for f, t in fields.items():
+        if rec[f"_n_{f}"]:
+            row[f] = None
+        else:
+            v = rec[f"_v_{f}"]
+            row[f] = float(v) if t == "double" else int(v) if t in ("bigint", "int") else (
+                bool(v) if t == "boolean" else v)
+    return row
+
+
+def _out_columns(fields: dict[str, str]) -> tuple[str, list]:
+    ddl, restore = [], []
+    for f, t in fields.items():
+        ddl += [f"_v_{f} {t}", f"_n_{f} boolean"]
+        value = F.col(f"_v_{f}")
+        if t == "double":
+            ddl.append(f"_nan_{f} boolean")
+            value = F.when(F.col(f"_nan_{f}"), F.lit(float("nan"))).otherwise(value)
+        restore.append(F.when(~F.col(f"_n_{f}"), value).alias(f))
+    return ", ".join(ddl), restore
+
+
+def _encode_out(row: dict, fields: dict[str, str]) -> list:
+    out = []
+    for f, t in fields.items():
+        v = row.get(f)
+        out += [_FILL[t] if v is None or (t == "double" and v != v) else v, v is None]
+        if t == "double":
+            out.append(v is not None and v != v)
+    return out
+
+
+def keyed_reduce(stream: DataFrame, fn, key: str = "id", order: str = "seq",
+                 fields: tuple[str, ...] = ("id", "ts_ms", "temperature")) -> DataFrame:
+    """Streaming form of :func:`rivulet.operators.custom.keyed_reduce`: the accumulator is
+    pickled keyed state, every step is emitted, and order must not go backwards."""
+    import pickle
+    names = list(dict.fromkeys([order, *fields]))
+    src = stream.select(*dict.fromkeys([key, *names]))
+    types = dict(src.dtypes)
+    prepared = src.select(F.col(key).alias("_key"), *[
+        e for f in names for e in (F.coalesce(F.col(f), F.lit(_FILL[types[f]]).cast(types[f])).alias(f"_v_{f}"),
+                                    F.col(f).isNull().alias(f"_n_{f}"))])
+    out_types = {f: types[f] for f in names}
+    out_ddl, restore = _out_columns(out_types)
+    names_out = [c.split(" ")[0] for c in out_ddl.split(", ")]
+
+    def fold(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = _batch(pdfs, [f"_v_{order}"])
+        acc, last = (pickle.loads(state.get[0]), state.get[1]) if state.exists else (None, NO_SEQ)
+        _check_order(k[0], int(pdf[f"_v_{order}"].iloc[0]), last)
+        rows = []
+        for rec in pdf.to_dict("records"):
+            row = _decode_row(rec, out_types)
+            acc = dict(row) if acc is None else fn(acc, row)
+            emitted = {f: (row[f] if f == order else acc.get(f)) for f in names}
+            rows.append(_encode_out(emitted, out_types))
+        state.update((pickle.dumps(acc), int(pdf[f"_v_{order}"].iloc[-1])))
+        yield pd.DataFrame(rows, columns=names_out)
+
+    out = prepared.groupBy("_key").applyInPandasWithState(fold, out_ddl, "acc binary, last long", "append",
+                                                          GroupStateTimeout.NoTimeout)
+    return out.select(*restore)
+
+
+def aggregate(stream: DataFrame, key: str, accumulators: dict) -> DataFrame:
+    """Streaming form of :func:`rivulet.operators.custom.aggregate`: the accumulators of each
+    key are keyed state; after every micro-batch each changed key emits its current results
+    (keep the last row per key, as in update mode)."""
+    import pickle
+    names = list(accumulators)
+    inputs = list(dict.fromkeys(accumulators[n][1] for n in names))
+    src = stream.select(key, *[c for c in inputs if c != key])
+    types = dict(src.dtypes)
+    prepared = src.select(F.col(key).alias("_key"), *[
+        e for f in inputs for e in (F.coalesce(F.col(f), F.lit(_FILL[types[f]]).cast(types[f])).alias(f"_v_{f}"),
+                                    F.col(f).isNull().alias(f"_n_{f}"))])
+    in_types = {f: types[f] for f in inputs}
+    result_types = {n: accumulators[n][2] for n in names}
+    out_ddl, restore = _out_columns(result_types)
+    names_out = [c.split(" ")[0] for c in out_ddl.split(", ")]
+    key_type = types[key]
+
+    def fold(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        accs = pickle.loads(state.get[0]) if state.exists else [accumulators[n][0].create() for n in names]
+        for pdf in pdfs:
+            for rec in pdf.to_dict("records"):
+                row = _decode_row(rec, in_types)
+                accs = [accumulators[n][0].add(a, row[accumulators[n][1]]) for n, a in zip(names, accs)]
+        state.update((pickle.dumps(accs),))
+        results = {n: accumulators[n][0].result(a) for n, a in zip(names, accs)}
+        yield pd.DataFrame([[k[0], *_encode_out(results, result_types)]], columns=["_key", *names_out])
+
+    out = prepared.groupBy("_key").applyInPandasWithState(fold, f"_key {key_type}, {out_ddl}", "accs binary",
+                                                          "update", GroupStateTimeout.NoTimeout)
+    return out.select(F.col("_key").alias(key), *restore)

@@ -115,3 +115,23 @@ def test_word_totals_upsert_and_running_counts(spark, scratch):
     assert table == counts
     got = spark.read.parquet(f"{job}/running").select("line_id", "pos", "word", "n").collect()
     assert sorted(tuple(r) for r in got) == sorted(expected_rows)
+
+
+def test_keyed_reduce_and_aggregate_streams_equal_batch(spark, scratch):
+    from rivulet.operators.custom import aggregate, keyed_reduce
+    from rivulet.plans.sensors import COUNT, MEAN, keep_max_temperature
+    rows = readings(seed=8)
+    tables, job = os.path.join(scratch, "tables"), os.path.join(scratch, "job")
+    drop_chunks(spark, tables, rows, 3)
+    stream = stream_table(spark, tables, "sensor_readings")
+    accs = {"n": (COUNT, "seq", "bigint"), "avg": (MEAN, "temperature", "double")}
+    run(start(state.keyed_reduce(stream, keep_max_temperature), job, "fold"),
+        start_each_batch(state.aggregate(stream, "id", accs), job, _upsert_handler(f"{job}/aggs"),
+                         name="aggs", output_mode="update"))
+    batch = spark.createDataFrame(rows, SCHEMA)
+    folded = spark.read.parquet(f"{job}/fold").select("seq", "id", "ts_ms", "temperature")
+    assert canon(folded.collect()) == canon(keyed_reduce(batch, keep_max_temperature).collect())
+    got = read_upserted(spark, f"{job}/aggs", ["id"]).select("id", "n", "avg").collect()
+    want = aggregate(batch, "id", accs).select("id", "n", "avg").collect()
+    assert canon([(r.id, r.n, None if r.avg is None else round(r.avg, 9)) for r in got]) == canon(
+        [(r.id, r.n, None if r.avg is None else round(r.avg, 9)) for r in want])
