@@ -21,6 +21,16 @@ from rivulet.streaming.runner import run, start, start_each_batch
 from rivulet.streaming.sinks import read_batches, read_summed, read_upserted, write_batch
 
 
+def topic_stream(spark: SparkSession, tables: str, table: str, servers: str | None = None,
+                 topic: str | None = None, starting_offsets: str = "earliest", group_id: str | None = None) -> DataFrame:
+    """Messages of a topic as a stream: from the brokers ``servers`` when given, otherwise
+    from the topic-shaped table ``table`` in ``tables`` (same schema as Spark's topic source)."""
+    if servers:
+        from rivulet.sources.topic import read_topic
+        return read_topic(spark, servers, topic or table, starting_offsets, group_id)
+    return stream_table(spark, tables, table)
+
+
 def _upsert_handler(folder: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, folder, batch_id)
@@ -122,10 +132,11 @@ def topic_tokens(messages: DataFrame) -> DataFrame:
     return decoded.select("ts_us", "partition", "offset", F.posexplode(split_keep_inner("line")).alias("pos", "word"))
 
 
-def topic_running_word_count(spark: SparkSession, tables: str) -> DataFrame:
+def topic_running_word_count(spark: SparkSession, tables: str, servers: str | None = None,
+                             topic: str = "words") -> DataFrame:
     """Running word counts over the words topic in (timestamp, partition, offset) order."""
     folder = run_dir(spark, "topic_running_word_count")
-    tokens = topic_tokens(stream_table(spark, tables, "word_topic"))
+    tokens = topic_tokens(topic_stream(spark, tables, "word_topic", servers, topic))
     counted = state.running_word_count(tokens, order=("ts_us", "partition", "offset", "pos"),
                                        out=("partition", "offset", "pos"))
     run(start(counted, folder))
@@ -147,9 +158,9 @@ def running_word_count_latest(spark: SparkSession, tables: str) -> DataFrame:
     return _word_totals(spark, tokens, run_dir(spark, "running_word_count_latest"))
 
 
-def word_totals_upsert(spark: SparkSession, tables: str) -> DataFrame:
+def word_totals_upsert(spark: SparkSession, tables: str, servers: str | None = None, topic: str = "words") -> DataFrame:
     """Word totals from the words topic, upserted into a table keyed by word."""
-    tokens = topic_tokens(stream_table(spark, tables, "word_topic")).select("word")
+    tokens = topic_tokens(topic_stream(spark, tables, "word_topic", servers, topic)).select("word")
     return _word_totals(spark, tokens, run_dir(spark, "word_totals_upsert"))
 
 
@@ -226,10 +237,13 @@ def window_sum_upsert(spark: SparkSession, tables: str) -> DataFrame:
 
 # -- topic ingestion and topic-to-topic ETL ------------------------------------------------
 
-def source_kafka(spark: SparkSession, tables: str) -> DataFrame:
-    """Every message of the sensor topic decoded as text, with partition and offset."""
+def source_kafka(spark: SparkSession, tables: str, servers: str | None = None, topic: str = "sensor",
+                 starting_offsets: str = "earliest", group_id: str | None = None) -> DataFrame:
+    """Every message of the sensor topic decoded as text, with partition and offset; the
+    query's checkpoint records the consumed offsets, so a restart continues after them."""
     folder = run_dir(spark, "source_kafka")
-    run(start(decode_messages(stream_table(spark, tables, "sensor_topic")), folder))
+    messages = topic_stream(spark, tables, "sensor_topic", servers, topic, starting_offsets, group_id)
+    run(start(decode_messages(messages), folder))
     return spark.read.parquet(f"{folder}/out").select("partition", "offset", "timestamp", "value")
 
 
@@ -244,29 +258,38 @@ def _ingest_handler(folder: str):
     return handle
 
 
-def sensor_topic_ingest(spark: SparkSession, tables: str) -> DataFrame:
+def sensor_topic_ingest(spark: SparkSession, tables: str, servers: str | None = None, topic: str = "sensor") -> DataFrame:
     """Sensor topic into a readings table, each message once; bad messages to a dead letter."""
     folder = run_dir(spark, "sensor_topic_ingest")
-    run(start_each_batch(stream_table(spark, tables, "sensor_topic"), folder, _ingest_handler(folder)))
+    messages = topic_stream(spark, tables, "sensor_topic", servers, topic)
+    run(start_each_batch(messages, folder, _ingest_handler(folder)))
     return read_batches(spark, f"{folder}/readings").select(
         "partition", "offset", "timestamp", "id", "ts_ms", "temperature")
 
 
-def _reformat_handler(folder: str, topic: str):
+def _reformat_handler(folder: str, topic: str, servers: str | None):
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_messages(batch.filter(F.col("value").isNotNull())).persist()
         rendered = parsed.filter("valid").select("partition", "offset", render_reading().alias("value"))
-        write_batch(to_messages(rendered, "value", topic, keep=("partition", "offset")), f"{folder}/{topic}", batch_id)
+        messages = to_messages(rendered, "value", topic, keep=("partition", "offset"))
+        write_batch(messages, f"{folder}/{topic}", batch_id)
+        if servers:
+            # A replayed batch is published again: delivery to the topic is at least once.
+            from rivulet.sinks.topic import write_topic
+            write_topic(messages, servers, topic, f"{folder}/checkpoint/{topic}")
         write_batch(parsed.filter(~F.col("valid")).select("partition", "offset", "error"),
                     f"{folder}/dead_letter", batch_id)
         parsed.unpersist()
     return handle
 
 
-def sensor_topic_reformat(spark: SparkSession, tables: str, topic: str = "sinktest") -> DataFrame:
-    """Sensor messages parsed, rendered as text records and published to ``topic``."""
+def sensor_topic_reformat(spark: SparkSession, tables: str, topic: str = "sinktest", servers: str | None = None,
+                          source_topic: str = "sensor") -> DataFrame:
+    """Sensor messages parsed, rendered as text records and published without key to
+    ``topic`` (on ``servers`` when given; the published messages are also kept per batch)."""
     folder = run_dir(spark, "sensor_topic_reformat")
-    run(start_each_batch(stream_table(spark, tables, "sensor_topic"), folder, _reformat_handler(folder, topic)))
+    messages = topic_stream(spark, tables, "sensor_topic", servers, source_topic)
+    run(start_each_batch(messages, folder, _reformat_handler(folder, topic, servers)))
     return read_batches(spark, f"{folder}/{topic}").select(
         "partition", "offset", F.col("value").cast("string").alias("value"))
 
