@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from rivulet.functions.text import _col, split_keep_inner
 
 # Field 2 must be a signed decimal integer (no blanks, no fraction).
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 # Field 3, after trimming characters <= U+0020: a decimal number with optional sign,
 # fraction and exponent, or NaN or Infinity (the forms Double.valueOf accepts in decimal).
-DECIMAL_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
+DECIMAL_PATTERN = r"\A[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
 # Characters <= U+0020 around field 3 are ignored, as Double.valueOf trims them.
-CONTROL_TRIM_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+$"
+CONTROL_TRIM_PATTERN = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 
 READING_TYPE = "struct<valid:boolean,id:string,ts_ms:bigint,temperature:double,error:string>"
 

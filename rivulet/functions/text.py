@@ -25,7 +25,7 @@ def split_keep_inner(c: Column | str, sep: str = " ") -> Column:
     """
     c = _col(c)
     pattern = _quote(sep)
-    stripped = F.regexp_replace(c, f"(?:{pattern})+$", "")
+    stripped = F.regexp_replace(c, f"(?:{pattern})+\\z", "")
     return (F.when(c == "", F.array(F.lit("")))
              .when(stripped == "", F.array().cast("array<string>"))
              .otherwise(F.split(stripped, pattern, -1)))

@@ -120,7 +120,7 @@ def socket_running_word_count(spark: SparkSession, tables: str) -> DataFrame:
     """Running word counts, one row per token, over lines arriving as a stream."""
     folder = run_dir(spark, "socket_running_word_count")
     lines = stream_table(spark, tables, "text_lines")
-    tokens = lines.select("line_id", F.posexplode(split_keep_inner(F.regexp_replace("value", "\r$", "")))
+    tokens = lines.select("line_id", F.posexplode(split_keep_inner(F.regexp_replace("value", "\r\\z", "")))
                           .alias("pos", "word"))
     run(start(state.running_word_count(tokens), folder))
     return spark.read.parquet(f"{folder}/out").select("line_id", "pos", "word", "n")

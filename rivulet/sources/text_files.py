@@ -28,7 +28,7 @@ def _relative(path_col, folder: str):
 
 def _scan(reader, folder: str) -> DataFrame:
     return (reader.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
-            .select(F.regexp_replace("value", "\r$", "").alias("value"),
+            .select(F.regexp_replace("value", "\r\\z", "").alias("value"),
                     F.col("_metadata.file_path").alias("_path"),
                     F.col("_metadata.file_block_start").alias("_block")))
 

@@ -51,3 +51,12 @@ def test_render_reading_java_style(spark):
         "SensorReading{id='e', timeStamp=2, temperature=null}",
     ]
     assert df.select(F.lit(1)).count() == 5
+
+
+def test_line_terminators_before_the_end_are_ordinary_characters(spark):
+    # Made-up values: a separator right before a final carriage return or newline.
+    df = spark.createDataFrame([(" \r",), ("a \r",), ("a,\n",), ("b,12\r,1.0",), ("b,12,1.0\r",)], "v string")
+    assert [r[0] for r in df.select(split_keep_inner("v", " ")).collect()][:2] == [["", "\r"], ["a", "\r"]]
+    assert df.select(split_keep_inner("v", ",")).collect()[2][0] == ["a", "\n"]
+    parsed = df.select(parse_reading("v").alias("r")).select("r.valid").collect()
+    assert [r.valid for r in parsed][3:] == [False, True]

@@ -21,6 +21,7 @@ def test_line_numbers_across_splits(spark, scratch):
     big[5] = ""
     big[6] = "ends with cr\r"
     big[7] = "inner\rcr"
+    big[8] = "two crs\r\r"
     write(scratch, "g1/big.txt", big)
     write(scratch, "g2/small.txt", ["a", "", " b 😀"])
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
