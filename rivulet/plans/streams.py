@@ -92,20 +92,34 @@ def _parsed_line_stream(spark: SparkSession, tables: str, folder: str):
     return valid, quarantine
 
 
+def _store_and_print(folder: str, label: str):
+    """Per micro-batch: the emitted readings to ``out/batch=<id>`` and, print-style, as
+    ``<label>> SensorReading{...}`` lines to ``printed/batch=<id>`` (replays overwrite)."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        write_batch(batch, f"{folder}/out", batch_id)
+        batch.select(F.concat(F.lit(f"{label}> "), render_reading()).alias("value")).write.mode("overwrite").text(
+            f"{folder}/printed/batch={batch_id}")
+        batch.unpersist()
+    return handle
+
+
 def sensor_hottest_so_far(spark: SparkSession, tables: str) -> DataFrame:
-    """Parse sensor lines as a stream, quarantine bad lines, emit the hottest reading so far."""
+    """Parse sensor lines as a stream, quarantine bad lines, emit (store and print) the
+    hottest reading so far after every reading."""
     folder = run_dir(spark, "sensor_hottest_so_far")
     valid, quarantine = _parsed_line_stream(spark, tables, folder)
-    run(quarantine, start(state.running_max_by(valid), folder))
-    return spark.read.parquet(f"{folder}/out")
+    run(quarantine, start_each_batch(state.running_max_by(valid), folder, _store_and_print(folder, "hottest")))
+    return read_batches(spark, f"{folder}/out").select("seq", "id", "ts_ms", "temperature")
 
 
 def sensor_max_with_latest_time(spark: SparkSession, tables: str) -> DataFrame:
-    """Parse sensor lines as a stream; emit each reading's time with the maximum so far."""
+    """Parse sensor lines as a stream; emit (store and print) each reading's time with the
+    maximum so far."""
     folder = run_dir(spark, "sensor_max_with_latest_time")
     valid, quarantine = _parsed_line_stream(spark, tables, folder)
-    run(quarantine, start(state.running_max_latest(valid), folder))
-    return spark.read.parquet(f"{folder}/out")
+    run(quarantine, start_each_batch(state.running_max_latest(valid), folder, _store_and_print(folder, "reduce")))
+    return read_batches(spark, f"{folder}/out").select("seq", "id", "ts_ms", "temperature")
 
 
 def sensor_count_window_average(spark: SparkSession, tables: str) -> DataFrame:
