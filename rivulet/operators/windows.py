@@ -113,37 +113,61 @@ def count_window_mean(df: DataFrame, key: str = "id", value: str = "temperature"
     """Sliding count window: number each key's rows n = 1, 2, ... in ``order``; at every n
     divisible by ``slide`` emit the mean of the non-null values of rows max(1, n-size+1)..n.
 
-    Early partial windows fire; trailing rows that complete no slide do not. When the input
-    spans several order buckets, the last ``size - 1`` rows of each (key, bucket) are copied
-    into the following buckets of that key that need them (at most ``size - 1`` of them), so
-    each bucket computes its frames alone and a hot key stays split. A streaming frame is
-    handled with keyed state (the counter and the last ``size - 1`` values per key).
+    Early partial windows fire; trailing rows that complete no slide do not. A streaming
+    frame is handled with keyed state (the counter and the last ``size - 1`` values per key).
+
+    When the input spans several order buckets, the data is shuffled once, by (key,
+    bucket): each bucket's rows get their number from the count of the key's earlier
+    buckets (carried in as a leading row) and every frame that lies inside the bucket is
+    computed there. Only the first ``size - 1`` rows of a bucket reach back into earlier
+    buckets; they are recomputed from a small set: those head rows plus the last
+    ``size - 1`` rows of the key's preceding buckets (at most ``size - 1`` buckets back).
+    A hot key is therefore split over as many tasks as it has buckets.
     """
     if df.isStreaming:
         from rivulet.streaming import state
         return state.count_window_mean(df, key, value, order, size, slide)
     rows = df.select(key, order, value)
     bucketed, n_buckets = add_order_buckets(rows, order, rows_per_bucket)
-    numbered = running_count(bucketed, [key], [order], "n", n_buckets)
+    if n_buckets <= 1:
+        numbered = running_count(bucketed, [key], [order], "n", n_buckets)
+        frame = Window.partitionBy(key, BUCKET).orderBy("n").rowsBetween(-(size - 1), 0)
+        means = numbered.withColumn("avg_temperature", F.avg(value).over(frame))
+        fired = means.filter(F.col("n") % slide == 0)
+        return fired.select(key, F.col("n").cast("long").alias("n"), "avg_temperature")
+
     group = [key, BUCKET]
-    if n_buckets > 1:
-        per_bucket = Window.partitionBy(*group)
-        numbered = numbered.withColumn("_last", F.max("n").over(per_bucket)).withColumn("_halo", F.lit(False))
-        firsts = numbered.groupBy(*group).agg(F.min("n").alias("_first"))
-        following = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(1, size - 1)
-        targets = firsts.select(
-            F.col(key).alias("_k"), F.col(BUCKET).alias("_b"),
-            F.collect_list(F.struct(F.col(BUCKET).alias("b"), F.col("_first").alias("first"))).over(following)
-            .alias("_next"))
-        tails = numbered.filter(F.col("n") > F.col("_last") - (size - 1))
-        halo = (tails.join(targets, F.col(key).eqNullSafe(F.col("_k")) & (F.col(BUCKET) == F.col("_b")))
-                .select(key, order, value, "n", F.explode("_next").alias("_t"))
-                .filter(F.col("n") >= F.col("_t.first") - (size - 1))
-                .select(key, F.col("_t.b").alias(BUCKET), order, value, "n", F.lit(True).alias("_halo")))
-        numbered = numbered.drop("_last").unionByName(halo)
-    else:
-        numbered = numbered.withColumn("_halo", F.lit(False))
+    counts = bucketed.groupBy(*group).agg(F.count(F.lit(1)).alias("_c"))
+    earlier = Window.partitionBy(key).orderBy(BUCKET)
+    buckets = counts.select(*group, F.coalesce(F.sum("_c").over(earlier.rowsBetween(Window.unboundedPreceding, -1)),
+                                               F.lit(0)).alias("_before"))
+    carry = buckets.select(*group, "_before", F.lit(True).alias("_carry"))
+    both = bucketed.withColumn("_carry", F.lit(False)).unionByName(carry, allowMissingColumns=True)
+    ordered = Window.partitionBy(*group).orderBy(F.col("_carry").desc(), order)
+    whole = Window.partitionBy(*group)
+    passed = both.select(
+        key, BUCKET, order, value, "_carry",
+        (F.max("_before").over(whole) + F.row_number().over(ordered) - 1).alias("n"),
+        (F.row_number().over(ordered) - 1).alias("_p"),
+        (F.count(F.lit(1)).over(whole) - 1).alias("_cnt"),
+        F.avg(value).over(ordered.rowsBetween(-(size - 1), 0)).alias("avg_temperature"))
+    data = passed.filter(~F.col("_carry"))
+    body = data.filter((F.col("_p") >= size) & (F.col("n") % slide == 0)).select(key, "n", "avg_temperature")
+    if size == 1:
+        return body.select(key, F.col("n").cast("long").alias("n"), "avg_temperature")
+
+    heads = data.filter(F.col("_p") < size).select(key, BUCKET, "n", value, F.lit(False).alias("_halo"))
+    tails = data.filter(F.col("_cnt") - F.col("_p") < size - 1).select(key, BUCKET, "n", value)
+    following = earlier.rowsBetween(1, size - 1)
+    targets = buckets.select(
+        F.col(key).alias("_k"), F.col(BUCKET).alias("_b"),
+        F.collect_list(F.struct(F.col(BUCKET).alias("b"), (F.col("_before") + 1).alias("first"))).over(following)
+        .alias("_next"))
+    halo = (tails.join(targets, F.col(key).eqNullSafe(F.col("_k")) & (F.col(BUCKET) == F.col("_b")))
+            .select(key, "n", value, F.explode("_next").alias("_t"))
+            .filter(F.col("n") >= F.col("_t.first") - (size - 1))
+            .select(key, F.col("_t.b").alias(BUCKET), "n", value, F.lit(True).alias("_halo")))
     frame = Window.partitionBy(*group).orderBy("n").rowsBetween(-(size - 1), 0)
-    means = numbered.withColumn("avg_temperature", F.avg(value).over(frame))
-    fired = means.filter(~F.col("_halo") & (F.col("n") % slide == 0))
-    return fired.select(key, F.col("n").cast("long").alias("n"), "avg_temperature")
+    recomputed = (heads.unionByName(halo).withColumn("avg_temperature", F.avg(value).over(frame))
+                  .filter(~F.col("_halo") & (F.col("n") % slide == 0)).select(key, "n", "avg_temperature"))
+    return body.unionByName(recomputed).select(key, F.col("n").cast("long").alias("n"), "avg_temperature")

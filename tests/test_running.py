@@ -133,11 +133,13 @@ def model_count_window(rows, size, slide):
     return out
 
 
-@pytest.mark.parametrize("rows_per_bucket", [10_000, 31, 7])
-def test_count_window_matches_model(spark, rows_per_bucket):
+@pytest.mark.parametrize("rows_per_bucket,size,slide", [(10_000, 10, 2), (31, 10, 2), (7, 10, 2), (5, 4, 3),
+                                                        (13, 1, 1), (9, 25, 5)])
+def test_count_window_matches_model(spark, rows_per_bucket, size, slide):
     rows = _rows(seed=3)
-    got = count_window_mean(spark.createDataFrame(rows, SCHEMA), rows_per_bucket=rows_per_bucket).collect()
-    want = model_count_window(rows, 10, 2)
+    got = count_window_mean(spark.createDataFrame(rows, SCHEMA), size=size, slide=slide,
+                            rows_per_bucket=rows_per_bucket).collect()
+    want = model_count_window(rows, size, slide)
     assert len(got) == len(want)
     for r in got:
         w = want[(_key(r.id), r.n)]
