@@ -8,7 +8,8 @@ Spark's text reader also splits at a lone carriage return, so the separator is p
 Line numbers are exact and computed in parallel: a big file is read as several splits,
 each split's lines are counted, and a line's number is the count of the file's earlier
 splits plus its position inside its split (positions come from the scan order, taken
-right at the scan).
+right at the scan). The per-split table has one row per split; it is broadcast to the
+line scan when its checked size allows, and shuffle-joined otherwise.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rivulet.operators.joins import DEFAULT_BROADCAST_ROWS, checked_small_side
+
 
 def _relative(path_col, folder: str):
     root = folder.rstrip("/")
@@ -33,7 +36,7 @@ def _scan(reader, folder: str) -> DataFrame:
                     F.col("_metadata.file_block_start").alias("_block")))
 
 
-def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
+def number_lines(scanned: DataFrame, folder: str, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Add ``line_no`` to a scan of ``(value, _path, _block)``; must be applied directly to the
     scan (the row id records the scan order)."""
     rows = scanned.withColumn("_row", F.monotonically_increasing_id())
@@ -41,15 +44,15 @@ def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("_path", "_block", "_first",
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    numbered = rows.join(offsets, ["_path", "_block"])
+    numbered = rows.join(checked_small_side(offsets, broadcast_rows), ["_path", "_block"])
     return numbered.select(_relative(F.col("_path"), folder).alias("file_name"),
                            (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("int").alias("line_no"),
                            "value")
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Every line of every file below ``folder`` with its file name and line number."""
-    return number_lines(_scan(spark.read, folder), folder)
+    return number_lines(_scan(spark.read, folder), folder, broadcast_rows)
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:

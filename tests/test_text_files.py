@@ -3,6 +3,8 @@ carriage returns, empty lines, streaming ingest with restart, and the labelled s
 
 import os
 
+import pytest
+
 from rivulet.plans.files import ingest_lines
 from rivulet.sinks.text import read_labelled_text, write_labelled_text
 from rivulet.sources.text_files import read_lines
@@ -16,7 +18,8 @@ def write(folder, name, lines):
             handle.write(line + "\n")
 
 
-def test_line_numbers_across_splits(spark, scratch):
+@pytest.mark.parametrize("broadcast_rows", [200_000, 0])
+def test_line_numbers_across_splits(spark, scratch, broadcast_rows):
     big = [f"line {i} {'x' * (i % 50)}" for i in range(3000)]
     big[5] = ""
     big[6] = "ends with cr\r"
@@ -26,7 +29,7 @@ def test_line_numbers_across_splits(spark, scratch):
     write(scratch, "g2/small.txt", ["a", "", " b 😀"])
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        rows = read_lines(spark, scratch).collect()
+        rows = read_lines(spark, scratch, broadcast_rows).collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     got = {(r.file_name, r.line_no): r.value for r in rows}
