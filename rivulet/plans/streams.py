@@ -13,6 +13,11 @@ from rivulet.functions.text import split_keep_inner
 from rivulet.operators import lines as line_ops
 from rivulet.operators.readings import decode_messages, parse_lines, parse_messages, to_messages
 from rivulet.functions.readings import render_reading
+from rivulet.plans import lateness as lateness_plans
+from rivulet.plans import lines as line_plans
+from rivulet.plans import sensors as sensor_plans
+from rivulet.plans import words as word_plans
+from rivulet.plans.sql_parts import parsed_sql, tokens_sql
 from rivulet.session import run_dir
 from rivulet.sources.tables import stream_table
 from rivulet.streaming import lateness as stream_lateness
@@ -331,51 +336,42 @@ def sink_fan_out(spark: SparkSession, tables: str) -> DataFrame:
 
 # -- expected results in SQL (DuckDB): a drained stream must equal these batch results -------
 
-def _sql():
-    from rivulet.plans import lateness as L
-    from rivulet.plans import lines as LN
-    from rivulet.plans import sensors as S
-    from rivulet.plans import words as W
-    from rivulet.plans.sql_parts import parsed_sql, tokens_sql
-    valid_lines = f"(SELECT seq, id, ts_ms, temperature FROM ({parsed_sql('sensor_lines', 'value', 'seq')}) p WHERE valid)"
-    topic_tokens_sql = f"""
+_VALID_LINES = (f"(SELECT seq, id, ts_ms, temperature FROM ({parsed_sql('sensor_lines', 'value', 'seq')}) p "
+                "WHERE valid)")
+_TOPIC_TOKENS = f"""
 SELECT timestamp, partition, "offset", CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS pos, unnest(toks) AS word
 FROM (SELECT timestamp, partition, "offset", {tokens_sql('decode(value)')} AS toks FROM word_topic
       WHERE value IS NOT NULL) t"""
-    return {
-        "RUNNING_MAX_BY_STREAM_SQL": S.RUNNING_MAX_BY_SQL,
-        "COUNT_WINDOW_AVG_STREAM_SQL": S.COUNT_WINDOW_AVG_SQL,
-        "RUNNING_MAX_LATEST_STREAM_SQL": S.RUNNING_MAX_LATEST_SQL,
-        "KEYED_REDUCE_STREAM_SQL": S.RUNNING_MAX_LATEST_SQL,
-        "UDAF_ACCUMULATOR_STREAM_SQL": S.UDAF_ACCUMULATOR_SQL,
-        "SENSOR_HOTTEST_SO_FAR_SQL": S.RUNNING_MAX_BY_SQL.replace("FROM sensor_readings", f"FROM {valid_lines} v"),
-        "SENSOR_MAX_WITH_LATEST_TIME_SQL": S.RUNNING_MAX_LATEST_SQL.replace("FROM sensor_readings",
-                                                                            f"FROM {valid_lines} v"),
-        "SENSOR_COUNT_WINDOW_AVERAGE_SQL": S.COUNT_WINDOW_AVG_SQL.replace("FROM sensor_readings",
-                                                                          f"FROM {valid_lines} v"),
-        "SOCKET_RUNNING_WORD_COUNT_SQL": W.RUNNING_WORD_COUNT_SQL.replace(
-            "FROM text_lines", "FROM (SELECT line_id, regexp_replace(value, '\\r$', '') AS value FROM text_lines) r"),
-        "TOPIC_RUNNING_WORD_COUNT_SQL": f"""
+
+RUNNING_MAX_BY_STREAM_SQL = sensor_plans.RUNNING_MAX_BY_SQL
+RUNNING_MAX_LATEST_STREAM_SQL = sensor_plans.RUNNING_MAX_LATEST_SQL
+KEYED_REDUCE_STREAM_SQL = sensor_plans.RUNNING_MAX_LATEST_SQL
+UDAF_ACCUMULATOR_STREAM_SQL = sensor_plans.UDAF_ACCUMULATOR_SQL
+COUNT_WINDOW_AVG_STREAM_SQL = sensor_plans.COUNT_WINDOW_AVG_SQL
+SENSOR_HOTTEST_SO_FAR_SQL = sensor_plans.RUNNING_MAX_BY_SQL.replace("FROM sensor_readings", f"FROM {_VALID_LINES} v")
+SENSOR_MAX_WITH_LATEST_TIME_SQL = sensor_plans.RUNNING_MAX_LATEST_SQL.replace("FROM sensor_readings",
+                                                                             f"FROM {_VALID_LINES} v")
+SENSOR_COUNT_WINDOW_AVERAGE_SQL = sensor_plans.COUNT_WINDOW_AVG_SQL.replace("FROM sensor_readings",
+                                                                           f"FROM {_VALID_LINES} v")
+SOCKET_RUNNING_WORD_COUNT_SQL = word_plans.RUNNING_WORD_COUNT_SQL.replace(
+    "FROM text_lines", "FROM (SELECT line_id, regexp_replace(value, '\\r$', '') AS value FROM text_lines) r")
+TOPIC_RUNNING_WORD_COUNT_SQL = f"""
 SELECT partition, "offset", pos, word,
        count(*) OVER (PARTITION BY word ORDER BY timestamp, partition, "offset", pos
                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n
-FROM ({topic_tokens_sql}) t""",
-        "RUNNING_WORD_COUNT_LATEST_SQL": W.WORD_COUNT_SQL,
-        "WORD_TOTALS_UPSERT_SQL": f"SELECT word, count(*) AS n FROM ({topic_tokens_sql}) t GROUP BY word",
-        "SENSOR_MAX_STATE_UPSERT_SQL": S.RUNNING_MAX_BY_LATEST_SQL.replace(
-            "WHERE temperature IS NOT NULL", "WHERE temperature IS NOT NULL AND id IS NOT NULL"),
-        "TUMBLING_COUNT_STREAM_SQL": S.TUMBLING_COUNT_SQL,
-        "SENSOR_LATE_DATA_SPLIT_STREAM_SQL": L.LATENESS_STATUS_SQL.replace(
-            "SELECT seq, id, epoch_ms(ws) AS window_start, epoch_ms(ws + 15000) AS window_end, wm AS watermark_ms, status",
-            "SELECT seq, status"),
-        "WINDOW_SUM_UPSERT_SQL": L.ALLOWED_LATENESS_SQL.replace("arg_min_null(ts_ms, seq) AS ts_ms, ", ""),
-        "SOURCE_KAFKA_SQL": 'SELECT partition, "offset", timestamp, decode(value) AS value FROM sensor_topic',
-        "SENSOR_TOPIC_INGEST_SQL": f"""
+FROM ({_TOPIC_TOKENS}) t"""
+RUNNING_WORD_COUNT_LATEST_SQL = word_plans.WORD_COUNT_SQL
+WORD_TOTALS_UPSERT_SQL = f"SELECT word, count(*) AS n FROM ({_TOPIC_TOKENS}) t GROUP BY word"
+SENSOR_MAX_STATE_UPSERT_SQL = sensor_plans.RUNNING_MAX_BY_LATEST_SQL.replace(
+    "WHERE temperature IS NOT NULL", "WHERE temperature IS NOT NULL AND id IS NOT NULL")
+TUMBLING_COUNT_STREAM_SQL = sensor_plans.TUMBLING_COUNT_SQL
+SENSOR_LATE_DATA_SPLIT_STREAM_SQL = lateness_plans.LATENESS_STATUS_SQL.replace(
+    "SELECT seq, id, epoch_ms(ws) AS window_start, epoch_ms(ws + 15000) AS window_end, wm AS watermark_ms, status",
+    "SELECT seq, status")
+WINDOW_SUM_UPSERT_SQL = lateness_plans.ALLOWED_LATENESS_SQL.replace("arg_min_null(ts_ms, seq) AS ts_ms, ", "")
+SOURCE_KAFKA_SQL = 'SELECT partition, "offset", timestamp, decode(value) AS value FROM sensor_topic'
+SENSOR_TOPIC_INGEST_SQL = f"""
 SELECT partition, "offset", timestamp, id, ts_ms, temperature
 FROM ({parsed_sql('(SELECT partition, "offset", timestamp, decode(value) AS line FROM sensor_topic)', 'line',
-                  'partition, "offset", timestamp')}) p WHERE valid""",
-        "SINK_FAN_OUT_SQL": LN.SENSOR_LINE_BRANCHES_SQL,
-    }
-
-
-globals().update(_sql())
+                  'partition, "offset", timestamp')}) p WHERE valid"""
+SINK_FAN_OUT_SQL = line_plans.SENSOR_LINE_BRANCHES_SQL
