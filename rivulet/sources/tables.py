@@ -49,16 +49,19 @@ def spread_rows(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = 1000) -> DataFrame:
     """Streaming frame over the parquet files of table ``name``.
 
     A table stored as one file is picked by a glob filter on the folder, because the
     streaming file source reads folders only. New files dropped into a table folder
-    become new micro-batches.
+    become new micro-batches, at most ``files_per_trigger`` files each (None: all new
+    files), which bounds the work, and the largest key group, of one micro-batch.
     """
     schema = SCHEMAS.get(name)
     path = table_path(folder, name)
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if schema is not None:
         reader = reader.schema(schema)
     else:

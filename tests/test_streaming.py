@@ -54,9 +54,9 @@ def test_running_max_by_stream_restart(spark, scratch):
     rows = readings()
     tables, job = os.path.join(scratch, "tables"), os.path.join(scratch, "job")
     drop_chunks(spark, tables, rows[:100], 3)
-    running_max_by_stream_job(spark, stream_table(spark, tables, "sensor_readings"), job)
+    running_max_by_stream_job(spark, stream_table(spark, tables, "sensor_readings", files_per_trigger=1), job)
     drop_chunks(spark, tables, rows[100:], 2)
-    out = running_max_by_stream_job(spark, stream_table(spark, tables, "sensor_readings"), job)
+    out = running_max_by_stream_job(spark, stream_table(spark, tables, "sensor_readings", files_per_trigger=1), job)
     want = running_max_by(spark.createDataFrame(rows, SCHEMA))
     assert canon(out.select("seq", "id", "ts_ms", "temperature").collect()) == canon(want.collect())
 
@@ -65,17 +65,17 @@ def test_stream_fails_when_order_goes_backwards(spark, scratch):
     rows = readings(40)
     tables, job = os.path.join(scratch, "tables"), os.path.join(scratch, "job")
     drop_chunks(spark, tables, rows[20:], 1)
-    running_max_by_stream_job(spark, stream_table(spark, tables, "sensor_readings"), job)
+    running_max_by_stream_job(spark, stream_table(spark, tables, "sensor_readings", files_per_trigger=1), job)
     drop_chunks(spark, tables, rows[:20], 1)
     with pytest.raises(Exception):
-        running_max_by_stream_job(spark, stream_table(spark, tables, "sensor_readings"), job)
+        running_max_by_stream_job(spark, stream_table(spark, tables, "sensor_readings", files_per_trigger=1), job)
 
 
 def test_count_window_stream_equals_batch(spark, scratch):
     rows = readings(seed=9)
     tables, job = os.path.join(scratch, "tables"), os.path.join(scratch, "job")
     drop_chunks(spark, tables, rows, 4)
-    run(start(count_window_mean(stream_table(spark, tables, "sensor_readings")), job))
+    run(start(count_window_mean(stream_table(spark, tables, "sensor_readings", files_per_trigger=1)), job))
     got = spark.read.parquet(f"{job}/out")
     want = count_window_mean(spark.createDataFrame(rows, SCHEMA))
     assert canon(got.collect()) == canon(want.collect())
@@ -85,7 +85,7 @@ def test_lateness_stream_equals_batch(spark, scratch):
     rows = readings(seed=4)
     tables, job = os.path.join(scratch, "tables"), os.path.join(scratch, "job")
     drop_chunks(spark, tables, rows, 5)
-    source = stream_table(spark, tables, "sensor_readings").select("seq", "id", "ts_ms", "temperature")
+    source = stream_table(spark, tables, "sensor_readings", files_per_trigger=1).select("seq", "id", "ts_ms", "temperature")
     run(start_each_batch(source, job, stream_lateness.lateness_handler(job)))
     got = read_batches(spark, f"{job}/status").select("seq", "status")
     want = classify_lateness(spark.createDataFrame(rows, SCHEMA)).select("seq", "status")
@@ -123,7 +123,7 @@ def test_keyed_reduce_and_aggregate_streams_equal_batch(spark, scratch):
     rows = readings(seed=8)
     tables, job = os.path.join(scratch, "tables"), os.path.join(scratch, "job")
     drop_chunks(spark, tables, rows, 3)
-    stream = stream_table(spark, tables, "sensor_readings")
+    stream = stream_table(spark, tables, "sensor_readings", files_per_trigger=1)
     accs = {"n": (COUNT, "seq", "bigint"), "avg": (MEAN, "temperature", "double")}
     run(start(state.keyed_reduce(stream, keep_max_temperature), job, "fold"),
         start_each_batch(state.aggregate(stream, "id", accs), job, _upsert_handler(f"{job}/aggs"),
