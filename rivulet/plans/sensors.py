@@ -6,7 +6,6 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rivulet.operators import running as running_ops
 from rivulet.operators import windows

@@ -14,7 +14,6 @@ filled number plus ``is null`` and ``is NaN`` flags, and are restored on the way
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Iterator
 
 import numpy as np
