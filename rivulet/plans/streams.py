@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.functions.readings import render_reading
 from rivulet.functions.text import split_keep_inner
 from rivulet.operators import lines as line_ops
 from rivulet.operators.readings import decode_messages, parse_lines, parse_messages, to_messages
-from rivulet.functions.readings import render_reading
 from rivulet.plans import lateness as lateness_plans
 from rivulet.plans import lines as line_plans
 from rivulet.plans import sensors as sensor_plans
@@ -49,41 +49,41 @@ def running_max_by_stream_job(spark: SparkSession, source: DataFrame, folder: st
     return spark.read.parquet(f"{folder}/out")
 
 
-def running_max_by_stream(spark: SparkSession, tables: str) -> DataFrame:
+def running_max_by_stream(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Per-row hottest-so-far on the readings stream, with per-sensor state."""
     return running_max_by_stream_job(spark, stream_table(spark, tables, "sensor_readings"),
-                                     run_dir(spark, "running_max_by_stream"))
+                                     folder or run_dir(spark, "running_max_by_stream"))
 
 
-def running_max_latest_stream(spark: SparkSession, tables: str) -> DataFrame:
+def running_max_latest_stream(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Per-row running reduce on the readings stream: own timestamp, maximum so far."""
-    folder = run_dir(spark, "running_max_latest_stream")
+    folder = folder or run_dir(spark, "running_max_latest_stream")
     run(start(state.running_max_latest(stream_table(spark, tables, "sensor_readings")), folder))
     return spark.read.parquet(f"{folder}/out").select("seq", "id", "ts_ms", "temperature")
 
 
-def keyed_reduce_stream(spark: SparkSession, tables: str) -> DataFrame:
+def keyed_reduce_stream(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """A user's fold per sensor on the readings stream; the accumulator is keyed state."""
     from rivulet.plans.sensors import keep_max_temperature
-    folder = run_dir(spark, "keyed_reduce_stream")
+    folder = folder or run_dir(spark, "keyed_reduce_stream")
     run(start(state.keyed_reduce(stream_table(spark, tables, "sensor_readings"), keep_max_temperature), folder))
     return spark.read.parquet(f"{folder}/out").select("seq", "id", "ts_ms", "temperature")
 
 
-def udaf_accumulator_stream(spark: SparkSession, tables: str) -> DataFrame:
+def udaf_accumulator_stream(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """User aggregates (count and mean) per sensor on the readings stream, kept as keyed
     state and upserted into a table after each micro-batch."""
     from rivulet.plans.sensors import COUNT, MEAN
-    folder = run_dir(spark, "udaf_accumulator_stream")
+    folder = folder or run_dir(spark, "udaf_accumulator_stream")
     accs = {"n": (COUNT, "seq", "bigint"), "avg_temperature": (MEAN, "temperature", "double")}
     results = state.aggregate(stream_table(spark, tables, "sensor_readings"), "id", accs)
     run(start_each_batch(results, folder, _upsert_handler(f"{folder}/table"), output_mode="update"))
     return read_upserted(spark, f"{folder}/table", ["id"]).select("id", "n", "avg_temperature")
 
 
-def count_window_avg_stream(spark: SparkSession, tables: str) -> DataFrame:
+def count_window_avg_stream(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Sliding count-window means on the readings stream (counter and last nine values as state)."""
-    folder = run_dir(spark, "count_window_avg_stream")
+    folder = folder or run_dir(spark, "count_window_avg_stream")
     run(start(state.count_window_mean(stream_table(spark, tables, "sensor_readings")), folder))
     return spark.read.parquet(f"{folder}/out")
 
@@ -109,35 +109,35 @@ def _store_and_print(folder: str, label: str):
     return handle
 
 
-def sensor_hottest_so_far(spark: SparkSession, tables: str) -> DataFrame:
+def sensor_hottest_so_far(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Parse sensor lines as a stream, quarantine bad lines, emit (store and print) the
     hottest reading so far after every reading."""
-    folder = run_dir(spark, "sensor_hottest_so_far")
+    folder = folder or run_dir(spark, "sensor_hottest_so_far")
     valid, quarantine = _parsed_line_stream(spark, tables, folder)
     run(quarantine, start_each_batch(state.running_max_by(valid), folder, _store_and_print(folder, "hottest")))
     return read_batches(spark, f"{folder}/out").select("seq", "id", "ts_ms", "temperature")
 
 
-def sensor_max_with_latest_time(spark: SparkSession, tables: str) -> DataFrame:
+def sensor_max_with_latest_time(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Parse sensor lines as a stream; emit (store and print) each reading's time with the
     maximum so far."""
-    folder = run_dir(spark, "sensor_max_with_latest_time")
+    folder = folder or run_dir(spark, "sensor_max_with_latest_time")
     valid, quarantine = _parsed_line_stream(spark, tables, folder)
     run(quarantine, start_each_batch(state.running_max_latest(valid), folder, _store_and_print(folder, "reduce")))
     return read_batches(spark, f"{folder}/out").select("seq", "id", "ts_ms", "temperature")
 
 
-def sensor_count_window_average(spark: SparkSession, tables: str) -> DataFrame:
+def sensor_count_window_average(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Parse sensor lines as a stream; sliding count-window means over valid readings."""
-    folder = run_dir(spark, "sensor_count_window_average")
+    folder = folder or run_dir(spark, "sensor_count_window_average")
     valid, quarantine = _parsed_line_stream(spark, tables, folder)
     run(quarantine, start(state.count_window_mean(valid), folder))
     return spark.read.parquet(f"{folder}/out")
 
 
-def socket_running_word_count(spark: SparkSession, tables: str) -> DataFrame:
+def socket_running_word_count(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Running word counts, one row per token, over lines arriving as a stream."""
-    folder = run_dir(spark, "socket_running_word_count")
+    folder = folder or run_dir(spark, "socket_running_word_count")
     lines = stream_table(spark, tables, "text_lines")
     tokens = lines.select("line_id", F.posexplode(split_keep_inner(F.regexp_replace("value", "\r\\z", "")))
                           .alias("pos", "word"))
@@ -152,9 +152,10 @@ def topic_tokens(messages: DataFrame) -> DataFrame:
 
 
 def topic_running_word_count(spark: SparkSession, tables: str, servers: str | None = None,
-                             topic: str = "words") -> DataFrame:
+                             topic: str = "words",
+        folder: str | None = None) -> DataFrame:
     """Running word counts over the words topic in (timestamp, partition, offset) order."""
-    folder = run_dir(spark, "topic_running_word_count")
+    folder = folder or run_dir(spark, "topic_running_word_count")
     tokens = topic_tokens(topic_stream(spark, tables, "word_topic", servers, topic))
     counted = state.running_word_count(tokens, order=("ts_us", "partition", "offset", "pos"),
                                        out=("partition", "offset", "pos"))
@@ -170,22 +171,23 @@ def _word_totals(spark: SparkSession, tokens: DataFrame, folder: str) -> DataFra
     return read_upserted(spark, f"{folder}/table", ["word"])
 
 
-def running_word_count_latest(spark: SparkSession, tables: str) -> DataFrame:
+def running_word_count_latest(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Streaming word totals; each micro-batch emits the words it changed."""
     lines = stream_table(spark, tables, "text_lines")
     tokens = lines.select(F.explode(split_keep_inner("value")).alias("word"))
-    return _word_totals(spark, tokens, run_dir(spark, "running_word_count_latest"))
+    return _word_totals(spark, tokens, folder or run_dir(spark, "running_word_count_latest"))
 
 
-def word_totals_upsert(spark: SparkSession, tables: str, servers: str | None = None, topic: str = "words") -> DataFrame:
+def word_totals_upsert(spark: SparkSession, tables: str, servers: str | None = None, topic: str = "words",
+                       folder: str | None = None) -> DataFrame:
     """Word totals from the words topic, upserted into a table keyed by word."""
     tokens = topic_tokens(topic_stream(spark, tables, "word_topic", servers, topic)).select("word")
-    return _word_totals(spark, tokens, run_dir(spark, "word_totals_upsert"))
+    return _word_totals(spark, tokens, folder or run_dir(spark, "word_totals_upsert"))
 
 
-def sensor_max_state_upsert(spark: SparkSession, tables: str) -> DataFrame:
+def sensor_max_state_upsert(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Each sensor's hottest reading, upserted into a table after every micro-batch."""
-    folder = run_dir(spark, "sensor_max_state_upsert")
+    folder = folder or run_dir(spark, "sensor_max_state_upsert")
     rows = stream_table(spark, tables, "sensor_readings").filter(
         F.col("id").isNotNull() & F.col("temperature").isNotNull())
     rank = F.struct(F.col("temperature").alias("v"), (-F.col("seq")).alias("o"), F.col("ts_ms").alias("ts"))
@@ -195,10 +197,10 @@ def sensor_max_state_upsert(spark: SparkSession, tables: str) -> DataFrame:
     return read_upserted(spark, f"{folder}/table", ["id"])
 
 
-def tumbling_count_stream(spark: SparkSession, tables: str) -> DataFrame:
+def tumbling_count_stream(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Per-sensor counts in 15 s arrival windows, updated as rows arrive (all windows emitted,
     also the last ones of a bounded run)."""
-    folder = run_dir(spark, "tumbling_count_stream")
+    folder = folder or run_dir(spark, "tumbling_count_stream")
     rows = stream_table(spark, tables, "sensor_readings")
     counts = rows.groupBy("id", F.window("arrival_ts", "15 seconds").alias("w")).agg(
         F.count(F.lit(1)).alias("n")).select("id", F.col("w.start").alias("window_start"),
@@ -207,10 +209,10 @@ def tumbling_count_stream(spark: SparkSession, tables: str) -> DataFrame:
     return read_upserted(spark, f"{folder}/table", ["id", "window_start"])
 
 
-def native_watermark_window_stream(spark: SparkSession, tables: str) -> DataFrame:
+def native_watermark_window_stream(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Event-time window counts with Spark's own watermark (2 ms + 30 s delay), which drops
     rows behind it once per micro-batch."""
-    folder = run_dir(spark, "native_watermark_window_stream")
+    folder = folder or run_dir(spark, "native_watermark_window_stream")
     rows = (stream_table(spark, tables, "sensor_readings").filter(F.col("ts_ms").isNotNull())
             .withColumn("event_time", F.timestamp_millis("ts_ms")).withWatermark("event_time", "30002 milliseconds"))
     counts = rows.groupBy("id", F.window("event_time", "15 seconds").alias("w")).agg(
@@ -220,9 +222,9 @@ def native_watermark_window_stream(spark: SparkSession, tables: str) -> DataFram
     return read_upserted(spark, f"{folder}/table", ["id", "window_start"])
 
 
-def processing_time_wall_clock_count(spark: SparkSession, tables: str) -> DataFrame:
+def processing_time_wall_clock_count(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Per-sensor counts in 15 s windows of the wall clock at processing time."""
-    folder = run_dir(spark, "processing_time_wall_clock_count")
+    folder = folder or run_dir(spark, "processing_time_wall_clock_count")
     rows = stream_table(spark, tables, "sensor_readings").withColumn("processed_at", F.current_timestamp())
     counts = rows.groupBy("id", F.window("processed_at", "15 seconds").alias("w")).agg(
         F.count(F.lit(1)).alias("n")).select("id", F.col("w.start").alias("window_start"),
@@ -233,23 +235,23 @@ def processing_time_wall_clock_count(spark: SparkSession, tables: str) -> DataFr
 
 # -- lateness on a stream ----------------------------------------------------------------
 
-def _lateness_run(spark: SparkSession, tables: str, name: str) -> str:
-    folder = run_dir(spark, name)
+def _lateness_run(spark: SparkSession, tables: str, name: str, folder: str | None = None) -> str:
+    folder = folder or run_dir(spark, name)
     rows = stream_table(spark, tables, "sensor_readings").select("seq", "id", "ts_ms", "temperature")
     run(start_each_batch(rows, folder, stream_lateness.lateness_handler(folder)))
     return folder
 
 
-def sensor_late_data_split_stream(spark: SparkSession, tables: str) -> DataFrame:
+def sensor_late_data_split_stream(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Lateness status of every timed reading on a stream; window sums and too-late rows
     are written to their own outputs."""
-    folder = _lateness_run(spark, tables, "sensor_late_data_split_stream")
+    folder = _lateness_run(spark, tables, "sensor_late_data_split_stream", folder)
     return read_batches(spark, f"{folder}/status").select("seq", "status")
 
 
-def window_sum_upsert(spark: SparkSession, tables: str) -> DataFrame:
+def window_sum_upsert(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Event-time window sums kept as a table that allowed late readings update."""
-    folder = _lateness_run(spark, tables, "window_sum_upsert")
+    folder = _lateness_run(spark, tables, "window_sum_upsert", folder)
     summed = read_summed(spark, f"{folder}/sums", ["id", "window_start", "window_end"], ["n", "temperature_sum"])
     return summed.select("id", "window_start", "window_end", "n", "temperature_sum")
 
@@ -257,10 +259,11 @@ def window_sum_upsert(spark: SparkSession, tables: str) -> DataFrame:
 # -- topic ingestion and topic-to-topic ETL ------------------------------------------------
 
 def source_kafka(spark: SparkSession, tables: str, servers: str | None = None, topic: str = "sensor",
-                 starting_offsets: str = "earliest", group_id: str | None = None) -> DataFrame:
+                 starting_offsets: str = "earliest", group_id: str | None = None,
+        folder: str | None = None) -> DataFrame:
     """Every message of the sensor topic decoded as text, with partition and offset; the
     query's checkpoint records the consumed offsets, so a restart continues after them."""
-    folder = run_dir(spark, "source_kafka")
+    folder = folder or run_dir(spark, "source_kafka")
     messages = topic_stream(spark, tables, "sensor_topic", servers, topic, starting_offsets, group_id)
     run(start(decode_messages(messages), folder))
     return spark.read.parquet(f"{folder}/out").select("partition", "offset", "timestamp", "value")
@@ -277,9 +280,10 @@ def _ingest_handler(folder: str):
     return handle
 
 
-def sensor_topic_ingest(spark: SparkSession, tables: str, servers: str | None = None, topic: str = "sensor") -> DataFrame:
+def sensor_topic_ingest(spark: SparkSession, tables: str, servers: str | None = None, topic: str = "sensor",
+        folder: str | None = None) -> DataFrame:
     """Sensor topic into a readings table, each message once; bad messages to a dead letter."""
-    folder = run_dir(spark, "sensor_topic_ingest")
+    folder = folder or run_dir(spark, "sensor_topic_ingest")
     messages = topic_stream(spark, tables, "sensor_topic", servers, topic)
     run(start_each_batch(messages, folder, _ingest_handler(folder)))
     return read_batches(spark, f"{folder}/readings").select(
@@ -303,10 +307,11 @@ def _reformat_handler(folder: str, topic: str, servers: str | None):
 
 
 def sensor_topic_reformat(spark: SparkSession, tables: str, topic: str = "sinktest", servers: str | None = None,
-                          source_topic: str = "sensor") -> DataFrame:
+                          source_topic: str = "sensor",
+        folder: str | None = None) -> DataFrame:
     """Sensor messages parsed, rendered as text records and published without key to
     ``topic`` (on ``servers`` when given; the published messages are also kept per batch)."""
-    folder = run_dir(spark, "sensor_topic_reformat")
+    folder = folder or run_dir(spark, "sensor_topic_reformat")
     messages = topic_stream(spark, tables, "sensor_topic", servers, source_topic)
     run(start_each_batch(messages, folder, _reformat_handler(folder, topic, servers)))
     return read_batches(spark, f"{folder}/{topic}").select(
@@ -324,9 +329,9 @@ def _fan_out_handler(folder: str):
     return handle
 
 
-def sink_fan_out(spark: SparkSession, tables: str) -> DataFrame:
+def sink_fan_out(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Each micro-batch of sensor lines read once and written to three branch folders."""
-    folder = run_dir(spark, "sink_fan_out")
+    folder = folder or run_dir(spark, "sink_fan_out")
     lines = stream_table(spark, tables, "sensor_lines").select("seq", "value")
     run(start_each_batch(lines, folder, _fan_out_handler(folder)))
     parts = [read_batches(spark, f"{folder}/{name}").select("branch", "seq", "pos", "item")

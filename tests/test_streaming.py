@@ -135,3 +135,24 @@ def test_keyed_reduce_and_aggregate_streams_equal_batch(spark, scratch):
     want = aggregate(batch, "id", accs).select("id", "n", "avg").collect()
     assert canon([(r.id, r.n, None if r.avg is None else round(r.avg, 9)) for r in got]) == canon(
         [(r.id, r.n, None if r.avg is None else round(r.avg, 9)) for r in want])
+
+
+def test_topic_jobs_resume_without_duplicates(spark, scratch):
+    from rivulet.plans.streams import sensor_topic_ingest, word_totals_upsert
+    topic_schema = ("key binary, value binary, topic string, partition int, offset bigint, "
+                    "timestamp timestamp, timestampType int")
+    # Made-up topic messages for this test, including a malformed one and a tombstone.
+    sensor = [(None, v.encode() if v is not None else None, "sensor", p, o, None, 0)
+              for p, o, v in [(0, 1, "s1,10,1.5"), (0, 2, "bad"), (1, 1, "s2,20,NaN"), (1, 2, None)]]
+    words = [(None, v.encode(), "words", 0, o, None, 0) for o, v in enumerate(["a b", "b  c ", ""])]
+    tables, job_s, job_w = (os.path.join(scratch, n) for n in ("tables", "ingest", "words"))
+    for rows, name in ((sensor[:2], "sensor_topic"), (words[:2], "word_topic")):
+        spark.createDataFrame(rows, topic_schema).coalesce(1).write.mode("append").parquet(f"{tables}/{name}")
+    sensor_topic_ingest(spark, tables, folder=job_s)
+    word_totals_upsert(spark, tables, folder=job_w)
+    for rows, name in ((sensor[2:], "sensor_topic"), (words[2:], "word_topic")):
+        spark.createDataFrame(rows, topic_schema).coalesce(1).write.mode("append").parquet(f"{tables}/{name}")
+    ingested = sensor_topic_ingest(spark, tables, folder=job_s).collect()
+    assert sorted((r.partition, r.offset, r.id) for r in ingested) == [(0, 1, "s1"), (1, 1, "s2")]
+    totals = {r.word: r.n for r in word_totals_upsert(spark, tables, folder=job_w).collect()}
+    assert totals == {"a": 1, "b": 2, "": 2, "c": 1}
