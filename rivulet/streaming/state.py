@@ -66,18 +66,54 @@ HOTTEST_OUT = "seq long, id string, _ts long, _ts_null boolean, _t double, _t_nu
 HOTTEST_STATE = "has boolean, t double, nan boolean, ts long, ts_null boolean, last long"
 
 
+def _running_best(t: np.ndarray, t_null: np.ndarray, t_nan: np.ndarray, has: bool, best: float,
+                  best_nan: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Vectorised running maximum over one key's rows in order, seeded with the state.
+
+    Returns, per row, the index of the row holding the maximum so far (-1 for the state's
+    own value), whether any value exists yet, and whether the maximum is NaN. NaN ranks
+    above every number and the earliest of equal values stays the maximum.
+    """
+    n = len(t)
+    rows = np.arange(n)
+    valid = ~t_null
+    is_nan = valid & t_nan
+    number = valid & ~t_nan
+    if best_nan:
+        return np.full(n, -1), np.ones(n, dtype=bool), np.ones(n, dtype=bool)
+    x = np.where(number, t, -np.inf)
+    start = best if has else -np.inf
+    before = np.concatenate(([start], np.maximum(start, np.maximum.accumulate(x))[:-1]))
+    seen = has | (np.cumsum(number) > 0)
+    seen_before = np.concatenate(([has], seen[:-1]))
+    record = number & (~seen_before | (x > before))
+    holder = np.maximum.accumulate(np.where(record, rows, -1))
+    nan_seen = np.cumsum(is_nan) > 0
+    if nan_seen.any():
+        first_nan = int(np.argmax(is_nan))
+        holder = np.where(nan_seen, first_nan, holder)
+    return holder, seen | nan_seen, nan_seen
+
+
 def _hottest(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     pdf = _batch(pdfs, ["seq"])
     has, bt, bnan, bts, bts_null, last = state.get if state.exists else (False, 0.0, False, 0, True, NO_SEQ)
     _check_order(key[0], int(pdf["seq"].iloc[0]), last)
-    rows = []
-    for seq, ts, ts_null, t, t_null, t_nan in zip(pdf["seq"], pdf["_ts"], pdf["_ts_null"], pdf["_t"],
-                                                  pdf["_t_null"], pdf["_t_nan"]):
-        if not t_null and (not has or _better(t, bool(t_nan), bt, bnan)):
-            has, bt, bnan, bts, bts_null = True, float(t), bool(t_nan), int(ts), bool(ts_null)
-        rows.append((int(seq), key[0], bts, bts_null or not has, bt, not has, bnan and has))
-    state.update((has, bt, bnan, bts, bts_null, int(pdf["seq"].iloc[-1])))
-    yield pd.DataFrame(rows, columns=["seq", "id", "_ts", "_ts_null", "_t", "_t_null", "_t_nan"])
+    t = pdf["_t"].to_numpy(dtype=float)
+    ts = pdf["_ts"].to_numpy(dtype=np.int64)
+    ts_null = pdf["_ts_null"].to_numpy(dtype=bool)
+    holder, seen, nan = _running_best(t, pdf["_t_null"].to_numpy(dtype=bool), pdf["_t_nan"].to_numpy(dtype=bool),
+                                      has, bt, bnan)
+    own = holder >= 0
+    pick = np.where(own, holder, 0)
+    out = pd.DataFrame({
+        "seq": pdf["seq"].to_numpy(dtype=np.int64), "id": key[0],
+        "_ts": np.where(own, ts[pick], bts), "_ts_null": np.where(own, ts_null[pick], bts_null) | ~seen,
+        "_t": np.where(own, t[pick], bt), "_t_null": ~seen, "_t_nan": nan & seen})
+    last_row = out.iloc[-1]
+    state.update((bool(seen[-1]), float(last_row["_t"]), bool(nan[-1]), int(last_row["_ts"]),
+                  bool(np.where(own, ts_null[pick], bts_null)[-1]), int(pdf["seq"].iloc[-1])))
+    yield out
 
 
 def running_max_by(stream: DataFrame, key: str = "id", value: str = "temperature", order: str = "seq",
@@ -97,14 +133,16 @@ def _max_latest(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) ->
     pdf = _batch(pdfs, ["seq"])
     has, bt, bnan, last = state.get if state.exists else (False, 0.0, False, NO_SEQ)
     _check_order(key[0], int(pdf["seq"].iloc[0]), last)
-    rows = []
-    for seq, ts, ts_null, t, t_null, t_nan in zip(pdf["seq"], pdf["_ts"], pdf["_ts_null"], pdf["_t"],
-                                                  pdf["_t_null"], pdf["_t_nan"]):
-        if not t_null and (not has or _better(t, bool(t_nan), bt, bnan)):
-            has, bt, bnan = True, float(t), bool(t_nan)
-        rows.append((int(seq), key[0], int(ts), bool(ts_null), bt, not has, bnan and has))
-    state.update((has, bt, bnan, int(pdf["seq"].iloc[-1])))
-    yield pd.DataFrame(rows, columns=["seq", "id", "_ts", "_ts_null", "_t", "_t_null", "_t_nan"])
+    t = pdf["_t"].to_numpy(dtype=float)
+    holder, seen, nan = _running_best(t, pdf["_t_null"].to_numpy(dtype=bool), pdf["_t_nan"].to_numpy(dtype=bool),
+                                      has, bt, bnan)
+    own = holder >= 0
+    out = pd.DataFrame({
+        "seq": pdf["seq"].to_numpy(dtype=np.int64), "id": key[0],
+        "_ts": pdf["_ts"].to_numpy(dtype=np.int64), "_ts_null": pdf["_ts_null"].to_numpy(dtype=bool),
+        "_t": np.where(own, t[np.where(own, holder, 0)], bt), "_t_null": ~seen, "_t_nan": nan & seen})
+    state.update((bool(seen[-1]), float(out["_t"].iloc[-1]), bool(nan[-1]), int(pdf["seq"].iloc[-1])))
+    yield out
 
 
 def running_max_latest(stream: DataFrame, key: str = "id", value: str = "temperature", order: str = "seq",

@@ -156,3 +156,16 @@ def test_topic_jobs_resume_without_duplicates(spark, scratch):
     assert sorted((r.partition, r.offset, r.id) for r in ingested) == [(0, 1, "s1"), (1, 1, "s2")]
     totals = {r.word: r.n for r in word_totals_upsert(spark, tables, folder=job_w).collect()}
     assert totals == {"a": 1, "b": 2, "": 2, "c": 1}
+
+
+def test_running_max_latest_stream_restart(spark, scratch):
+    from rivulet.operators.running import running_max_latest
+    rows = readings(seed=12)
+    tables, job = os.path.join(scratch, "tables"), os.path.join(scratch, "job")
+    drop_chunks(spark, tables, rows[:130], 4)
+    run(start(state.running_max_latest(stream_table(spark, tables, "sensor_readings", files_per_trigger=1)), job))
+    drop_chunks(spark, tables, rows[130:], 3)
+    run(start(state.running_max_latest(stream_table(spark, tables, "sensor_readings", files_per_trigger=1)), job))
+    got = spark.read.parquet(f"{job}/out").select("seq", "id", "ts_ms", "temperature")
+    want = running_max_latest(spark.createDataFrame(rows, SCHEMA))
+    assert canon(got.collect()) == canon(want.collect())
