@@ -23,7 +23,7 @@ from rivulet.sources.tables import stream_table
 from rivulet.streaming import lateness as stream_lateness
 from rivulet.streaming import state
 from rivulet.streaming.runner import run, start, start_each_batch
-from rivulet.streaming.sinks import read_batches, read_summed, read_upserted, write_batch
+from rivulet.streaming.sinks import read_batches, read_table_state, table_handler, write_batch
 
 
 def topic_stream(spark: SparkSession, tables: str, table: str, servers: str | None = None,
@@ -36,10 +36,8 @@ def topic_stream(spark: SparkSession, tables: str, table: str, servers: str | No
     return stream_table(spark, tables, table)
 
 
-def _upsert_handler(folder: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, folder, batch_id)
-    return handle
+def _upsert_handler(folder: str, keys: list[str]):
+    return table_handler(folder, keys, "upsert")
 
 
 # -- per-row running outputs with keyed state ---------------------------------------------
@@ -77,8 +75,8 @@ def udaf_accumulator_stream(spark: SparkSession, tables: str, folder: str | None
     folder = folder or run_dir(spark, "udaf_accumulator_stream")
     accs = {"n": (COUNT, "seq", "bigint"), "avg_temperature": (MEAN, "temperature", "double")}
     results = state.aggregate(stream_table(spark, tables, "sensor_readings"), "id", accs)
-    run(start_each_batch(results, folder, _upsert_handler(f"{folder}/table"), output_mode="update"))
-    return read_upserted(spark, f"{folder}/table", ["id"]).select("id", "n", "avg_temperature")
+    run(start_each_batch(results, folder, _upsert_handler(f"{folder}/table", ["id"]), output_mode="update"))
+    return read_table_state(spark, f"{folder}/table", ["id"]).select("id", "n", "avg_temperature")
 
 
 def count_window_avg_stream(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
@@ -167,8 +165,8 @@ def topic_running_word_count(spark: SparkSession, tables: str, servers: str | No
 
 def _word_totals(spark: SparkSession, tokens: DataFrame, folder: str) -> DataFrame:
     totals = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    run(start_each_batch(totals, folder, _upsert_handler(f"{folder}/table"), output_mode="update"))
-    return read_upserted(spark, f"{folder}/table", ["word"])
+    run(start_each_batch(totals, folder, _upsert_handler(f"{folder}/table", ["word"]), output_mode="update"))
+    return read_table_state(spark, f"{folder}/table", ["word"])
 
 
 def running_word_count_latest(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
@@ -193,8 +191,8 @@ def sensor_max_state_upsert(spark: SparkSession, tables: str, folder: str | None
     rank = F.struct(F.col("temperature").alias("v"), (-F.col("seq")).alias("o"), F.col("ts_ms").alias("ts"))
     best = rows.groupBy("id").agg(F.max(rank).alias("_best")).select(
         "id", (-F.col("_best.o")).alias("seq"), F.col("_best.ts").alias("ts_ms"), F.col("_best.v").alias("temperature"))
-    run(start_each_batch(best, folder, _upsert_handler(f"{folder}/table"), output_mode="update"))
-    return read_upserted(spark, f"{folder}/table", ["id"])
+    run(start_each_batch(best, folder, _upsert_handler(f"{folder}/table", ["id"]), output_mode="update"))
+    return read_table_state(spark, f"{folder}/table", ["id"])
 
 
 def tumbling_count_stream(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
@@ -205,8 +203,9 @@ def tumbling_count_stream(spark: SparkSession, tables: str, folder: str | None =
     counts = rows.groupBy("id", F.window("arrival_ts", "15 seconds").alias("w")).agg(
         F.count(F.lit(1)).alias("n")).select("id", F.col("w.start").alias("window_start"),
                                              F.col("w.end").alias("window_end"), "n")
-    run(start_each_batch(counts, folder, _upsert_handler(f"{folder}/table"), output_mode="update"))
-    return read_upserted(spark, f"{folder}/table", ["id", "window_start"])
+    run(start_each_batch(counts, folder, _upsert_handler(f"{folder}/table", ["id", "window_start"]),
+                         output_mode="update"))
+    return read_table_state(spark, f"{folder}/table", ["id", "window_start"])
 
 
 def native_watermark_window_stream(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
@@ -218,8 +217,9 @@ def native_watermark_window_stream(spark: SparkSession, tables: str, folder: str
     counts = rows.groupBy("id", F.window("event_time", "15 seconds").alias("w")).agg(
         F.count(F.lit(1)).alias("n")).select("id", F.col("w.start").alias("window_start"),
                                              F.col("w.end").alias("window_end"), "n")
-    run(start_each_batch(counts, folder, _upsert_handler(f"{folder}/table"), output_mode="update"))
-    return read_upserted(spark, f"{folder}/table", ["id", "window_start"])
+    run(start_each_batch(counts, folder, _upsert_handler(f"{folder}/table", ["id", "window_start"]),
+                         output_mode="update"))
+    return read_table_state(spark, f"{folder}/table", ["id", "window_start"])
 
 
 def processing_time_wall_clock_count(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
@@ -229,8 +229,9 @@ def processing_time_wall_clock_count(spark: SparkSession, tables: str, folder: s
     counts = rows.groupBy("id", F.window("processed_at", "15 seconds").alias("w")).agg(
         F.count(F.lit(1)).alias("n")).select("id", F.col("w.start").alias("window_start"),
                                              F.col("w.end").alias("window_end"), "n")
-    run(start_each_batch(counts, folder, _upsert_handler(f"{folder}/table"), output_mode="update"))
-    return read_upserted(spark, f"{folder}/table", ["id", "window_start"])
+    run(start_each_batch(counts, folder, _upsert_handler(f"{folder}/table", ["id", "window_start"]),
+                         output_mode="update"))
+    return read_table_state(spark, f"{folder}/table", ["id", "window_start"])
 
 
 # -- lateness on a stream ----------------------------------------------------------------
@@ -252,7 +253,7 @@ def sensor_late_data_split_stream(spark: SparkSession, tables: str, folder: str
 def window_sum_upsert(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Event-time window sums kept as a table that allowed late readings update."""
     folder = _lateness_run(spark, tables, "window_sum_upsert", folder)
-    summed = read_summed(spark, f"{folder}/sums", ["id", "window_start", "window_end"], ["n", "temperature_sum"])
+    summed = read_table_state(spark, f"{folder}/sums", ["id", "window_start", "window_end"], "sum")
     return summed.select("id", "window_start", "window_end", "n", "temperature_sum")
 
 

@@ -26,19 +26,77 @@ def read_batches(spark: SparkSession, folder: str, schema: str | None = None) ->
     return reader.parquet(folder)
 
 
-def read_upserted(spark: SparkSession, folder: str, keys: list[str], schema: str | None = None) -> DataFrame:
-    """The current table of an upsert log: for every key, its row from the latest batch.
-
-    Each micro-batch writes the new rows of the keys it changed; the table is the last
-    row per key (merge on read), one partial aggregate and one shuffle by key.
-    """
-    log = read_batches(spark, folder, schema)
-    values = [c for c in log.columns if c not in keys and c != BATCH]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_row"))
+# -- tables kept by micro-batches: a change log with periodic snapshots ------------------------
+#
+# ``<table>/log/batch=<id>`` holds what batch <id> changed. Every ``snapshot_every`` batches
+# the merged table is written to ``<table>/snapshot/batch=<id>`` and, once complete, its id
+# to ``<table>/snapshot_index/batch=<id>``. A read merges the latest indexed snapshot with
+# the log batches after it, so read cost stays bounded on a long-running stream. Nothing
+# is deleted; replays overwrite the same folders.
+
+SNAPSHOT_EVERY = 50
+
+
+def _latest_snapshot(spark: SparkSession, table: str, before: int | None = None) -> int | None:
+    try:
+        index = spark.read.parquet(f"{table}/snapshot_index")
+    except Exception:  # no snapshot yet
+        return None
+    if before is not None:
+        index = index.filter(F.col(BATCH) < before)
+    return index.agg(F.max(BATCH)).first()[0]
+
+
+def _parts(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame | None:
+    """The latest snapshot (as of ``upto``) with the log batches after it."""
+    snap = _latest_snapshot(spark, table, upto)
+    try:
+        log = spark.read.parquet(f"{table}/log")
+    except Exception:  # nothing written yet
+        log = None
+    if log is not None:
+        if snap is not None:
+            log = log.filter(F.col(BATCH) > snap)
+        if upto is not None:
+            log = log.filter(F.col(BATCH) <= upto)
+    if snap is None:
+        return log
+    base = spark.read.parquet(f"{table}/snapshot/{BATCH}={snap}").withColumn(BATCH, F.lit(snap).cast("bigint"))
+    return base if log is None else base.unionByName(log)
+
+
+def _latest_rows(parts: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in parts.columns if c not in keys and c != BATCH]
+    latest = parts.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
-def read_summed(spark: SparkSession, folder: str, keys: list[str], sums: list[str]) -> DataFrame:
-    """The current table of an additive log: per key, the sum of every batch's delta."""
-    log = read_batches(spark, folder)
-    return log.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+def _summed_rows(parts: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in parts.columns if c not in keys and c != BATCH]
+    return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
+
+
+def _merge(kind: str):
+    return _latest_rows if kind == "upsert" else _summed_rows
+
+
+def table_handler(table: str, keys: list[str], kind: str = "upsert", snapshot_every: int = SNAPSHOT_EVERY):
+    """``foreachBatch`` handler keeping a keyed table: ``kind="upsert"`` replaces a key's row
+    with the batch's row, ``kind="sum"`` adds the batch's row to it."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{table}/log", batch_id)
+        if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
+            spark = batch.sparkSession
+            merged = _merge(kind)(_parts(spark, table, batch_id), keys)
+            merged.write.mode("overwrite").parquet(f"{table}/snapshot/{BATCH}={batch_id}")
+            spark.createDataFrame([(batch_id,)], "id bigint").write.mode("overwrite").parquet(
+                f"{table}/snapshot_index/{BATCH}={batch_id}")
+    return handle
+
+
+def read_table_state(spark: SparkSession, table: str, keys: list[str], kind: str = "upsert") -> DataFrame:
+    """The current table kept by :func:`table_handler`."""
+    parts = _parts(spark, table)
+    if parts is None:
+        raise FileNotFoundError(f"nothing has been written to {table}")
+    return _merge(kind)(parts, keys)

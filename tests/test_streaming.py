@@ -16,7 +16,7 @@ from rivulet.sources.tables import stream_table
 from rivulet.streaming import lateness as stream_lateness
 from rivulet.streaming import state
 from rivulet.streaming.runner import run, start, start_each_batch
-from rivulet.streaming.sinks import read_batches, read_upserted
+from rivulet.streaming.sinks import read_batches, read_table_state, table_handler
 
 SCHEMA = "seq bigint, id string, ts_ms bigint, temperature double, arrival_ts timestamp"
 
@@ -102,9 +102,10 @@ def test_word_totals_upsert_and_running_counts(spark, scratch):
         .parquet(f"{tables}/text_lines")
     tokens = stream.select("line_id", F.posexplode(split_keep_inner("value")).alias("pos", "word"))
     totals = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    run(start_each_batch(totals, job, _upsert_handler(f"{job}/table"), output_mode="update"),
+    run(start_each_batch(totals, job, table_handler(f"{job}/table", ["word"], snapshot_every=2), output_mode="update"),
         start(state.running_word_count(tokens), job, "running"))
-    table = {r.word: r.n for r in read_upserted(spark, f"{job}/table", ["word"]).collect()}
+    table = {r.word: r.n for r in read_table_state(spark, f"{job}/table", ["word"]).collect()}
+    assert os.path.isdir(f"{job}/table/snapshot/batch=2")
     counts = {}
     expected_rows = []
     for line_id, value in lines:
@@ -126,12 +127,12 @@ def test_keyed_reduce_and_aggregate_streams_equal_batch(spark, scratch):
     stream = stream_table(spark, tables, "sensor_readings", files_per_trigger=1)
     accs = {"n": (COUNT, "seq", "bigint"), "avg": (MEAN, "temperature", "double")}
     run(start(state.keyed_reduce(stream, keep_max_temperature), job, "fold"),
-        start_each_batch(state.aggregate(stream, "id", accs), job, _upsert_handler(f"{job}/aggs"),
+        start_each_batch(state.aggregate(stream, "id", accs), job, _upsert_handler(f"{job}/aggs", ["id"]),
                          name="aggs", output_mode="update"))
     batch = spark.createDataFrame(rows, SCHEMA)
     folded = spark.read.parquet(f"{job}/fold").select("seq", "id", "ts_ms", "temperature")
     assert canon(folded.collect()) == canon(keyed_reduce(batch, keep_max_temperature).collect())
-    got = read_upserted(spark, f"{job}/aggs", ["id"]).select("id", "n", "avg").collect()
+    got = read_table_state(spark, f"{job}/aggs", ["id"]).select("id", "n", "avg").collect()
     want = aggregate(batch, "id", accs).select("id", "n", "avg").collect()
     assert canon([(r.id, r.n, None if r.avg is None else round(r.avg, 9)) for r in got]) == canon(
         [(r.id, r.n, None if r.avg is None else round(r.avg, 9)) for r in want])
@@ -169,3 +170,16 @@ def test_running_max_latest_stream_restart(spark, scratch):
     got = spark.read.parquet(f"{job}/out").select("seq", "id", "ts_ms", "temperature")
     want = running_max_latest(spark.createDataFrame(rows, SCHEMA))
     assert canon(got.collect()) == canon(want.collect())
+
+
+@pytest.mark.parametrize("every", [1, 2, 0])
+def test_summed_table_with_snapshots(spark, scratch, every):
+    # Made-up per-batch deltas for this test; every batch is replayed once.
+    handler = table_handler(os.path.join(scratch, "t"), ["k"], "sum", snapshot_every=every)
+    deltas = [[("a", 1, 1.5), ("b", 2, None)], [("a", 3, 2.0)], [(None, 1, 4.0), ("b", 1, 1.0)], [("a", 1, None)]]
+    for batch_id, rows in enumerate(deltas):
+        frame = spark.createDataFrame(rows, "k string, n bigint, s double")
+        handler(frame, batch_id)
+        handler(frame, batch_id)
+    got = {r.k: (r.n, r.s) for r in read_table_state(spark, os.path.join(scratch, "t"), ["k"], "sum").collect()}
+    assert got == {"a": (5, 3.5), "b": (3, 1.0), None: (1, 4.0)}
