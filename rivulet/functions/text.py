@@ -25,7 +25,8 @@ def split_keep_inner(c: Column | str, sep: str = " ") -> Column:
     """
     c = _col(c)
     pattern = _quote(sep)
-    stripped = F.regexp_replace(c, f"(?:{pattern})+\\z", "")
+    # The pattern only runs on strings that end with the separator (few of them).
+    stripped = F.when(c.endswith(sep), F.regexp_replace(c, f"(?:{pattern})+\\z", "")).otherwise(c)
     return (F.when(c == "", F.array(F.lit("")))
              .when(stripped == "", F.array().cast("array<string>"))
              .otherwise(F.split(stripped, pattern, -1)))
