@@ -114,19 +114,23 @@ class Accumulator:
     result: Callable[[Any], Any]
 
 
-def aggregate(df: DataFrame, key: str, accumulators: dict[str, tuple[Accumulator, str, str]]) -> DataFrame:
+def aggregate(df: DataFrame, key: str, accumulators: dict[str, tuple[Accumulator, str, str]],
+              max_keys_in_memory: int = 100_000) -> DataFrame:
     """Run user aggregates per key. ``accumulators`` maps an output name to
     ``(accumulator, input column, result type)``.
 
     Each task folds its rows into one accumulator per key it holds (map-side combine),
-    the partial accumulators are shuffled by key, and each key's partials are merged, so
-    a hot key sends one small record per task, never its rows.
+    handing its partial accumulators on whenever it holds ``max_keys_in_memory`` keys;
+    the partials are shuffled by key, sorted, and merged one key at a time. A hot key
+    sends a few small records per task, never its rows, and no task keeps more than a
+    bounded number of accumulators.
     """
     names = list(accumulators)
     inputs = {n: accumulators[n][1] for n in names}
     src = df.select(F.col(key).alias("_key"), *[F.col(c).alias(f"_in_{n}") for n, c in inputs.items()])
     key_type = src.schema["_key"].dataType.simpleString()
     partial_schema = StructType.fromDDL(f"_key {key_type}, _acc binary")
+    partial_arrow = _arrow_schema(partial_schema)
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         accs: dict[Any, list] = {}
@@ -134,36 +138,44 @@ def aggregate(df: DataFrame, key: str, accumulators: dict[str, tuple[Accumulator
             for row in batch.to_pylist():
                 state = accs.get(row["_key"])
                 if state is None:
+                    if len(accs) >= max_keys_in_memory:
+                        yield pa.RecordBatch.from_pylist(
+                            [{"_key": k, "_acc": pickle.dumps(v)} for k, v in accs.items()], schema=partial_arrow)
+                        accs = {}
                     state = accs[row["_key"]] = [accumulators[n][0].create() for n in names]
                 for i, n in enumerate(names):
                     state[i] = accumulators[n][0].add(state[i], row[f"_in_{n}"])
-        keys = list(accs)
-        yield pa.RecordBatch.from_pylist(
-            [{"_key": k, "_acc": pickle.dumps(accs[k])} for k in keys], schema=_arrow_schema(partial_schema))
+        yield pa.RecordBatch.from_pylist([{"_key": k, "_acc": pickle.dumps(v)} for k, v in accs.items()],
+                                         schema=partial_arrow)
 
     partials = src.mapInArrow(combine, partial_schema)
     out_schema = StructType.fromDDL(
         ", ".join([f"{key} {key_type}"] + [f"{n} {accumulators[n][2]}" for n in names]))
     out_arrow = _arrow_schema(out_schema)
 
+    def result_row(k: Any, state: list) -> dict:
+        row = {key: k}
+        row.update({n: accumulators[n][0].result(a) for n, a in zip(names, state)})
+        return row
+
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merged: dict[Any, list] = {}
+        current, state, started = None, None, False
         for batch in batches:
+            done = []
             for row in batch.to_pylist():
                 part = pickle.loads(row["_acc"])
-                have = merged.get(row["_key"])
-                merged[row["_key"]] = part if have is None else [
-                    accumulators[n][0].merge(a, b) for n, a, b in zip(names, have, part)]
-        rows = []
-        for k, state in merged.items():
-            row = {key: k}
-            row.update({n: accumulators[n][0].result(a) for n, a in zip(names, state)})
-            rows.append(row)
-        yield pa.RecordBatch.from_pylist(rows, schema=out_arrow)
-
-    # One partial per (task, key) is shuffled by key; each task then merges all partials of
-    # the keys it owns in one pass.
-    return partials.repartition("_key").mapInArrow(merge, out_schema)
+                if started and row["_key"] == current:
+                    state = [accumulators[n][0].merge(a, b) for n, a, b in zip(names, state, part)]
+                    continue
+                if started:
+                    done.append(result_row(current, state))
+                current, state, started = row["_key"], part, True
+            yield pa.RecordBatch.from_pylist(done, schema=out_arrow)
+        if started:
+            yield pa.RecordBatch.from_pylist([result_row(current, state)], schema=out_arrow)
+
+    # Partials are shuffled by key and sorted, so each task merges its keys one at a time.
+    return partials.repartition("_key").sortWithinPartitions("_key").mapInArrow(merge, out_schema)
 
 
 def map_with_lifecycle(df: DataFrame, fn: Callable[[dict, dict], dict], out_schema: str,

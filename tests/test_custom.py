@@ -25,9 +25,10 @@ def test_keyed_reduce_equals_running_max_latest(spark):
 
 def test_aggregate_does_not_depend_on_partitioning(spark):
     results = []
-    for parts in (1, 4, 7):
+    for parts, max_keys in ((1, 100_000), (4, 1), (7, 2)):
         df = spark.createDataFrame(ROWS, SCHEMA).repartition(parts)
-        got = aggregate(df, "id", {"n": (COUNT, "seq", "bigint"), "avg": (MEAN, "temperature", "double")})
+        got = aggregate(df, "id", {"n": (COUNT, "seq", "bigint"), "avg": (MEAN, "temperature", "double")},
+                        max_keys_in_memory=max_keys)
         results.append(sorted((r.id or "", r.n, None if r.avg is None else (r.avg if r.avg == r.avg else "nan"))
                               for r in got.collect()))
     assert results[0] == results[1] == results[2]
