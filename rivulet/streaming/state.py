@@ -43,15 +43,6 @@ def _restore_value(value: str = "_t") -> Column:
              .otherwise(F.col(value)))
 
 
-def _better(t: float, nan: bool, best: float, best_nan: bool) -> bool:
-    """Strictly hotter: NaN above every number; equal values keep the earlier row."""
-    if nan:
-        return not best_nan
-    if best_nan:
-        return False
-    return t > best
-
-
 def _batch(pdfs: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     pdf = pd.concat(list(pdfs), ignore_index=True)
     return pdf.sort_values(order, kind="stable").reset_index(drop=True)
@@ -62,7 +53,11 @@ def _check_order(key, first: int, last: int) -> None:
         raise ValueError(f"order went backwards for key {key!r}: {first} after {last}")
 
 
-HOTTEST_OUT = "seq long, id string, _ts long, _ts_null boolean, _t double, _t_null boolean, _t_nan boolean"
+def _out_schema(stream: DataFrame, key: str) -> str:
+    key_type = dict(stream.dtypes)[key]
+    return f"seq long, id {key_type}, _ts long, _ts_null boolean, _t double, _t_null boolean, _t_nan boolean"
+
+
 HOTTEST_STATE = "has boolean, t double, nan boolean, ts long, ts_null boolean, last long"
 
 
@@ -120,7 +115,7 @@ def running_max_by(stream: DataFrame, key: str = "id", value: str = "temperature
                    ts_ms: str = "ts_ms") -> DataFrame:
     """Streaming per-row hottest-so-far (see :func:`rivulet.operators.running.running_max_by`)."""
     prepared = _flags(stream.select(F.col(order).alias("seq"), key, ts_ms, value), value, ts_ms)
-    out = prepared.groupBy(key).applyInPandasWithState(_hottest, HOTTEST_OUT, HOTTEST_STATE, "append",
+    out = prepared.groupBy(key).applyInPandasWithState(_hottest, _out_schema(stream, key), HOTTEST_STATE, "append",
                                                        GroupStateTimeout.NoTimeout)
     return out.select(F.col("seq").alias(order), F.col("id").alias(key),
                       F.when(~F.col("_ts_null"), F.col("_ts")).alias(ts_ms), _restore_value().alias(value))
@@ -149,13 +144,13 @@ def running_max_latest(stream: DataFrame, key: str = "id", value: str = "tempera
                        ts_ms: str = "ts_ms") -> DataFrame:
     """Streaming per-row: own timestamp and the key's maximum value so far."""
     prepared = _flags(stream.select(F.col(order).alias("seq"), key, ts_ms, value), value, ts_ms)
-    out = prepared.groupBy(key).applyInPandasWithState(_max_latest, HOTTEST_OUT, MAX_LATEST_STATE, "append",
-                                                       GroupStateTimeout.NoTimeout)
+    out = prepared.groupBy(key).applyInPandasWithState(_max_latest, _out_schema(stream, key), MAX_LATEST_STATE,
+                                                       "append", GroupStateTimeout.NoTimeout)
     return out.select(F.col("seq").alias(order), F.col("id").alias(key),
                       F.when(~F.col("_ts_null"), F.col("_ts")).alias(ts_ms), _restore_value().alias(value))
 
 
-COUNT_WINDOW_OUT = "id string, n long, _t double, _t_null boolean, _t_nan boolean"
+COUNT_WINDOW_OUT = "n long, _t double, _t_null boolean, _t_nan boolean"
 COUNT_WINDOW_STATE = "n long, recent string, last long"
 
 
@@ -184,7 +179,8 @@ def count_window_mean(stream: DataFrame, key: str = "id", value: str = "temperat
                       size: int = 10, slide: int = 2) -> DataFrame:
     """Streaming sliding count window; state is the key's counter and last ``size - 1`` values."""
     prepared = _flags(stream.select(F.col(order).alias("seq"), key, value), value)
-    out = prepared.groupBy(key).applyInPandasWithState(_count_window(size, slide), COUNT_WINDOW_OUT,
+    out_schema = f"id {dict(stream.dtypes)[key]}, {COUNT_WINDOW_OUT}"
+    out = prepared.groupBy(key).applyInPandasWithState(_count_window(size, slide), out_schema,
                                                        COUNT_WINDOW_STATE, "append", GroupStateTimeout.NoTimeout)
     return out.select(F.col("id").alias(key), "n", _restore_value().alias("avg_temperature"))
 
