@@ -55,6 +55,12 @@ def shared_dir(spark: SparkSession) -> str:
     path = sc.getCheckpointDir()
     if not path:
         path = sc.getConf().get("spark.checkpoint.dir", None)
+    if not path and sc.master.startswith("local"):
+        # A single-machine session with no shared folder configured: every task runs on
+        # this machine, so a fresh local folder is shared by all of them.
+        import tempfile
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="rivulet-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "No shared folder: set spark.checkpoint.dir (or call sparkContext.setCheckpointDir) "
