@@ -38,10 +38,10 @@ def word_count(df: DataFrame, value: Column | str = "value", sep: str = " ") ->
 
 def document_words(docs: DataFrame, text: Column | str = "text", sep: str = " ") -> DataFrame:
     """All tokens of all documents: text split into lines at newlines (a trailing newline
-    leaves a final empty line), each line split into words. One explode, no line rows."""
-    lines = F.split(_col(text), "\n", -1)
-    tokens = F.flatten(F.transform(lines, lambda line: split_keep_inner(line, sep)))
-    return docs.select(F.explode(tokens).alias("word"))
+    leaves a final empty line), each line split into words. Both explodes are generated
+    code inside one stage (a lambda over the line array would be interpreted)."""
+    lines = docs.select(F.explode(F.split(_col(text), "\n", -1)).alias("_line"))
+    return lines.select(F.explode(split_keep_inner("_line", sep)).alias("word"))
 
 
 def document_word_count(docs: DataFrame, text: Column | str = "text") -> DataFrame:
