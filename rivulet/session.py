@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "rivulet", shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
+                  extra: dict[str, str] | None = None, rocksdb_state: bool = True) -> SparkSession:
     """Return a session with adaptive execution on, UTC time and Arrow transfer enabled.
 
-    On a cluster leave ``master`` unset so spark-submit decides; the UI stays off for batch jobs.
+    Streaming state (one record per sensor or word) is kept in RocksDB on local disk
+    rather than in executor memory when ``rocksdb_state`` is set, so large key sets fit;
+    a checkpoint keeps the provider it was started with. On a cluster leave ``master``
+    unset so spark-submit decides; the UI stays off for batch jobs.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -26,6 +29,9 @@ def build_session(master: str | None = None, app_name: str = "rivulet", shuffle_
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if rocksdb_state:
+        conf["spark.sql.streaming.stateStore.providerClass"] = (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
