@@ -84,3 +84,20 @@ def test_results_do_not_depend_on_partitioning(spark):
         results = {str(canon(op(base.repartition(p)))) for p in (1, 3, 11)}
         results.add(str(canon(op(base.orderBy(F.rand(3))))))
         assert len(results) == 1
+
+
+def test_ranges_stay_balanced_for_bursty_order_values(spark):
+    # Made-up order values for this test: 90% of rows in a burst spanning 0.1% of the range.
+    rng = random.Random(9)
+    values = [rng.randrange(0, 1_000_000) for _ in range(300)] + [500_000 + rng.randrange(0, 1000) for _ in range(2700)]
+    df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "seq bigint, i bigint")
+    bucketed, n = add_order_buckets(df, "seq", 200)
+    sizes = [r["count"] for r in bucketed.groupBy(BUCKET).count().collect()]
+    assert max(sizes) <= 3 * 200 and len(sizes) >= 10
+    rows = bucketed.select("seq", BUCKET).collect()
+    by_bucket = {}
+    for r in rows:
+        lo, hi = by_bucket.get(r[BUCKET], (r.seq, r.seq))
+        by_bucket[r[BUCKET]] = (min(lo, r.seq), max(hi, r.seq))
+    spans = sorted(by_bucket.items())
+    assert all(a[1][1] <= b[1][0] for a, b in zip(spans, spans[1:]))

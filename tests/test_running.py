@@ -186,3 +186,19 @@ def test_window_function_per_window_matches_collected_rows(spark):
                apply_per_window(df, count_rows, "id string, window_start timestamp, n bigint").collect()}
     collected = {(r.id, r.window_start, r.n) for r in window_rows(df).collect()}
     assert applied == collected and len(applied) > 10
+
+
+@pytest.mark.parametrize("rows_per_bucket", [1_000_000, 9])
+def test_running_word_count_matches_model(spark, rows_per_bucket):
+    from rivulet.operators.words import running_word_count, tokenize
+    # Made-up lines for this test: repeats, empty and blank lines, a doubled space.
+    lines = [(i * 7, v) for i, v in enumerate(["a b a", "", "   ", "b  c ", "a", "A a", "c c c", "b"] * 6)]
+    got = running_word_count(tokenize(spark.createDataFrame(lines, "line_id bigint, value string")),
+                             rows_per_bucket=rows_per_bucket).collect()
+    counts, want = {}, {}
+    for line_id, value in lines:
+        tokens = [""] if value == "" else (value.rstrip(" ").split(" ") if value.rstrip(" ") else [])
+        for pos, w in enumerate(tokens):
+            counts[w] = counts.get(w, 0) + 1
+            want[(line_id, pos)] = (w, counts[w])
+    assert {(r.line_id, r.pos): (r.word, r.n) for r in got} == want
