@@ -24,6 +24,7 @@ from rivulet.streaming import lateness as stream_lateness
 from rivulet.streaming import state
 from rivulet.streaming.runner import run, start, start_each_batch
 from rivulet.streaming.sinks import read_batches, read_table_state, table_handler, write_batch
+from rivulet.streaming.words import running_word_count_stream
 
 
 def topic_stream(spark: SparkSession, tables: str, table: str, servers: str | None = None,
@@ -139,8 +140,8 @@ def socket_running_word_count(spark: SparkSession, tables: str, folder: str | No
     lines = stream_table(spark, tables, "text_lines")
     tokens = lines.select("line_id", F.posexplode(split_keep_inner(F.regexp_replace("value", "\r\\z", "")))
                           .alias("pos", "word"))
-    run(start(state.running_word_count(tokens), folder))
-    return spark.read.parquet(f"{folder}/out").select("line_id", "pos", "word", "n")
+    run(running_word_count_stream(tokens, folder))
+    return read_batches(spark, f"{folder}/out").select("line_id", "pos", "word", "n")
 
 
 def topic_tokens(messages: DataFrame) -> DataFrame:
@@ -155,10 +156,9 @@ def topic_running_word_count(spark: SparkSession, tables: str, servers: str | No
     """Running word counts over the words topic in (timestamp, partition, offset) order."""
     folder = folder or run_dir(spark, "topic_running_word_count")
     tokens = topic_tokens(topic_stream(spark, tables, "word_topic", servers, topic))
-    counted = state.running_word_count(tokens, order=("ts_us", "partition", "offset", "pos"),
-                                       out=("partition", "offset", "pos"))
-    run(start(counted, folder))
-    return spark.read.parquet(f"{folder}/out").select("partition", "offset", "pos", "word", "n")
+    run(running_word_count_stream(tokens, folder, order=("ts_us", "partition", "offset", "pos"),
+                                  out=("partition", "offset", "pos")))
+    return read_batches(spark, f"{folder}/out").select("partition", "offset", "pos", "word", "n")
 
 
 # -- native streaming aggregates kept as upsert tables ----------------------------------

@@ -94,9 +94,20 @@ def table_handler(table: str, keys: list[str], kind: str = "upsert", snapshot_ev
     return handle
 
 
-def read_table_state(spark: SparkSession, table: str, keys: list[str], kind: str = "upsert") -> DataFrame:
-    """The current table kept by :func:`table_handler`."""
-    parts = _parts(spark, table)
+def read_table_state(spark: SparkSession, table: str, keys: list[str], kind: str = "upsert",
+                     upto: int | None = None) -> DataFrame:
+    """The current table kept by :func:`table_handler` (as of batch ``upto`` when given)."""
+    parts = _parts(spark, table, upto)
     if parts is None:
         raise FileNotFoundError(f"nothing has been written to {table}")
     return _merge(kind)(parts, keys)
+
+
+def table_before(spark: SparkSession, table: str, keys: list[str], batch_id: int,
+                 kind: str = "upsert") -> DataFrame | None:
+    """The table as it was before micro-batch ``batch_id`` (None when nothing was written);
+    a replayed batch therefore sees the same table as its first attempt."""
+    if batch_id == 0:
+        return None
+    parts = _parts(spark, table, batch_id - 1)
+    return None if parts is None else _merge(kind)(parts, keys)

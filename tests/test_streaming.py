@@ -183,3 +183,34 @@ def test_summed_table_with_snapshots(spark, scratch, every):
         handler(frame, batch_id)
     got = {r.k: (r.n, r.s) for r in read_table_state(spark, os.path.join(scratch, "t"), ["k"], "sum").collect()}
     assert got == {"a": (5, 3.5), "b": (3, 1.0), None: (1, 4.0)}
+
+
+@pytest.mark.parametrize("rows_per_bucket", [1_000_000, 5])
+def test_running_word_count_stream_restart(spark, scratch, rows_per_bucket):
+    from rivulet.streaming.words import running_word_count_stream
+    # Made-up lines for this test: a frequent word, repeats, empty and blank lines.
+    lines = [(i * 3, v) for i, v in enumerate(["a b a", "", "b  c ", "a", "   ", "c a"] * 5)]
+    tables, job = os.path.join(scratch, "tables"), os.path.join(scratch, "job")
+
+    def drop(rows):
+        spark.createDataFrame(rows, "line_id bigint, value string").coalesce(1).write.mode("append").parquet(
+            f"{tables}/text_lines")
+
+    def tokens():
+        stream = spark.readStream.schema("line_id bigint, value string").option("maxFilesPerTrigger", 1) \
+            .parquet(f"{tables}/text_lines")
+        return stream.select("line_id", F.posexplode(split_keep_inner("value")).alias("pos", "word"))
+
+    drop(lines[:10])
+    drop(lines[10:18])
+    run(running_word_count_stream(tokens(), job, rows_per_bucket=rows_per_bucket))
+    drop(lines[18:])
+    run(running_word_count_stream(tokens(), job, rows_per_bucket=rows_per_bucket))
+    got = read_batches(spark, f"{job}/out").select("line_id", "pos", "word", "n").collect()
+    counts, want = {}, []
+    for line_id, value in lines:
+        toks = [""] if value == "" else (value.rstrip(" ").split(" ") if value.rstrip(" ") else [])
+        for pos, w in enumerate(toks):
+            counts[w] = counts.get(w, 0) + 1
+            want.append((line_id, pos, w, counts[w]))
+    assert sorted(tuple(r) for r in got) == sorted(want)
