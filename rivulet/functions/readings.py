@@ -41,9 +41,12 @@ def parse_stages(df: DataFrame, line: Column | str, keep: tuple[str, ...] = (),
               .when(~F.col("_dec"), F.lit("temperature is not a number")))
     checked = tests.select(*keep, "_f1", "_ts", "_f3", error.alias("error"))
     valid = F.col("error").isNull()
-    return checked.select(*keep, valid.alias("valid"), F.when(valid, F.col("_f1")).alias("id"),
-                          F.when(valid, F.col("_ts")).alias("ts_ms"),
-                          F.when(valid, F.col("_f3").cast("double")).alias("temperature"), "error")
+    # The parsed fields leave through a one-element generator: a later filter on them (such
+    # as "valid") cannot be pushed below it, which would copy the whole parse into the filter.
+    parsed = F.struct(valid.alias("valid"), F.when(valid, F.col("_f1")).alias("id"),
+                      F.when(valid, F.col("_ts")).alias("ts_ms"),
+                      F.when(valid, F.col("_f3").cast("double")).alias("temperature"), F.col("error"))
+    return checked.select(*keep, F.inline(F.array(parsed)))
 
 
 def parse_reading(line: Column | str, sep: str = ",") -> Column:

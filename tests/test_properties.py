@@ -101,3 +101,14 @@ def test_ranges_stay_balanced_for_bursty_order_values(spark):
         by_bucket[r[BUCKET]] = (min(lo, r.seq), max(hi, r.seq))
     spans = sorted(by_bucket.items())
     assert all(a[1][1] <= b[1][0] for a, b in zip(spans, spans[1:]))
+
+
+def test_validity_filter_is_not_pushed_into_the_parse(spark):
+    from rivulet.operators.readings import parse_lines
+    # Made-up lines for this test.
+    lines = spark.createDataFrame([(1, "a,1,2.0"), (2, "bad"), (3, "b,2,x")], "seq bigint, value string")
+    dropped = parse_lines(lines, on_error="drop").filter(F.col("ts_ms").isNotNull())
+    assert [r.seq for r in dropped.collect()] == [1]
+    plan = dropped._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("RLIKE" in line or "regexp_replace" in line for line in filters), plan
