@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import split_keep_inner
-from rivulet.operators.lateness import classify_lateness
+from rivulet.operators.lateness import accepted, classify_lateness, too_late, window_sums
 from rivulet.operators.running import running_max_by
 from rivulet.operators.windows import count_window_mean
 from rivulet.plans.streams import _upsert_handler, running_max_by_stream_job
@@ -88,8 +88,18 @@ def test_lateness_stream_equals_batch(spark, scratch):
     source = stream_table(spark, tables, "sensor_readings", files_per_trigger=1).select("seq", "id", "ts_ms", "temperature")
     run(start_each_batch(source, job, stream_lateness.lateness_handler(job)))
     got = read_batches(spark, f"{job}/status").select("seq", "status")
-    want = classify_lateness(spark.createDataFrame(rows, SCHEMA)).select("seq", "status")
-    assert canon(got.collect()) == canon(want.collect())
+    classified = classify_lateness(spark.createDataFrame(rows, SCHEMA))
+    assert canon(got.collect()) == canon(classified.select("seq", "status").collect())
+    late = read_batches(spark, f"{job}/too_late").select("seq", "id", "ts_ms", "temperature")
+    assert canon(late.collect()) == canon(too_late(classified).select("seq", "id", "ts_ms", "temperature").collect())
+    keys = ["id", "window_start", "window_end"]
+    sums = read_table_state(spark, f"{job}/sums", keys, "sum").select(*keys, "n", "temperature_sum")
+    want_sums = window_sums(accepted(classified)).select(*keys, "n", "temperature_sum")
+
+    def rounded(frame):
+        return canon([(*r[:4], None if r[4] is None else round(r[4], 6)) for r in frame.collect()])
+
+    assert rounded(sums) == rounded(want_sums)
 
 
 def test_word_totals_upsert_and_running_counts(spark, scratch):
