@@ -130,8 +130,9 @@ def count_window_mean(df: DataFrame, key: str = "id", value: str = "temperature"
     rows = df.select(key, order, value)
     bucketed, n_buckets = add_order_buckets(rows, order, rows_per_bucket)
     if n_buckets <= 1:
+        # Both windows order by ``order`` (n grows with it), so one sort serves both.
         numbered = running_count(bucketed, [key], [order], "n", n_buckets)
-        frame = Window.partitionBy(key, BUCKET).orderBy("n").rowsBetween(-(size - 1), 0)
+        frame = Window.partitionBy(key, BUCKET).orderBy(order).rowsBetween(-(size - 1), 0)
         means = numbered.withColumn("avg_temperature", F.avg(value).over(frame))
         fired = means.filter(F.col("n") % slide == 0)
         return fired.select(key, F.col("n").cast("long").alias("n"), "avg_temperature")
