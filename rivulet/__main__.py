@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in available or not args.tables or not args.out:
         parser.error("need a known job, a tables folder and an output folder")
     spark = build_session(master=args.master)
-    available[args.job](spark, args.tables).write.mode("overwrite").parquet(args.out)
+    available[args.job](spark, args.tables).write.parquet(args.out)
     return 0
 
 

@@ -21,7 +21,7 @@ def source_text_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_file_word_count(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Count the words of all text files below ``folder`` and write them as a table to ``out``."""
-    word_count(read_lines(spark, folder)).write.mode("overwrite").parquet(out)
+    word_count(read_lines(spark, folder)).write.parquet(out)
     return spark.read.parquet(out)
 
 

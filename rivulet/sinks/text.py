@@ -23,7 +23,7 @@ def write_labelled_text(df: DataFrame, folder: str, label: str = "", value: str
     bucketed, _ = add_order_buckets(df.select(order, value), order, rows_per_file)
     (bucketed.repartition(BUCKET).sortWithinPartitions(BUCKET, order)
      .select(labelled(value, label).alias("value"), BUCKET)
-     .write.mode("overwrite").partitionBy(BUCKET).text(folder))
+     .write.partitionBy(BUCKET).text(folder))
     position = Window.partitionBy(BUCKET).orderBy(order)
     return bucketed.select(order, BUCKET, F.row_number().over(position).alias("line_no"))
 
