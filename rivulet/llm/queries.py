@@ -7,13 +7,19 @@ their labels measure the model.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.language import identify_language, learn_profiles
+from rivulet.llm.licences import find_licences
 from rivulet.llm.near_duplicates import near_duplicate_groups
+from rivulet.llm.packing import pack_documents
 from rivulet.llm.quality import fit_margin_model, score_quality
-from rivulet.llm.text_columns import labelled_sample
+from rivulet.llm.quality_rules import apply_quality_rules
+from rivulet.llm.suffix_tree import count_words_and_contexts, grow_suffix_tree, score_texts
+from rivulet.llm.text_columns import labelled_sample, saved
 from rivulet.llm.toxicity import fit_sentence_model, score_toxicity
 from rivulet.sources.tables import read_table
 
@@ -61,3 +67,36 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     groups = near_duplicate_groups(read_table(spark, folder, "documents"), words=4, max_bits=4)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
                          F.col("group").alias("component_id"))
+
+
+def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of every document, and whether limits and robust outlier detection keep it."""
+    judged = apply_quality_rules(read_table(spark, folder, "documents"), ["lang", "source"], ["doc_id"])
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", "distance")
+
+
+def document_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a suffix tree and a unigram base, learned outside the held-out seventh."""
+    documents = read_table(spark, folder, "documents")
+    counts = saved(count_words_and_contexts(documents.filter(~held_out(7, 2))), "text_counts")
+    tree = grow_suffix_tree(counts.filter("kind = 1").select("code", "n"))
+    scored = score_texts(documents, tree, counts.filter("kind = 0").select("code", "n"))
+    return scored.select("doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document's sentences state."""
+    return find_licences(read_table(spark, folder, "documents"), keep=["doc_id"])
+
+
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A file of the folder of public tokenizers that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces in sequences of 4096 token ids, with a checksum of each piece's ids."""
+    pieces = pack_documents(read_table(spark, folder, "documents"), tokenizer_file())
+    return pieces.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")

@@ -57,17 +57,21 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class Words:
     """The words of a text column: bytes (as they are, and with A-Z in lower case), and start, end and row of every word."""
 
-    def __init__(self, texts: pa.Array, word_bytes: np.ndarray = NOT_BLANK, lower: bool = True) -> None:
+    def __init__(self, texts: pa.Array, word_bytes: np.ndarray = NOT_BLANK, lower: bool = True,
+                 kinds: np.ndarray | None = None) -> None:
+        """``kinds`` gives each byte a number; words are also parted between a byte of kind 1 and one of kind 2."""
         raw, self.offsets = text_bytes(texts)
         self.raw, self.data = raw, LOWER[raw] if lower else raw
         inside = np.zeros(len(raw) + 1, bool)
         inside[:-1] = word_bytes[raw]
         cut = np.zeros(len(raw) + 1, bool)  # a text ends every word in it
         cut[self.offsets] = True
+        if kinds is not None:
+            kind = kinds[raw]
+            cut[1:-1] |= kind[1:] * kind[:-1] == 2
         before = np.concatenate(([False], inside[:-1])) & ~cut
         self.starts = np.flatnonzero(inside & ~before)
-        after = inside & ~cut
-        self.ends = np.flatnonzero(inside[:-1] & ~after[1:]) + 1
+        self.ends = np.flatnonzero(inside[:-1] & ~(inside & ~cut)[1:]) + 1
         self.bounds = np.searchsorted(self.starts, self.offsets)
         self.counts = np.diff(self.bounds)
         self.rows = np.repeat(np.arange(len(self.counts)), self.counts)
