@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.language import identify_language, learn_profiles
 from rivulet.llm.licences import find_licences
+from rivulet.llm.mixing import add_memberships, add_rates, draws, fit_domains, fit_rates
 from rivulet.llm.near_duplicates import near_duplicate_groups
 from rivulet.llm.packing import pack_documents
 from rivulet.llm.quality import fit_margin_model, score_quality
@@ -28,6 +29,9 @@ LABELLED_DOCUMENTS = 8000
 #: Score from which a document counts as toxic, or as of good quality.
 DECISION = 0.3
 
+#: Weight of each language in the mix.
+LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
+
 
 def held_out(folds: int, fold: int, key: str = "doc_id") -> Column:
     """Whether a row is in the given fold of its id's CRC-32."""
@@ -100,3 +104,18 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     pieces = pack_documents(read_table(spark, folder, "documents"), tokenizer_file())
     return pieces.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def labelled_languages(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Texts and languages of the documents that the table of labels covers, ``LABELLED_DOCUMENTS`` at most."""
+    covered = labels.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(LABELLED_DOCUMENTS)
+    return documents.select("doc_id", "text", "lang").join(F.broadcast(covered), "doc_id")
+
+
+def document_mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to draw each document so that the languages' shares of tokens meet their weights."""
+    documents = read_table(spark, folder, "documents")
+    domains = fit_domains(labelled_languages(documents, read_table(spark, folder, "labels")), "lang")
+    members = saved(add_memberships(documents, domains, keep=["doc_id"]), "memberships")
+    rated = add_rates(members, fit_rates(members, domains, LANGUAGE_WEIGHTS))
+    return rated.select("doc_id", "tokens", "memberships", "rate", draws("doc_id").alias("draws"))

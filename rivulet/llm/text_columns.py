@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -111,8 +111,18 @@ def parts(batch: pa.RecordBatch, text: str, limit: int = PART_BYTES) -> Iterator
         start = stop
 
 
+def _with_texts(df: DataFrame, text: str, kept: list[str]) -> tuple[DataFrame, Callable[[pa.RecordBatch], pa.RecordBatch]]:
+    """The kept columns and the texts, and a function that puts the texts last, as ``_text``, in a batch of them."""
+    columns = [F.col(f"`{c}`") for c in kept]
+    if text in kept:  # sent once
+        at = kept.index(text)
+        columns[at] = columns[at].cast("string").alias(text)
+        return df.select(*columns), lambda batch: pa.RecordBatch.from_arrays([*batch.columns, batch.column(at)], [*kept, "_text"])
+    return df.select(*columns, F.col(f"`{text}`").cast("string").alias("_text")), lambda batch: batch
+
+
 def map_texts(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict]], fields: str,
-              text: Column | str = "text", keep: list[str] | None = None) -> DataFrame:
+              text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Add columns computed from whole texts, without a shuffle.
 
     ``make`` is called once per task and returns a function from a part of a batch, whose
@@ -123,17 +133,16 @@ def map_texts(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict]
     added = T.StructType.fromDDL(fields)
     names = [f.name for f in added]
     kept = [c for c in (df.columns if keep is None else keep) if c.lower() not in {n.lower() for n in names}]
-    source = df.select(*[F.col(f"`{c}`") for c in kept], (F.col(text) if isinstance(text, str) else text)
-                       .cast("string").alias("_text"))
-    schema = T.StructType([*source.schema.fields[:-1], *added.fields])
+    source, with_text = _with_texts(df, text, kept)
+    schema = T.StructType([*source.schema.fields[:len(kept)], *added.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = make()
         for batch in batches:
-            for part in parts(batch, "_text"):
+            for part in parts(with_text(batch), "_text"):
                 made = step(part)
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *[pa.array(made[n]) if not isinstance(
-                    made[n], (pa.Array, pa.ChunkedArray)) else made[n] for n in names]], [*kept, *names])
+                new = [made[n] if isinstance(made[n], pa.Array) else pa.array(made[n]) for n in names]
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *new], [*kept, *names])
 
     return source.mapInArrow(run, schema)
 
@@ -141,12 +150,12 @@ def map_texts(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict]
 def flat_map_texts(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]], schema: str,
                    text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Turn each part of the texts (``_text``, beside the ``keep`` columns) into any number of rows."""
-    source = df.select(*[F.col(f"`{c}`") for c in keep or []], F.col(text).cast("string").alias("_text"))
+    source, with_text = _with_texts(df, text, keep or [])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = make()
         for batch in batches:
-            for part in parts(batch, "_text"):
+            for part in parts(with_text(batch), "_text"):
                 yield step(part)
 
     return source.mapInArrow(run, schema)
