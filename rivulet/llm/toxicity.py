@@ -81,11 +81,14 @@ def fit_sentence_model(labelled: DataFrame, rounds: int = 400, rate: float = 0.3
     counts = np.asarray(lists.value_lengths().to_numpy(), np.int64)
     slots = lists.flatten().to_numpy()
     sentences = table["sentences"].combine_chunks().flatten().to_numpy()
-    rows = np.repeat(np.arange(len(y)), counts)
-    once = np.unique(rows * SLOTS + slots)
+    rows = np.repeat(np.arange(len(y), dtype=np.int32), counts)
+    once = rows * np.int64(SLOTS) + slots
+    once.sort()
+    once = once[np.concatenate(([True], once[1:] != once[:-1]))]
     toxic_row = y[once // SLOTS] > 0
     in_toxic = np.bincount(once[toxic_row] % SLOTS, minlength=SLOTS)
     in_others = np.bincount(once[~toxic_row] % SLOTS, minlength=SLOTS)
+    del once, toxic_row
     telling = (in_toxic >= least_documents) & (
         in_toxic * (len(y) - y.sum() + 1) >= least_ratio * (in_others + 0.5) * y.sum())
     new = np.concatenate(([True], (sentences[1:] != sentences[:-1]) | (rows[1:] != rows[:-1])))
