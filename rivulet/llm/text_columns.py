@@ -19,7 +19,7 @@ from rivulet.session import run_dir, ship_code
 
 ship_code()
 
-PART_BYTES = 4 << 20
+PART_BYTES = 2 << 20
 
 #: Lower-cases A-Z and leaves every other byte alone.
 LOWER = np.arange(256, dtype=np.uint8)
