@@ -8,7 +8,7 @@ steps, so that junk cannot move the estimate that judges it. Texts beyond a Maha
 distance are rejected.
 
 All steps are aggregates over all texts of a group, whatever its size; the parameters have
-one row per group. Small groups lean on common variances. A null language or source is a
+one row per group and are sent to all tasks if they are few. Small groups lean on common variances. A null language or source is a
 group of its own; texts that fail the fixed limits take no part in the estimate.
 """
 
@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.llm.text_columns import NOT_BLANK, Words, map_texts, mix, saved, sum_by, windows
+from rivulet.operators.joins import checked_small_side
 
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[[ord(c) for c in "#*$%&|<>"]] = True
@@ -147,10 +148,11 @@ def add_robust_distance(rows: DataFrame, groups: list[str], features: list[tuple
     middle = used_rows.groupBy(*names).agg(*[F.percentile_approx(f"_x{i}", 0.5, 1000).alias(f"_m{i}") for i in range(k)])
     # The first centre is the median; distances from it are in least deviations.
     scaled = sum((F.pow((F.col(f"_x{i}") - F.col(f"_m{i}")) / floors[i], 2) for i in range(k)), F.lit(0.0))
-    measured = used_rows.join(middle, names).select(*used_rows.columns, scaled.alias("_d"))
+    measured = used_rows.join(checked_small_side(middle), names).select(*used_rows.columns, scaled.alias("_d"))
     for _ in range(steps):
         bound = measured.groupBy(*names).agg(F.percentile_approx("_d", share, 1000).alias("_bound"))
-        fitted = saved(parameters(measured.join(bound, names).filter("_d <= _bound")), "group_parameters")
+        chosen = measured.join(checked_small_side(bound), names).filter("_d <= _bound")
+        fitted = checked_small_side(parameters(chosen))
         measured = used_rows.join(fitted, names).select(*used_rows.columns, distance.alias("_d"))
     return base.join(fitted, names, "left").select(*[F.col(f"`{c}`") for c in rows.columns], distance.alias("distance"))
 
