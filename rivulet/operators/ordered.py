@@ -3,7 +3,7 @@
 A running aggregate per key is a window ``partitionBy(key).orderBy(seq)``, which sorts
 all rows of a key in one task. When a single key holds a third of the data that task
 is the whole job. Instead the rows are cut into contiguous ranges of the order column
-(buckets of about ``rows_per_bucket`` rows, sized from a histogram of the order values). For an associative aggregate the value
+(buckets of about ``rows_per_bucket`` rows, cut at quantiles of the order values). For an associative aggregate the value
 before a bucket is the aggregate of the earlier buckets' totals, a table with one row
 per key and bucket. That carry is unioned in as a leading row of each (key, bucket)
 group, so one window over (key, bucket) gives the exact running value with a single
@@ -14,11 +14,11 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
-HISTOGRAM_BINS = 1024
 BUCKET = "_bucket"
 
 _AGGREGATES = {"max": F.max, "sum": F.sum, "min": F.min}
@@ -28,37 +28,31 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def add_order_buckets(df: DataFrame, order: Column | str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                      bins: int = HISTOGRAM_BINS) -> tuple[DataFrame, int]:
+def add_order_buckets(df: DataFrame, order: Column | str,
+                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> tuple[DataFrame, int]:
     """Add ``_bucket``: contiguous ranges of the numeric ``order`` column holding about
     ``rows_per_bucket`` rows each.
 
-    A small aggregate (min, max, count) decides whether more than one range is needed;
-    when everything fits one range the column is the constant 0. Otherwise a histogram of
-    ``bins`` equal slices of the order values (one row per slice) gives an approximate
-    rank for every value: the rows in earlier slices plus a linear share of its own slice.
-    The range is that rank divided by ``rows_per_bucket``, so a burst of values in a
-    narrow span still spreads over as many ranges as its rows need. Ranges never overlap:
-    the range number only grows with the order value. Returns the frame and an upper
-    bound on the number of ranges.
+    A count decides whether more than one range is needed; when everything fits one range
+    the column is the constant 0. Otherwise ranges are cut at approximate quantiles, whose
+    rank is off by a twentieth of a range at most, so neither bursts nor stray values
+    unbalance them. Rows with equal order values share a range, however many they are.
+    Returns the frame and the number of ranges.
     """
     o = _col(order)
-    lo, hi, n = df.agg(F.min(o), F.max(o), F.count(F.lit(1))).first()
-    if lo is None or n <= rows_per_bucket:
+    n = df.select(o).count()
+    if n <= rows_per_bucket:
         return df.withColumn(BUCKET, F.lit(0).cast("long")), 1
-    width = (hi - lo) // bins + 1
-    slice_of = F.floor((o - F.lit(lo)) / F.lit(width)).cast("long")
-    counts = dict(df.select(slice_of.alias("s")).groupBy("s").count().collect())
-    before, running_total = [], 0
-    for k in range(bins):
-        before.append(running_total)
-        running_total += counts.get(k, 0)
-    sizes = [counts.get(k, 0) for k in range(bins)]
-    index = (slice_of + 1).cast("int")
-    offset = (o - F.lit(lo)) - slice_of * F.lit(width)
-    rank = (F.element_at(F.array(*[F.lit(v) for v in before]).cast("array<bigint>"), index)
-            + F.element_at(F.array(*[F.lit(v) for v in sizes]).cast("array<bigint>"), index) * offset / F.lit(width))
-    return df.withColumn(BUCKET, F.floor(rank / F.lit(rows_per_bucket)).cast("long")), math.ceil(n / rows_per_bucket)
+    ranges = math.ceil(n / rows_per_bucket)
+    value = o.cast("double")
+    shares = F.array(F.lit(0.0), *[F.lit(k / ranges) for k in range(1, ranges)])
+    low, *cuts = df.agg(F.percentile_approx(value, shares, F.lit(20 * ranges))).first()[0]
+    cuts = sorted({c for c in cuts if c > low})
+    if not cuts:
+        return df.withColumn(BUCKET, F.lit(0).cast("long")), 1
+    split = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_order_value", outputCol=BUCKET)
+    bucketed = split.transform(df.withColumn("_order_value", value)).drop("_order_value")
+    return bucketed.withColumn(BUCKET, F.col(BUCKET).cast("long")), len(cuts) + 1
 
 
 def _window(keys: list[str]) -> Window:

@@ -21,6 +21,8 @@ from rivulet.operators.joins import DEFAULT_BROADCAST_ROWS, checked_small_side
 
 
 def _relative(path_col, folder: str):
+    """The path below ``folder``; Spark gives paths URL-encoded, but a plus sign stands for itself."""
+    path_col = F.url_decode(F.replace(path_col, F.lit("+"), F.lit("%2B")))
     root = folder.rstrip("/")
     if "://" in root:
         root = root.split("://", 1)[1]

@@ -18,6 +18,13 @@ def write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet")
     df.write.mode("overwrite").format(fmt).save(f"{folder}/{BATCH}={batch_id}")
 
 
+def has_batches(spark: SparkSession, folder: str, batch: str = "*") -> bool:
+    """Whether ``folder`` holds files of a finished batch (or of the one named)."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{BATCH}={batch}/part-*")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return found is not None and len(found) > 0
+
+
 def read_batches(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
     """All batches written by :func:`write_batch`, with the ``batch`` column."""
     reader = spark.read
@@ -38,10 +45,9 @@ SNAPSHOT_EVERY = 50
 
 
 def _latest_snapshot(spark: SparkSession, table: str, before: int | None = None) -> int | None:
-    try:
-        index = spark.read.parquet(f"{table}/snapshot_index")
-    except Exception:  # no snapshot yet
+    if not has_batches(spark, f"{table}/snapshot_index"):
         return None
+    index = spark.read.parquet(f"{table}/snapshot_index")
     if before is not None:
         index = index.filter(F.col(BATCH) < before)
     return index.agg(F.max(BATCH)).first()[0]
@@ -50,10 +56,7 @@ def _latest_snapshot(spark: SparkSession, table: str, before: int | None = None)
 def _parts(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame | None:
     """The latest snapshot (as of ``upto``) with the log batches after it."""
     snap = _latest_snapshot(spark, table, upto)
-    try:
-        log = spark.read.parquet(f"{table}/log")
-    except Exception:  # nothing written yet
-        log = None
+    log = spark.read.parquet(f"{table}/log") if has_batches(spark, f"{table}/log") else None
     if log is not None:
         if snap is not None:
             log = log.filter(F.col(BATCH) > snap)

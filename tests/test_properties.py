@@ -112,3 +112,29 @@ def test_validity_filter_is_not_pushed_into_the_parse(spark):
     plan = dropped._jdf.queryExecution().optimizedPlan().toString()
     filters = [line for line in plan.splitlines() if "Filter" in line]
     assert filters and not any("RLIKE" in line or "regexp_replace" in line for line in filters), plan
+
+
+def _range_sizes(spark, values, rows_per_range):
+    df = spark.createDataFrame([(v,) for v in values], "seq bigint")
+    bucketed, n = add_order_buckets(df, "seq", rows_per_range)
+    sizes = {r[BUCKET]: r["count"] for r in bucketed.groupBy(BUCKET).count().collect()}
+    assert len(sizes) == n and sum(sizes.values()) == len(values)
+    return sizes
+
+
+def test_a_stray_order_value_leaves_ranges_balanced(spark):
+    # Made-up arrival times for this test: one hour, and one value of -1.
+    values = [1_700_000_000_000 + 18 * k for k in range(200_000)] + [-1]
+    assert max(_range_sizes(spark, values, 1000).values()) <= 2000
+
+
+def test_very_large_order_values_do_not_overflow(spark):
+    values = [-9 * 10**18 + k for k in range(500)] + [9 * 10**18 - 4096 * k for k in range(5000)]
+    assert max(_range_sizes(spark, values, 500).values()) <= 1000
+
+
+def test_equal_order_values_share_a_range(spark):
+    values = [7] * 3000 + list(range(8, 1008))
+    sizes = _range_sizes(spark, values, 500)
+    assert max(sizes.values()) >= 3000 and len(sizes) >= 2
+    assert _range_sizes(spark, [5] * 900, 100) == {0: 900}

@@ -224,3 +224,24 @@ def test_running_word_count_stream_restart(spark, scratch, rows_per_bucket):
             counts[w] = counts.get(w, 0) + 1
             want.append((line_id, pos, w, counts[w]))
     assert sorted(tuple(r) for r in got) == sorted(want)
+
+
+def test_an_unreadable_progress_file_fails_the_batch(spark, scratch):
+    import pytest
+    from rivulet.streaming.lateness import previous_maximum
+    assert previous_maximum(spark, f"{scratch}/progress", 3) is None
+    os.makedirs(f"{scratch}/progress/batch=2")
+    with open(f"{scratch}/progress/batch=2/part-0.parquet", "w") as f:
+        f.write("not a parquet file, made up for this test")
+    with pytest.raises(Exception, match="part-0"):
+        previous_maximum(spark, f"{scratch}/progress", 3)
+
+
+def test_an_unreadable_change_log_fails_the_read(spark, scratch):
+    import pytest
+    from rivulet.streaming.sinks import read_table_state
+    os.makedirs(f"{scratch}/t/log/batch=0")
+    with open(f"{scratch}/t/log/batch=0/part-0.parquet", "w") as f:
+        f.write("not a parquet file, made up for this test")
+    with pytest.raises(Exception, match="part-0"):
+        read_table_state(spark, f"{scratch}/t", ["word"])
