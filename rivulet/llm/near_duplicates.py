@@ -62,10 +62,10 @@ def add_fingerprints(documents: DataFrame, words: int = 4, text: str = "text", k
             prints = np.zeros(len(runs), np.uint64)
             some = np.flatnonzero(runs)
             if len(some):
-                bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-                ones = np.add.reduceat(bits, (np.cumsum(runs) - runs)[some], axis=0, dtype=np.int64)
-                packed = np.packbits(2 * ones > runs[some, None], axis=1, bitorder="little")
-                prints[some] = np.ascontiguousarray(packed).view(np.uint64).ravel()
+                begin = (np.cumsum(runs) - runs)[some]
+                for bit in range(64):  # one bit of all hashes at a time, which keeps arrays small
+                    ones = np.add.reduceat((hashes >> np.uint64(bit) & np.uint64(1)).astype(np.int32), begin)
+                    prints[some] |= (2 * ones > runs[some]).astype(np.uint64) << np.uint64(bit)
             return {"fingerprint": prints.view(np.int64)}
         return step
 

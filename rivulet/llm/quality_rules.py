@@ -114,7 +114,8 @@ def add_robust_distance(rows: DataFrame, groups: list[str], features: list[tuple
     pairs = [(i, j) for i in range(k) for j in range(i, k)]
     floors = [least for _, least in features]
     grouping = [F.coalesce(F.col(f"`{g}`").cast("string"), F.lit("")).alias(f"_g{i}") for i, g in enumerate(groups)]
-    names = [f"_g{i}" for i in range(len(groups))]
+    grouping = grouping or [F.lit("").alias("_g0")]
+    names = [f"_g{i}" for i in range(len(grouping))]
     base = rows.select("*", *grouping, *[c.cast("double").alias(f"_x{i}") for i, (c, _) in enumerate(features)], used.alias("_used"))
     inside = _chi_square(share, k)
     # Variances of the tightest share are too small by this factor where the cloud is normal.

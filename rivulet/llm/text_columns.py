@@ -1,6 +1,6 @@
 """Whole text columns as flat numpy arrays, and operators that map them row by row.
 
-Texts reach Python as Arrow batches. A batch is cut into parts of a few megabytes of text,
+Texts reach Python as Arrow batches. A batch is cut into parts of about a megabyte of text,
 so memory stays bounded however many or long the rows are (a single text is never cut),
 and each part is handled with array operations over its bytes instead of a loop over words.
 """
@@ -19,7 +19,7 @@ from rivulet.session import run_dir, ship_code
 
 ship_code()
 
-PART_BYTES = 2 << 20
+PART_BYTES = 1 << 20
 
 #: Lower-cases A-Z and leaves every other byte alone.
 LOWER = np.arange(256, dtype=np.uint8)
@@ -143,6 +143,7 @@ def map_texts(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict]
                 made = step(part)
                 new = [made[n] if isinstance(made[n], pa.Array) else pa.array(made[n]) for n in names]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *new], [*kept, *names])
+        pa.default_memory_pool().release_unused()  # the worker stays for later tasks
 
     return source.mapInArrow(run, schema)
 

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from rivulet.llm.text_columns import Words
 
 #: Parts whose ids a worker keeps before it starts over.
-KEPT_PARTS = 1_500_000
+KEPT_PARTS = 600_000
 
 #: Letters and digits are of kind 1, punctuation but for the apostrophe of kind 2; non-ASCII bytes may be either.
 KINDS = np.zeros(256, np.uint8)
