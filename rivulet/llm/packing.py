@@ -106,7 +106,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, key: str = "doc_id", te
                     "doc_tokens": np.diff(begins)}
         return step
 
-    encoded = saved(map_texts(documents, encode, "_ids binary, doc_tokens long", text, [key]), "token_ids")
+    encoded = saved(map_texts(documents, encode, "_ids binary, doc_tokens long", text, [key], caches=True), "token_ids")
     n, total = encoded.agg(F.count(F.lit(1)), F.sum("doc_tokens")).first()
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

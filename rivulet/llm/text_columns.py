@@ -7,6 +7,7 @@ and each part is handled with array operations over its bytes instead of a loop
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,6 +22,9 @@ ship_code()
 
 PART_BYTES = 1 << 20
 
+#: Name of the module in which a Python worker keeps tables from task to task.
+CACHES = "_rivulet_caches"
+
 #: Lower-cases A-Z and leaves every other byte alone.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -122,13 +126,14 @@ def _with_texts(df: DataFrame, text: str, kept: list[str]) -> tuple[DataFrame, C
 
 
 def map_texts(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict]], fields: str,
-              text: str = "text", keep: list[str] | None = None) -> DataFrame:
+              text: str = "text", keep: list[str] | None = None, caches: bool = False) -> DataFrame:
     """Add columns computed from whole texts, without a shuffle.
 
     ``make`` is called once per task and returns a function from a part of a batch, whose
     column ``_text`` holds the texts, to a value array for each of ``fields`` (a schema
     string). ``keep`` names the input columns to return (default: all). An input column
-    named like a new one is left out.
+    named like a new one is left out. Python workers outlive a job: unless this one uses
+    ``caches``, it frees what others left in ``CACHES``.
     """
     added = T.StructType.fromDDL(fields)
     names = [f.name for f in added]
@@ -137,6 +142,8 @@ def map_texts(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict]
     schema = T.StructType([*source.schema.fields[:len(kept)], *added.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not caches:
+            sys.modules.pop(CACHES, None)
         step = make()
         for batch in batches:
             for part in parts(with_text(batch), "_text"):

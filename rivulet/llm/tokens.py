@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rivulet.llm.text_columns import Words
+from rivulet.llm.text_columns import CACHES, Words
 
 #: Parts whose ids a worker keeps before it starts over.
 KEPT_PARTS = 600_000
@@ -79,7 +79,7 @@ class Tokens:
 
 def worker_tokens(path: str) -> Tokens:
     """This Python worker's tokenizer for ``path``; it outlives the task, and so do the parts it knows."""
-    kept = sys.modules.setdefault("_rivulet_tokenizers", ModuleType("_rivulet_tokenizers"))
+    kept = sys.modules.setdefault(CACHES, ModuleType(CACHES))
     if path not in vars(kept):
         setattr(kept, path, Tokens(path))
     return getattr(kept, path)
