@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm.text_columns import map_texts, saved, sum_by
+from rivulet.llm.text_columns import free_caches, map_texts, saved, sum_by
 from rivulet.llm.tokens import worker_tokens
 
 #: Documents of a shard, about.
@@ -110,11 +110,17 @@ def pack_documents(documents: DataFrame, tokenizer: str, key: str = "doc_id", te
     n, total = encoded.agg(F.count(F.lit(1)), F.sum("doc_tokens")).first()
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_caches()
+        found = np.zeros(0, np.int64)  # by term, which the tokenizer's vocabulary bounds
         for batch in batches:
-            ids, begins = _ids_of(batch.column(0))
-            pairs, _ = sum_by(np.repeat(np.arange(batch.num_rows), np.diff(begins)) << 32 | ids)
-            terms, found = sum_by(pairs & 0xFFFFFFFF)
-            yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(found.astype(np.int64))], ["term", "n"])
+            for at in range(0, batch.num_rows, 256):
+                ids, begins = _ids_of(batch.column(0).slice(at, 256))
+                pairs, _ = sum_by(np.repeat(np.arange(len(begins) - 1), np.diff(begins)) << 32 | ids)
+                more = np.bincount(pairs & 0xFFFFFFFF, minlength=len(found))
+                more[:len(found)] += found
+                found = more
+        terms = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(found[terms])], ["term", "n"])
 
     # One row per entry of the tokenizer's vocabulary at most, however large the corpus.
     found = encoded.select("_ids").mapInArrow(frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()

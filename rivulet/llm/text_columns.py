@@ -125,6 +125,11 @@ def _with_texts(df: DataFrame, text: str, kept: list[str]) -> tuple[DataFrame, C
     return df.select(*columns, F.col(f"`{text}`").cast("string").alias("_text")), lambda batch: batch
 
 
+def free_caches() -> None:
+    """Forget what earlier tasks left in this Python worker, which outlives them."""
+    sys.modules.pop(CACHES, None)
+
+
 def map_texts(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict]], fields: str,
               text: str = "text", keep: list[str] | None = None, caches: bool = False) -> DataFrame:
     """Add columns computed from whole texts, without a shuffle.
@@ -143,7 +148,7 @@ def map_texts(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not caches:
-            sys.modules.pop(CACHES, None)
+            free_caches()
         step = make()
         for batch in batches:
             for part in parts(with_text(batch), "_text"):
