@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm.text_columns import free_caches, map_texts, saved, sum_by
+from rivulet.llm.text_columns import free_caches, map_texts, release_memory, saved, sum_by
 from rivulet.llm.tokens import worker_tokens
 
 #: Documents of a shard, about.
@@ -44,9 +44,9 @@ def _ids_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _postings(ids: np.ndarray, begins: np.ndarray, idf: np.ndarray, mean: float) -> tuple[np.ndarray, ...]:
     """The inverted index: where each term begins, and the documents and weights of all; and each document's terms."""
     n, terms = len(begins) - 1, len(idf)
-    rows = np.repeat(np.arange(n), np.diff(begins))
-    known = idf[ids] > 0
-    pairs, times = sum_by(rows[known] * terms + ids[known])
+    pairs = np.repeat(np.arange(n) * terms, np.diff(begins))
+    pairs += ids
+    pairs, times = sum_by(pairs[(idf > 0)[ids]])
     row, term = pairs // terms, pairs % terms
     weight = idf[term] * times * (K1 + 1) / (times + K1 * (1 - B + B * np.diff(begins)[row] / mean))
     order = np.argsort(term, kind="stable")
@@ -145,7 +145,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, key: str = "doc_id", te
         ids, begins = _ids_of(table["_ids"].combine_chunks())
         document, start, length, sequence, offset = pack_shard(ids, begins, *shared.value, window).T
         data, at = ids.astype("<u4").tobytes(), begins[document] + start
-        rows = table.take(pa.array(document))
+        rows = table.drop_columns("_ids").take(pa.array(document))
+        release_memory()
         return pa.table([
             rows[key], pa.array(rows["_from"].to_numpy() + start),
             pa.array([data[4 * a:4 * (a + k)] for a, k in zip(at.tolist(), length.tolist(), strict=True)], pa.binary()),

@@ -7,6 +7,8 @@ and each part is handled with array operations over its bytes instead of a loop
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import sys
 from collections.abc import Callable, Iterator
 
@@ -127,7 +129,17 @@ def _with_texts(df: DataFrame, text: str, kept: list[str]) -> tuple[DataFrame, C
 
 def free_caches() -> None:
     """Forget what earlier tasks left in this Python worker, which outlives them."""
-    sys.modules.pop(CACHES, None)
+    if sys.modules.pop(CACHES, None):
+        gc.collect()
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system, as the Python worker stays for later tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library, which keeps it otherwise
+    if trim:
+        trim(0)
 
 
 def map_texts(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict]], fields: str,
@@ -155,7 +167,7 @@ def map_texts(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict]
                 made = step(part)
                 new = [made[n] if isinstance(made[n], pa.Array) else pa.array(made[n]) for n in names]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *new], [*kept, *names])
-        pa.default_memory_pool().release_unused()  # the worker stays for later tasks
+        release_memory()
 
     return source.mapInArrow(run, schema)
 
@@ -170,6 +182,7 @@ def flat_map_texts(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch],
         for batch in batches:
             for part in parts(with_text(batch), "_text"):
                 yield step(part)
+        release_memory()
 
     return source.mapInArrow(run, schema)
 
