@@ -8,6 +8,7 @@ jobs, the folder whose table files arrive over time) and writes its result as pa
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from rivulet.plans import files, lateness, lines, sensors, streams, words
@@ -22,8 +23,9 @@ def jobs() -> dict:
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
-                params = list(getattr(fn, "__code__", None).co_varnames[:2]) if hasattr(fn, "__code__") else []
-                if params[:2] in (["spark", "folder"], ["spark", "tables"]):
+                params = inspect.signature(fn).parameters.values()
+                names, needed = [p.name for p in params], [p.name for p in params if p.default is p.empty]
+                if names[:2] in (["spark", "folder"], ["spark", "tables"]) and len(needed) == 2:
                     found[name.removesuffix("_job")] = fn
     return found
 
@@ -34,6 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables", nargs="?", help="folder holding the input tables")
     parser.add_argument("out", nargs="?", help="folder to write the result to (parquet)")
     parser.add_argument("--list", action="store_true", help="list the jobs")
+    parser.add_argument("--job-folder", help="where a streaming job keeps its checkpoint and outputs; the same folder resumes it")
     parser.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)
     available = jobs()
@@ -42,8 +45,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in available or not args.tables or not args.out:
         parser.error("need a known job, a tables folder and an output folder")
+    job = available[args.job]
+    if args.job_folder and list(inspect.signature(job).parameters)[1] != "tables":
+        parser.error("only streaming jobs take a job folder")
     spark = build_session(master=args.master)
-    available[args.job](spark, args.tables).write.parquet(args.out)
+    job(spark, args.tables, **({"folder": args.job_folder} if args.job_folder else {})).write.parquet(args.out)
     return 0
 
 

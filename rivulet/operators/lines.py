@@ -38,10 +38,13 @@ def line_branches(df: DataFrame, prefix: str = DEFAULT_PREFIX, value: str = "val
     return {"map": mapped, "flatMap": fields, "filter": kept}
 
 
-def union_branches(branches: dict[str, DataFrame]) -> DataFrame:
-    """All branches in one frame (the scan is shared by Spark's exchange/subquery reuse)."""
-    frames = list(branches.values())
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+def labelled_branches(df: DataFrame, prefix: str = DEFAULT_PREFIX, value: str = "value", order: str = "seq") -> DataFrame:
+    """The rows of all :func:`line_branches` in one frame, made in one pass over ``df``."""
+    def row(branch: str, pos, item):
+        return F.struct(F.lit(branch).alias("branch"), pos.alias("pos"), item.alias("item"))
+
+    first = F.lit(0)
+    mapped = F.array(row("map", first, utf16_length(value).cast("string")))
+    fields = F.transform(split_keep_inner(value, ","), lambda field, pos: row("flatMap", pos, field))
+    kept = F.filter(F.array(row("filter", first, F.col(value))), lambda r: starts_with(r["item"], prefix))
+    return df.select(F.col(order).alias("seq"), F.inline(F.concat(mapped, fields, kept))).select("branch", "seq", "pos", "item")

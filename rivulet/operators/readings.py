@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.readings import parse_stages, render_reading
+from rivulet.operators.windows import has_event_time
 
 READING_COLUMNS = ("id", "ts_ms", "temperature")
 
@@ -33,9 +34,21 @@ def parse_lines(df: DataFrame, value: Column | str = "value", keep: tuple[str, .
     raise ValueError(f"on_error must be fail, flag or drop, not {on_error!r}")
 
 
-def split_valid(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid readings and the quarantined rest of a ``parse_lines(on_error="flag")`` frame."""
-    return flagged.filter(F.col("valid")), flagged.filter(~F.col("valid"))
+def write_parsed(df: DataFrame, out: str, value: str = "value", keep: tuple[str, ...] = ("seq",),
+                 event_time: bool = False) -> DataFrame:
+    """Parse every line once into ``out`` and return the valid readings as written there.
+
+    Readings go below ``out/valid=true``; rejected lines, with their text and the reason,
+    below ``out/valid=false``. ``event_time`` also rejects times that fit no timestamp.
+    """
+    flagged = parse_lines(df, value, (*keep, value), on_error="flag")
+    if event_time:
+        beyond = F.when(F.col("valid") & ~has_event_time("ts_ms"), F.lit("timestamp beyond the range of event times"))
+        flagged = flagged.withColumn("error", F.coalesce("error", beyond)).withColumn("valid", F.col("error").isNull())
+    flagged = flagged.withColumn(value, F.when(~F.col("valid"), F.col(value)))
+    flagged.write.partitionBy("valid").parquet(out)
+    written = df.sparkSession.read.schema(flagged.schema).parquet(out)
+    return written.filter("valid").select(*keep, *READING_COLUMNS)
 
 
 def reformat_readings(df: DataFrame, value: Column | str = "value", keep: tuple[str, ...] = ("seq",)) -> DataFrame:

@@ -24,6 +24,15 @@ _UNITS_MS = {
 }
 
 
+#: Event times further than this from 1970, in ms, fit no timestamp (64-bit microseconds) together with their window.
+LAST_EVENT_MS = 9_200_000_000_000_000
+
+
+def has_event_time(ts_ms: Column | str) -> Column:
+    """Whether ``ts_ms`` can be placed in a window: not null, and within what a timestamp holds."""
+    return F.coalesce(_col(ts_ms).between(-LAST_EVENT_MS, LAST_EVENT_MS), F.lit(False))
+
+
 def duration_ms(value: str | int) -> int:
     """Milliseconds in ``value``: an int (already ms) or text such as ``"15 seconds"``."""
     if isinstance(value, int):
@@ -76,7 +85,7 @@ def tumbling_count(df: DataFrame, key: str = "id", time: str = "arrival_ts", siz
 def event_time_tumbling_count(df: DataFrame, key: str = "id", ts_ms: str = "ts_ms",
                               size: str | int = "15 seconds") -> DataFrame:
     """Rows per key and event-time window of ``ts_ms``, however late they arrive."""
-    rows = with_event_window(df.select(key, ts_ms).filter(F.col(ts_ms).isNotNull()), size, ts_ms)
+    rows = with_event_window(df.select(key, ts_ms).filter(has_event_time(ts_ms)), size, ts_ms)
     return rows.groupBy(key, "window_start", "window_end").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -84,7 +93,7 @@ def tumbling_sum(df: DataFrame, key: str = "id", ts_ms: str = "ts_ms", value: st
                  order: str = "seq", size: str | int = "15 seconds") -> DataFrame:
     """Sum of ``value`` per key and event-time window; ``ts_ms`` is that of the window's
     earliest row in ``order`` (the other fields keep the first row's values)."""
-    rows = with_event_window(df.select(key, ts_ms, value, order).filter(F.col(ts_ms).isNotNull()), size, ts_ms)
+    rows = with_event_window(df.select(key, ts_ms, value, order).filter(has_event_time(ts_ms)), size, ts_ms)
     return rows.groupBy(key, "window_start", "window_end").agg(
         F.min_by(ts_ms, order).alias("ts_ms"), F.sum(value).alias("temperature_sum"))
 

@@ -3,6 +3,7 @@ windows and tumbling windows."""
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rivulet.operators import running as running_ops
 from rivulet.operators import windows
 from rivulet.operators.custom import Accumulator, aggregate, keyed_reduce, map_with_lifecycle
-from rivulet.operators.readings import parse_lines
+from rivulet.operators.readings import write_parsed
 from rivulet.plans.sql_parts import window_start_sql
+from rivulet.session import run_dir
 from rivulet.sources.tables import read_table
 
 
@@ -117,20 +119,33 @@ def udaf_accumulator(spark: SparkSession, folder: str) -> DataFrame:
 UDAF_ACCUMULATOR_SQL = "SELECT id, count(*) AS n, avg(temperature) AS avg_temperature FROM sensor_readings GROUP BY id"
 
 
+def open_task(task_index: int) -> dict:
+    """Setup of a task: a context that counts the rows it maps."""
+    return {"task_index": task_index, "rows": 0}
+
+
+def close_task(context: dict) -> None:
+    """Teardown of a task: log how many rows it mapped."""
+    logging.getLogger("rivulet").info("task %d mapped %d rows", context["task_index"], context["rows"])
+
+
 def _tag_with_task(context: dict, row: dict) -> dict:
+    context["rows"] = context.get("rows", 0) + 1
     return {"seq": row["seq"], "id": row["id"], "task_index": context["task_index"]}
 
 
-def map_with_lifecycle_job(spark: SparkSession, folder: str) -> DataFrame:
+def map_with_lifecycle_job(spark: SparkSession, folder: str, setup=open_task, teardown=close_task) -> DataFrame:
     """Each reading's sensor with the index of the task that mapped it."""
     return map_with_lifecycle(_readings(spark, folder), _tag_with_task, "seq bigint, id string, task_index int",
-                              columns=("seq", "id"))
+                              setup, teardown, columns=("seq", "id"))
 
 
-def sensor_subtask_tagging(spark: SparkSession, folder: str) -> DataFrame:
-    """Parsed sensor lines (malformed ones left out) tagged with their task index."""
-    valid = parse_lines(read_table(spark, folder, "sensor_lines", spread=True), on_error="drop")
-    return map_with_lifecycle(valid, _tag_with_task, "seq bigint, id string, task_index int", columns=("seq", "id"))
+def sensor_subtask_tagging(spark: SparkSession, folder: str, setup=open_task, teardown=close_task,
+                           out: str | None = None) -> DataFrame:
+    """Parsed sensor lines tagged with their task index; malformed ones are quarantined in ``out/valid=false``."""
+    valid = write_parsed(read_table(spark, folder, "sensor_lines", spread=True), out or run_dir(spark, "subtask_tagging"))
+    return map_with_lifecycle(valid, _tag_with_task, "seq bigint, id string, task_index int", setup, teardown,
+                              columns=("seq", "id"))
 
 
 def count_window_avg(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,5 +198,3 @@ SELECT id, epoch_ms(ws) AS window_start, epoch_ms(ws + 15000) AS window_end,
        arg_min_null(ts_ms, seq) AS ts_ms, sum(temperature) AS temperature_sum
 FROM (SELECT id, seq, ts_ms, temperature, {EVENT_WS} AS ws FROM sensor_readings WHERE ts_ms IS NOT NULL) t
 GROUP BY id, ws"""
-
-

@@ -90,11 +90,3 @@ SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 15000000) AS wind
 FROM (SELECT epoch_us(arrival_ts) - ((epoch_us(arrival_ts) % 15000000) + 15000000) % 15000000 AS ws,
              unnest({tokens_sql('value')}) AS word FROM text_lines) t
 GROUP BY ws, word"""
-
-
-def topic_words(messages: DataFrame) -> DataFrame:
-    """Tokens of decoded topic messages (null values skipped), with partition, offset and pos."""
-    decoded = messages.filter(F.col("value").isNotNull()).select(
-        "timestamp", "partition", "offset", F.col("value").cast("string").alias("line"))
-    return decoded.select("timestamp", "partition", "offset",
-                          F.posexplode(split_keep_inner("line")).alias("pos", "word"))

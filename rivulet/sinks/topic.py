@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
-def write_topic(messages: DataFrame, servers: str, topic: str, checkpoint: str) -> StreamingQuery | None:
+def write_topic(messages: DataFrame, servers: str, topic: str, checkpoint: str | None = None) -> StreamingQuery | None:
     """Publish ``value`` (and ``key``, null here) of ``messages`` to ``topic``.
 
     Streaming frames become a checkpointed query, so after a restart every message is
-    published at least once; batch frames are written once. Needs Spark's Kafka connector.
+    published at least once; batch frames are written once and need no ``checkpoint``. Needs Spark's Kafka connector.
     """
     out = messages.select("key", "value")
     if messages.isStreaming:

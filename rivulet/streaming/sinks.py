@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BATCH = "batch"
 
@@ -76,7 +77,8 @@ def _latest_rows(parts: DataFrame, keys: list[str]) -> DataFrame:
 
 def _summed_rows(parts: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in parts.columns if c not in keys and c != BATCH]
-    return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
+    least = {f.name for f in parts.schema if isinstance(f.dataType, StructType)}
+    return parts.groupBy(*keys).agg(*[(F.min if c in least else F.sum)(c).alias(c) for c in values])
 
 
 def _merge(kind: str):
@@ -85,7 +87,8 @@ def _merge(kind: str):
 
 def table_handler(table: str, keys: list[str], kind: str = "upsert", snapshot_every: int = SNAPSHOT_EVERY):
     """``foreachBatch`` handler keeping a keyed table: ``kind="upsert"`` replaces a key's row
-    with the batch's row, ``kind="sum"`` adds the batch's row to it."""
+    with the batch's row, ``kind="sum"`` adds the batch's row to it
+    (of structs, the smaller one stays)."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{table}/log", batch_id)
         if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:

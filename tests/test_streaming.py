@@ -96,6 +96,9 @@ def test_lateness_stream_equals_batch(spark, scratch):
     sums = read_table_state(spark, f"{job}/sums", keys, "sum").select(*keys, "n", "temperature_sum")
     want_sums = window_sums(accepted(classified)).select(*keys, "n", "temperature_sum")
 
+    firsts = read_table_state(spark, f"{job}/sums", keys, "sum").select(*keys, "first.ts_ms")
+    assert canon(firsts.collect()) == canon(window_sums(accepted(classified)).select(*keys, "ts_ms").collect())
+
     def rounded(frame):
         return canon([(*r[:4], None if r[4] is None else round(r[4], 6)) for r in frame.collect()])
 
