@@ -8,6 +8,7 @@ ids equal those of the whole text in one go.
 
 from __future__ import annotations
 
+import os
 import sys
 from types import ModuleType
 
@@ -20,6 +21,9 @@ from rivulet.llm.text_columns import CACHES, Words
 #: Parts whose ids a worker keeps before it starts over.
 KEPT_PARTS = 600_000
 
+#: Parts that go through the tokenizer in one call, as its results take far more memory than the ids.
+CALL_PARTS = 4096
+
 #: Letters and digits are of kind 1, punctuation but for the apostrophe of kind 2; non-ASCII bytes may be either.
 KINDS = np.zeros(256, np.uint8)
 KINDS[33:127] = 2
@@ -31,6 +35,7 @@ class Tokens:
     """Ids of texts for a tokenizer that lower-cases and parts words from blanks and punctuation."""
 
     def __init__(self, path: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core, and each thread its own memory pool
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -41,10 +46,13 @@ class Tokens:
         self.ids, self.begins = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _learn(self, hashes: np.ndarray, parts: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        number = np.arange(len(self.begins) - 1, len(self.begins) - 1 + len(found))
-        self.ids = np.concatenate((self.ids, np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))))
+        ids, sizes = [self.ids], []
+        for at in range(0, len(parts), CALL_PARTS):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(parts[at:at + CALL_PARTS], add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter((i for part in found for i in part), np.uint32, int(sizes[-1].sum())))
+        self.ids, sizes = np.concatenate(ids), np.concatenate(sizes)
+        number = np.arange(len(self.begins) - 1, len(self.begins) - 1 + len(sizes))
         self.begins = np.concatenate((self.begins, self.begins[-1] + np.cumsum(sizes)))
         place = np.searchsorted(self.hashes, hashes)
         self.hashes, self.at = np.insert(self.hashes, place, hashes), np.insert(self.at, place, number)
