@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.mixing import add_memberships, add_rates, draws, fit_domains, fit_rates
+from rivulet.llm.mixing import add_memberships, draws, fit_domains, fit_rates
 from rivulet.llm.near_duplicates import near_duplicate_groups
 from rivulet.llm.packing import pack_documents
 from rivulet.llm.quality import fit_margin_model, score_quality
@@ -60,7 +60,7 @@ def mix_languages(spark: SparkSession, documents: DataFrame, folder: str) -> Dat
     domains = fit_domains(labelled_languages(documents, read_table(spark, folder, "labels")), "lang")
     members = saved(add_memberships(documents, domains, keep=[]), "memberships")
     rates = fit_rates(members, domains, WEIGHTS, floor=1.0)
-    rated = add_rates(add_memberships(documents, domains), rates)
+    rated = add_memberships(documents, domains, rates=rates)
     times = F.explode(F.sequence(F.lit(1), F.greatest(draws("doc_id"), F.lit(1))))
     return rated.withColumn("_time", times).select(*[f"`{c}`" for c in documents.columns])
 

@@ -65,27 +65,6 @@ def fit_domains(labelled: DataFrame, domain: str, text: str = "text") -> Domains
     return Domains(names, np.log(priors), np.log(words / words.sum(1, keepdims=True)).astype(np.float32))
 
 
-def add_memberships(documents: DataFrame, domains: Domains, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Add ``tokens`` (words) and ``memberships``, the probability of each domain in the order of ``domains``."""
-    shared = documents.sparkSession.sparkContext.broadcast((domains.priors, domains.chances))
-
-    def make():
-        priors, chances = shared.value
-
-        def step(part: pa.RecordBatch) -> dict:
-            words = Words(part.column("_text"))
-            slots, n, k = _slots(words), len(words.counts), len(priors)
-            weight = np.minimum(EVIDENCE, words.counts) / np.maximum(words.counts, 1)
-            logs = np.stack([priors[d] + weight * np.bincount(words.rows, chances[d][slots], n) for d in range(k)], 1) if k else np.zeros((n, 0))
-            p = np.exp(logs - logs.max(1, keepdims=True)) if k else logs
-            p = p / p.sum(1, keepdims=True) if k else p
-            return {"tokens": words.counts.astype(np.int64),
-                    "memberships": pa.ListArray.from_arrays((np.arange(n + 1) * k).astype(np.int32), p.ravel())}
-        return step
-
-    return map_texts(documents, make, "tokens long, memberships array<double>", text, keep)
-
-
 class Rates(NamedTuple):
     """What each step moved the domains by; a document's rate follows from that and its memberships."""
 
@@ -104,10 +83,42 @@ def _follow(p: np.ndarray, rates: Rates) -> tuple[np.ndarray, np.ndarray]:
     return rate, ahead
 
 
+def _rate(p: np.ndarray, rates: Rates) -> np.ndarray:
+    """The final rate of each row of memberships; 1 where nothing was fitted."""
+    return _follow(p, rates)[0] if rates.moves else np.ones(len(p))
+
+
 def _memberships(batch: pa.RecordBatch, k: int) -> np.ndarray:
     return batch.column(batch.schema.get_field_index("memberships")).flatten().to_numpy().reshape(-1, k)
 
 
+def add_memberships(documents: DataFrame, domains: Domains, text: str = "text", keep: list[str] | None = None,
+                    rates: Rates | None = None) -> DataFrame:
+    """Add ``tokens`` (words) and ``memberships``, the probability of each domain in the order of ``domains``.
+
+    With ``rates``, also add ``rate`` in the same pass: ``add_rates`` on top would take a second Python worker for each core.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast((domains.priors, domains.chances))
+
+    def make():
+        priors, chances = shared.value
+
+        def step(part: pa.RecordBatch) -> dict:
+            words = Words(part.column("_text"))
+            slots, n, k = _slots(words), len(words.counts), len(priors)
+            weight = np.minimum(EVIDENCE, words.counts) / np.maximum(words.counts, 1)
+            logs = np.stack([priors[d] + weight * np.bincount(words.rows, chances[d][slots], n) for d in range(k)], 1) if k else np.zeros((n, 0))
+            p = np.exp(logs - logs.max(1, keepdims=True)) if k else logs
+            p = p / p.sum(1, keepdims=True) if k else p
+            made = {"tokens": words.counts.astype(np.int64),
+                    "memberships": pa.ListArray.from_arrays((np.arange(n + 1) * k).astype(np.int32), p.ravel())}
+            return made if rates is None else made | {"rate": _rate(p, rates)}
+        return step
+
+    fields = "tokens long, memberships array<double>" + (", rate double" if rates is not None else "")
+    return map_texts(documents, make, fields, text, keep)
+
+
 def fit_rates(members: DataFrame, domains: Domains, weights: dict[str, float], floor: float = 0.0, steps: int = 25,
               pull: float = 1e-3) -> Rates:
     """Fit rates of ``members`` (``tokens``, ``memberships``) to the ``weights`` of domains (others: 0).
@@ -152,7 +163,7 @@ def add_rates(members: DataFrame, rates: Rates) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             k = len(rates.moves[0]) if rates.moves else 0
-            rate = _follow(_memberships(batch, k), rates)[0] if k else np.ones(batch.num_rows)
+            rate = _rate(_memberships(batch, k), rates) if k else np.ones(batch.num_rows)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rate)], [*batch.schema.names, "rate"])
 
     source = members.drop("rate")

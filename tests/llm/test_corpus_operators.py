@@ -133,7 +133,9 @@ def test_rates_meet_target_weights(spark):
     documents = spark.createDataFrame(rows, "doc_id int, text string, lang string")
     domains = mixing.fit_domains(documents, "lang")
     members = mixing.add_memberships(documents, domains).cache()
-    rated = mixing.add_rates(members, mixing.fit_rates(members, domains, {"en": 0.5, "de": 0.5})).collect()
+    rates = mixing.fit_rates(members, domains, {"en": 0.5, "de": 0.5})
+    rated = mixing.add_rates(members, rates).collect()
+    assert sorted(mixing.add_memberships(documents, domains, rates=rates).collect()) == sorted(rated)
     german = sum(r.rate * r.tokens for r in rated if r.lang == "de")
     assert german / sum(r.rate * r.tokens for r in rated) == pytest.approx(0.5, abs=0.03) and min(r.rate for r in rated) >= 0
 
