@@ -1,10 +1,12 @@
 """Licence recognition: known sentences of licence texts, then rules over their order.
 
 A text is cut into sentences, each normalised (lower case, letters, digits and dots only,
-single blanks) and mapped to the identifier of the known licence sentence that it matches.
-The identifiers, in the text's order, are then matched against ordered rules: each rule is
-a sequence of identifiers that may have other known sentences between them, and a more
-specific rule stands before the ones that it contains and uses up the text's claim.
+single blanks) and mapped to the identifiers of all known licence sentences that it matches,
+each with the versions that it names. The identifiers, in the text's order, are then matched
+against ordered rules: each rule is a sequence of identifiers that may have other known
+sentences between them, and a more specific rule stands before the ones that it contains and
+uses up its sentences. A text has every licence that a rule finds; only a name without a
+version or variant says nothing more beside one of the same family that has it.
 
 Everything is built-in column expressions on each row by itself: no shuffle, no state.
 Texts without a known sentence, null and empty ones among them, have no licence.
@@ -12,32 +14,37 @@ Texts without a known sentence, null and empty ones among them, have no licence.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Words of which every known sentence has one; a text without any is passed over at once.
 HINTS = r"(?i)licen[cs]e|copyright|permission is hereby|redistribution|warranty|public domain|as is"
 
+#: What stands between a verb and the name of a licence, which may be a later one of several.
+UNDER = r"under (.* (and|or) )?(either )?(of )?(a |the )?(terms of )?(the )?"
+
 #: Known sentences of licence texts after normalisation: identifier and pattern.
 SENTENCES = {
     "MitGrant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "MitNotice": r"the above copyright notice and this permission notice shall be included in all copies",
-    "MitName": r"(released|licen[cs]ed|distributed|available|provided|covered) under (the )?(terms of )?(the )?(mit|expat) licen[cs]e",
+    "MitName": rf"(released|licen[cs]ed|distributed|available|provided|covered) {UNDER}(mit|expat) licen[cs]e",
     "IscGrant": r"permission to use copy modify and or distribute this software for any purpose",
-    "ApacheName": r"licen[cs]ed under (the )?(terms of )?(the )?apache licen[cs]e",
+    "ApacheName": rf"licen[cs]ed {UNDER}apache licen[cs]e",
     "ApacheCompliance": r"you may not use this (file|work|software) except in compliance with the licen[cs]e",
     "BsdGrant": r"redistribution and use in source and binary forms with or without modification are permitted",
     "BsdSource": r"redistributions of source code must retain the above copyright notice",
     "BsdBinary": r"redistributions in binary form must reproduce the above copyright notice",
     "BsdEndorse": r"neither the name of .* may be used to endorse or promote",
-    "BsdName": r"(released|licen[cs]ed|distributed|available) under (the )?(terms of )?(the )?.{0,20}bsd.{0,20}licen[cs]e",
+    "BsdName": rf"(released|licen[cs]ed|distributed|available) {UNDER}.{{0,20}}bsd.{{0,20}}licen[cs]e",
     "AgplName": r"gnu affero general public licen[cs]e",
     "LgplName": r"gnu (lesser|library) general public licen[cs]e",
-    "GplName": r"gnu general public licen[cs]e|licen[cs]ed under (the )?gpl",
+    "GplName": rf"gnu general public licen[cs]e|licen[cs]ed {UNDER}gpl",
     "GplLater": r"(version [0-9.]+|either version).* or (at your option )?any later version",
     "MplName": r"mozilla public licen[cs]e",
     "EplName": r"eclipse public licen[cs]e",
-    "CcName": r"licen[cs]ed under (a |the )?(cc by|cc0|creative commons)",
+    "CcName": rf"licen[cs]ed {UNDER}(cc by|cc0|creative commons)",
     "Unlicense": r"free and unencumbered software released into the public domain",
     "NoWarranty": r"(is|are) provided .{0,40}as is",
     "AllRights": r"all rights reserved",
@@ -62,15 +69,19 @@ RULES = [
     ("Unlicense", ["Unlicense"]),
 ]
 
-#: Licence families whose version or variant is read off the sentence that names them.
+#: Between a licence's name and its version.
+VERSION = r"(?:as published by the free software foundation )?(?:either )?(?:version )?v?([0-9]+(?:\.[0-9]+)?)"
+
+#: Known sentences that name a version or variant of their licence, and where it stands.
 VARIANTS = {
-    "Apache": r"apache licen[cs]e (?:version )?v?([0-9]+(?:\.[0-9]+)?)",
-    "AGPL": r"affero general public licen[cs]e (?:version )?v?([0-9]+(?:\.[0-9]+)?)",
-    "LGPL": r"(?:lesser|library) general public licen[cs]e (?:version )?v?([0-9]+(?:\.[0-9]+)?)",
-    "GPL": r"(?:gnu general public licen[cs]e|gpl) (?:version )?v?([0-9]+(?:\.[0-9]+)?)",
-    "MPL": r"mozilla public licen[cs]e (?:version )?v?([0-9]+(?:\.[0-9]+)?)",
-    "EPL": r"eclipse public licen[cs]e (?:version )?v?([0-9]+(?:\.[0-9]+)?)",
-    "CC": r"(?:cc|creative commons) ((?:by|0)(?: nc)?(?: nd)?(?: sa)?(?: [0-9]+(?:\.[0-9]+)?)?)",
+    "ApacheName": rf"apache licen[cs]e {VERSION}",
+    "BsdName": r"((?<=bsd )[0-4] clause|[0-4] clause(?= bsd))",
+    "AgplName": rf"affero general public licen[cs]e {VERSION}",
+    "LgplName": rf"(?:lesser|library) general public licen[cs]e {VERSION}",
+    "GplName": rf"(?:gnu general public licen[cs]e|\bgpl) {VERSION}",
+    "MplName": rf"mozilla public licen[cs]e {VERSION}",
+    "EplName": rf"eclipse public licen[cs]e {VERSION}",
+    "CcName": r"(?:cc|creative commons) ?((?:by|0)(?: nc)?(?: nd)?(?: sa)?(?: [0-9]+(?:\.[0-9]+)?)?)",
 }
 
 
@@ -79,11 +90,19 @@ def _normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(plain, " +", " "))
 
 
-def _identifier(sentence: Column) -> Column:
-    found = F.lit(None).cast("string")
-    for name, pattern in reversed(SENTENCES.items()):
-        found = F.when(sentence.rlike(pattern), F.lit(name)).otherwise(found)
-    return found
+def _identifiers(sentence: Column) -> Column:
+    """All known sentences that a sentence matches, each as ``name=`` and the variants that it names, parted by commas."""
+    found = []
+    for name, pattern in SENTENCES.items():
+        variants = F.lit("")
+        if name in VARIANTS:
+            variants = F.replace(F.array_join(F.regexp_extract_all(sentence, F.lit(VARIANTS[name]), F.lit(1)), ","), F.lit(" "), F.lit("-"))
+        found.append(F.when(sentence.rlike(pattern), F.concat(F.lit(f"{name}="), variants)))
+    return F.array_compact(F.array(*found))
+
+
+def _with_variant(licence: str) -> Callable[[Column], Column]:
+    return lambda v: F.when(v == "", F.lit(licence)).otherwise(F.concat(F.lit(f"{licence}-"), F.replace(F.upper(v), F.lit("CLAUSE"), F.lit("Clause"))))
 
 
 def find_licences(documents: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -93,26 +112,24 @@ def find_licences(documents: DataFrame, text: str = "text", keep: list[str] | No
     """
     new = ("licence_sentences", "licences")
     kept = [F.col(f"`{c}`") for c in (documents.columns if keep is None else keep) if c.lower() not in new]
-    # A sentence ends at a stop before a blank; lines are joined only where a sentence runs on.
-    sentences = F.when(F.col(text).rlike(HINTS), F.split(F.col(text), r"(?<=[.!?;:])\s+|\n\s*\n|\n(?=[A-Z])")).otherwise(F.array().cast("array<string>"))
+    # A sentence ends at a stop before a blank (a colon or semicolon may have the licence's version after it);
+    # lines are joined only where a sentence runs on.
+    sentences = F.when(F.col(text).rlike(HINTS), F.split(F.col(text), r"(?<=[.!?])\s+|(?<=[;:])\s++(?!(?:either )?version )|\n\s*\n|\n(?=[A-Z])")).otherwise(F.array().cast("array<string>"))
     hinted = F.filter(sentences, lambda s: s.rlike(HINTS) | s.rlike("(?i)redistributions|endorse|later version|in compliance|all rights"))
     plain = documents.select(*kept, F.transform(hinted, _normalised).alias("_plain"))
-    known = plain.withColumn("_known", F.filter(F.transform("_plain", lambda s: F.struct(_identifier(s).alias("name"), s.alias("text"))),
-                                                lambda s: s["name"].isNotNull()))
-    order = F.concat(F.lit(" "), F.array_join("_known.name", " "), F.lit(" "))
-    claims = []
-    families: dict[str, list[Column]] = {}
+    known = plain.select(*kept, F.flatten(F.transform("_plain", _identifiers)).alias("_known"))
+    ordered = known.withColumn("_order", F.concat(F.array_join("_known", " "), F.lit(" ")))
+    claims, order = [], F.col("_order")
     for licence, sequence in RULES:
-        families.setdefault(licence.split("-")[0], [])
-        matched = order.rlike(" " + " (.* )?".join(sequence) + " ")
-        earlier = families[licence.split("-")[0]]
-        first = matched
-        for other in earlier:
-            first = first & ~other
-        earlier.append(matched)
-        version = F.lit("")
-        if licence in VARIANTS:
-            named = F.regexp_extract(F.array_join("_known.text", " ; "), VARIANTS[licence], 1)
-            version = F.when(named != "", F.concat(F.lit("-"), F.upper(F.replace(named, F.lit(" "), F.lit("-"))))).otherwise("")
-        claims.append(F.when(first, F.concat(F.lit(licence), version)))
-    return known.select(*kept, F.col("_known.name").alias("licence_sentences"), F.array_compact(F.array(*claims)).alias("licences"))
+        pattern = "(.*?)".join(rf"\b{name}=\S* " for name in sequence)
+        claim = F.array(F.lit(licence))
+        if sequence[0] in VARIANTS:
+            named = F.regexp_extract_all(order, F.lit(rf"\b{sequence[0]}=(\S*) "), F.lit(1))
+            claim = F.transform(F.split(F.array_join(named, ","), ","), _with_variant(licence))
+        claims.append(F.when(order.rlike(pattern), claim).otherwise(F.array().cast("array<string>")))
+        if len(sequence) > 1:
+            order = F.regexp_replace(order, pattern, "".join(f"${k}" for k in range(1, len(sequence))))
+    found = ordered.withColumn("_found", F.array_distinct(F.flatten(F.array(*claims))))
+    bare = F.transform(F.filter("_found", lambda x: x.contains("-")), lambda x: F.substring_index(x, "-", 1))
+    names = F.transform("_known", lambda x: F.substring_index(x, "=", 1))
+    return found.select(*kept, names.alias("licence_sentences"), F.array_except("_found", bare).alias("licences"))

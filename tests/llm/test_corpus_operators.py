@@ -149,6 +149,28 @@ def test_licence_rules_follow_the_order_of_sentences(spark):
     assert {r.doc_id: r.licences for r in found} == {0: ["BSD-2-Clause"], 1: ["Apache-2.0"], 2: [], 3: []}
 
 
+def test_every_licence_of_a_text_is_found(spark):
+    # Made-up texts that quote licence notices.
+    notice = "under the terms of the GNU General Public License as published by\nthe Free Software Foundation; either version {} of the License, or\n(at your option) any later version."
+    grant = ("Redistribution and use in source and binary forms, with or without modification, are permitted.\n\n"
+             "Redistributions of source code must retain the above copyright notice.\n\n"
+             "Redistributions in binary form must reproduce the above copyright notice.\n\n")
+    endorse = "Neither the name of the author may be used to endorse or promote products.\n\n"
+    expected = {
+        "Part one: GNU General Public License version 2. Part two: GNU General Public License version 3.": ["GPL-2", "GPL-3"],
+        f"One part is {notice.format(2)}\n\nAnother is {notice.format(3)}": ["GPL-2", "GPL-3"],
+        "Licensed under the MIT License and the GNU General Public License": ["MIT", "GPL"],
+        "Licensed under either of the Apache License, Version 2.0 or the MIT License.": ["MIT", "Apache-2.0"],
+        "See the GNU General Public License. It is the GNU General Public License version 2.": ["GPL-2"],
+        "Licensed under CC0. Pictures are licensed under CC BY 4.0, sounds are licensed under CC BY SA 4.0.": ["CC-0", "CC-BY-4.0", "CC-BY-SA-4.0"],
+        grant + grant + endorse: ["BSD-3-Clause", "BSD-2-Clause"],
+        grant + endorse + grant: ["BSD-3-Clause", "BSD-2-Clause"],
+        "Licensed under the BSD license.\n\n" + grant + endorse: ["BSD-3-Clause"],
+    }
+    found = licences.find_licences(spark.createDataFrame([(t,) for t in expected], "text string")).collect()
+    assert {r.text: r.licences for r in found} == expected
+
+
 def test_term_fingerprints_tell_copies_from_others(odd):
     made = term_fingerprints.add_term_fingerprint(odd, term_fingerprints.learn_lexicon(odd, least=0, most=1))
     prints = {r.doc_id: r.fingerprint for r in made.collect()}
