@@ -4,7 +4,8 @@ Very frequent terms say nothing about a document and very rare ones are often no
 terms within a band of inverse document frequency count. A document's distinct terms are
 sorted and hashed once for each of several random subsets of the lexicon; a changed term
 alters only the subsets that it is in. The share of subsets on which two documents agree
-tells how alike they are. Subsets come in four sizes, as long texts need sparse ones.
+tells how alike they are. Subsets come in four sizes, as long texts need sparse ones. A short
+text may have no term in any subset, so a hash of all its terms stands at the end.
 
 Terms are hashed into a lexicon of fixed size, whose band is one flag per slot, so it can
 be part of the query itself. Everything is built-in column expressions, row by row; only
@@ -27,14 +28,14 @@ SLOTS = 1 << 20
 #: How many subsets each share of the lexicon (one term in so many) has.
 SUBSETS = [(8, 8), (32, 8), (128, 8), (512, 8)]
 
-#: Hex digits of each subset's hash in a fingerprint. No terms: all 0.
-DIGITS = 8
+#: Hex digits of each subset's hash in a fingerprint, and of the hash of all terms. No terms: all 0.
+DIGITS, ALL_DIGITS = 8, 16
 
 
 def _slots(text: Column) -> Column:
-    """The distinct slots of a text's words in lower case, and of the empty word if blanks lead or trail."""
+    """The distinct slots of a text's words in lower case."""
     words = F.split(F.lower(F.coalesce(text, F.lit(""))), "[ \\t\\n\\x0B\\f\\r]+")
-    return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w).bitwiseAND(SLOTS - 1).cast("int")))
+    return F.array_distinct(F.transform(F.array_remove(words, ""), lambda w: F.xxhash64(w).bitwiseAND(SLOTS - 1).cast("int")))
 
 
 def learn_lexicon(documents: DataFrame, text: str = "text", least: float = 0.0005, most: float = 0.05) -> bytes:
@@ -60,9 +61,10 @@ def _chosen(mask: int, bits: int) -> Callable[[Column], Column]:
 
 
 def add_term_fingerprint(documents: DataFrame, lexicon: bytes, text: str = "text", name: str = "fingerprint") -> DataFrame:
-    """Add a string of ``DIGITS`` hex digits for each subset; all 0 where the text has no term in it."""
+    """Add a string of ``DIGITS`` hex digits for each subset, all 0 where the text has no term in it, and ``ALL_DIGITS`` for all terms."""
     flags = F.lit(bytearray(lexicon))
     parts = [F.substring(F.lpad(F.hex(F.xxhash64(F.filter("_terms", _chosen(*subset)))), 16, "0"), 1, DIGITS) for subset in _subsets()]
+    parts.append(F.when(F.size("_terms") > 0, F.lpad(F.hex(F.xxhash64("_terms")), ALL_DIGITS, "0")).otherwise("0" * ALL_DIGITS))
     # Each column is used more than once by the next, so each is a step of its own.
     return (documents.withColumn("_slots", _slots(F.col(text)))
             .withColumn("_band", F.filter("_slots", lambda s: F.substring(flags, s + 1, F.lit(1)) == F.lit(bytearray(b"\x01"))))
@@ -71,7 +73,10 @@ def add_term_fingerprint(documents: DataFrame, lexicon: bytes, text: str = "text
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The share of subsets, among those that either fingerprint has terms in, on which both agree (0 to 1)."""
+    """The share of subsets, among those that either fingerprint has terms in, on which both agree (0 to 1).
+
+    Where neither has any, 1 if all their terms are the same, and else 0.
+    """
     n = sum(times for _, times in SUBSETS)
     none = "0" * DIGITS
     part = [(F.substring(a, DIGITS * k + 1, DIGITS), F.substring(b, DIGITS * k + 1, DIGITS)) for k in range(n)]

@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from rivulet.llm import licences, mixing, near_duplicates, packing, quality, quality_rules, suffix_tree, term_fingerprints, toxicity
 from rivulet.llm.language import identify_language, learn_profiles
@@ -180,6 +181,18 @@ def test_term_fingerprints_tell_copies_from_others(odd):
     assert near[6] > near[8]
 
 
+def test_term_fingerprints_tell_short_texts_apart(spark):
+    texts = [f"word{k}" for k in range(200)] + ["", " \n"]
+    rows = spark.createDataFrame([(k, t) for k, t in enumerate([*texts, " word7\n"])], "doc_id int, text string")
+    made = term_fingerprints.add_term_fingerprint(rows, bytes(term_fingerprints.SLOTS)).cache()
+    prints = [r.fingerprint for r in made.orderBy("doc_id").collect()]
+    assert len(set(prints[:200])) == 200 and prints[202] == prints[7]
+    assert set(prints[200]) == set(prints[201]) == {"0"}
+    a, b = made.selectExpr("doc_id a", "fingerprint x"), made.selectExpr("doc_id b", "fingerprint y")
+    alike = a.join(b, a.a < b.b).filter(term_fingerprints.likeness(F.col("x"), F.col("y")) == 1).select("a", "b").collect()
+    assert sorted(map(tuple, alike)) == [(7, 202), (200, 201)]
+
+
 def test_empty_tables(odd):
     none = odd.limit(0)
     assert near_duplicates.near_duplicate_groups(none).count() == 0
