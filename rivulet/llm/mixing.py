@@ -4,8 +4,9 @@ A naive Bayes classifier, fitted on a labelled table, gives every document a pro
 each domain. Its tokens count towards all domains by those. Rates (how often a document is
 to be drawn) are then fitted so that the expected tokens of each domain match the targets:
 least squares over all documents at once, with every rate at or above a floor of 0 or
-more, by accelerated projected gradient. A step needs the sums of all documents' expected
-tokens, which tasks add up; only one number per domain reaches the driver.
+more, by accelerated projected gradient. Each domain's difference counts by its share of all
+tokens, so rare ones get there as fast as others. A step needs the sums of all documents'
+expected tokens, which tasks add up; only two numbers per domain reach the driver.
 
 Null and empty texts have no tokens: they get the rate that their prior asks for. Without
 any labelled row there is no domain and every rate is 1.
@@ -119,12 +120,14 @@ def add_memberships(documents: DataFrame, domains: Domains, text: str = "text",
     return map_texts(documents, make, fields, text, keep)
 
 
-def fit_rates(members: DataFrame, domains: Domains, weights: dict[str, float], floor: float = 0.0, steps: int = 25,
-              pull: float = 1e-3) -> Rates:
+def fit_rates(members: DataFrame, domains: Domains, weights: dict[str, float], floor: float = 0.0,
+              tolerance: float = 5e-3, pull: float = 1e-3) -> Rates:
     """Fit rates of ``members`` (``tokens``, ``memberships``) to the ``weights`` of domains (others: 0).
 
     With a ``floor`` of 0 the total stays what it is. With a higher one, the total grows until
     no domain has to shrink. ``pull`` draws rates towards 1 where the targets leave a choice.
+    Steps end when every domain is within ``tolerance`` (a share) of its target or, where
+    rates cannot meet the targets, when the domains no longer move.
     """
     k, rates = len(domains.names), Rates([], floor, pull)
     goal = np.array([weights.get(name, 0.0) for name in domains.names], float)
@@ -133,28 +136,33 @@ def fit_rates(members: DataFrame, domains: Domains, weights: dict[str, float], f
 
     def expected(now: Rates) -> np.ndarray:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(k + 1)
+            total = np.zeros(2 * k + 1)
             for batch in batches:
                 p = _memberships(batch, k)
                 tokens = batch.column(0).to_numpy()
-                total[:k] += (tokens * _follow(p, now)[1]) @ p
-                total[k] += tokens.sum()
+                rate, ahead = _follow(p, now)
+                total[:k] += (tokens * ahead) @ p
+                total[k:-1] += (tokens * rate) @ p
+                total[-1] += tokens.sum()
             yield pa.RecordBatch.from_arrays([pa.array([total])], ["sums"])
 
         parts = members.select("tokens", "memberships").mapInArrow(run, "sums array<double>")
-        sums = parts.agg(*[F.sum(F.col("sums")[i]) for i in range(k + 1)]).first()
+        sums = parts.agg(*[F.sum(F.col("sums")[i]) for i in range(2 * k + 1)]).first()
         return np.array([x or 0.0 for x in sums])
 
     first = expected(rates)
-    if not first[k]:
+    total = first[-1]
+    if not total:
         return rates
-    goal = goal / goal.sum()
+    share, goal = first[:k] / total, goal / goal.sum()
     if floor > 0:
-        goal = goal * (first[:k] / first[k] / np.maximum(goal, 1e-9))[goal > 0].max() * floor
-    sums = first
-    for _ in range(steps):
-        rates.moves.append(sums[:k] / first[k] - goal)
-        sums = expected(rates)
+        goal = goal * (share / np.maximum(goal, 1e-9))[goal > 0].max() * floor
+    ahead, reached, moved = share, share, np.inf
+    while (np.abs(reached - goal) > tolerance * np.maximum(goal, tolerance)).any() and moved > 1e-5:
+        rates.moves.append(np.where(share > 0, (ahead - goal) / np.where(share > 0, share, 1), 0))
+        sums = expected(rates) / total
+        moved = np.abs((sums[k:-1] - reached) / np.maximum(goal, tolerance)).max()
+        ahead, reached = sums[:k], sums[k:-1]
     return rates
 
 

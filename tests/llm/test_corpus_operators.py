@@ -141,6 +141,21 @@ def test_rates_meet_target_weights(spark):
     assert german / sum(r.rate * r.tokens for r in rated) == pytest.approx(0.5, abs=0.03) and min(r.rate for r in rated) >= 0
 
 
+def test_rates_meet_the_target_of_a_rare_domain(spark):
+    rows = [(i, _text(ENGLISH if i % 100 else GERMAN, 50, i), "en" if i % 100 else "de") for i in range(300)]
+    documents = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    domains = mixing.fit_domains(documents, "lang")
+    members = mixing.add_memberships(documents, domains).cache()
+    for floor in (0.0, 1.0):
+        rated = mixing.add_rates(members, mixing.fit_rates(members, domains, {"en": 0.5, "de": 0.5}, floor=floor)).collect()
+        german = sum(r.rate * r.tokens for r in rated if r.lang == "de")
+        assert german / sum(r.rate * r.tokens for r in rated) == pytest.approx(0.5, abs=0.01)
+        assert min(r.rate for r in rated) >= floor
+    # No document is of the one domain that is asked for: steps still end.
+    only = members.filter("lang = 'en'")
+    assert len(mixing.fit_rates(only, domains, {"de": 1.0}, floor=1.0).moves) < 1000
+
+
 def test_licence_rules_follow_the_order_of_sentences(spark):
     text = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that:\n"
             "1. Redistributions of source code must retain the above copyright notice.\n"
