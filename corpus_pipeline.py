@@ -7,8 +7,8 @@ quality go; one document of each group of near duplicates stays; documents of la
 below their target weight are repeated; all are packed into sequences of token ids.
 
 Rows may have nulls anywhere, repeat, or carry more columns. Rows without a ``doc_id`` are
-judged like others but belong to no group of near duplicates; of rows with the same
-``doc_id`` one stays. An empty table gives empty results.
+judged like others but belong to no group of near duplicates; rows with the same ``doc_id``
+are documents of their own. An empty table gives empty results.
 """
 
 from __future__ import annotations
@@ -46,13 +46,16 @@ def drop_poor(spark: SparkSession, documents: DataFrame, folder: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
-    groups = saved(near_duplicate_groups(documents, words=4, max_bits=4), "near_duplicates")
-    others = groups.filter("group <> doc_id").select("doc_id").distinct()
-    kept = documents.join(others, "doc_id", "left_anti").select(*[f"`{c}`" for c in documents.columns])
-    ids = groups.filter("doc_id is not null")
-    if ids.count() == ids.select("doc_id").distinct().count():
-        return kept
-    return kept.filter("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.filter("doc_id is null"))
+    key, rows, columns = "doc_id", documents, [f"`{c}`" for c in documents.columns]
+    ids = documents.filter("doc_id is not null").select("doc_id")
+    if ids.count() != ids.distinct().count():
+        # Ids that repeat do not tell rows apart, so rows get numbers in the order of their ids.
+        order = ["doc_id", F.xxhash64("text")]
+        key, rows = "_row", saved(documents.repartitionByRange(*order).sortWithinPartitions(*order)
+                                  .withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    groups = saved(near_duplicate_groups(rows.filter("doc_id is not null"), key, words=4, max_bits=4), "near_duplicates")
+    others = groups.filter(F.col("group") != F.col(key)).select(key)
+    return rows.join(others, key, "left_anti").select(*columns)
 
 
 def mix_languages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rivulet.llm import licences, mixing, near_duplicates, packing, quality, quality_rules, suffix_tree, term_fingerprints, toxicity
 from rivulet.llm.language import identify_language, learn_profiles
 
@@ -53,6 +54,15 @@ def test_near_duplicate_groups_equal_brute_force(odd):
     assert {r.doc_id: r.group for r in got} == group
 
 
+def test_different_texts_under_one_id_stay(spark):
+    a, b, c = (_text(words, 120, seed) for words, seed in ((ENGLISH, 1), (GERMAN, 2), (ENGLISH, 3)))
+    for rows, kept in (([(1, a), (1, b), (1, b), (2, a), (3, c), (None, a), (None, a)], [(1, a), (1, b), (3, c), (None, a), (None, a)]),
+                       ([(2, a), (1, a), (3, b)], [(1, a), (3, b)])):
+        documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+        found = corpus_pipeline.drop_near_duplicates(spark, documents, "").collect()
+        assert sorted(map(tuple, found), key=str) == sorted(kept, key=str)
+
+
 def test_links_in_a_large_shard_join_what_brute_force_joins():
     chance = np.random.default_rng(4)
     codes = np.unique(np.concatenate([c ^ (np.uint64(1) << chance.integers(0, 64, 40).astype(np.uint64)) for c in chance.integers(0, 2**63, 9).astype(np.uint64)]))
