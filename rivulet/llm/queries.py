@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.language import identify_language, learn_profiles
 from rivulet.llm.licences import find_licences
+from rivulet.llm.line_runs import drop_shared_lines
 from rivulet.llm.mixing import add_memberships, add_rates, draws, fit_domains, fit_rates
 from rivulet.llm.near_duplicates import near_duplicate_groups
 from rivulet.llm.packing import pack_documents
@@ -119,3 +120,9 @@ def document_mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     members = saved(add_memberships(documents, domains, keep=["doc_id"]), "memberships")
     rated = add_rates(members, fit_rates(members, domains, LANGUAGE_WEIGHTS))
     return rated.select("doc_id", "tokens", "memberships", "rate", draws("doc_id").alias("draws"))
+
+
+def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of lines of every document, how many of them other documents keep, and a digest of the rest."""
+    kept = drop_shared_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
