@@ -18,8 +18,10 @@ from rivulet.llm.line_runs import drop_shared_lines
 from rivulet.llm.mixing import add_memberships, add_rates, draws, fit_domains, fit_rates
 from rivulet.llm.near_duplicates import near_duplicate_groups
 from rivulet.llm.packing import pack_documents
+from rivulet.llm.phrases import mine_phrases
 from rivulet.llm.quality import fit_margin_model, score_quality
 from rivulet.llm.quality_rules import apply_quality_rules
+from rivulet.llm.source_divergence import audit_sources
 from rivulet.llm.suffix_tree import count_words_and_contexts, grow_suffix_tree, score_texts
 from rivulet.llm.text_columns import labelled_sample, saved
 from rivulet.llm.toxicity import fit_sentence_model, score_toxicity
@@ -126,3 +128,13 @@ def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Number of lines of every document, how many of them other documents keep, and a digest of the rest."""
     kept = drop_shared_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that set each of them apart."""
+    return audit_sources(read_table(spark, folder, "documents"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return mine_phrases(read_table(spark, folder, "documents"))
