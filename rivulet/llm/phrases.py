@@ -34,6 +34,9 @@ IN_WORD[[32, 9]] = False
 #: Slots of the bit table, as a power of two: 8 MB in every task, however many phrases are frequent.
 SLOTS = 26
 
+#: Occurrences that are joined and counted at once.
+OCCURRENCES = 1 << 19
+
 RELATION = "steps array<int>, phrases array<bigint>"
 
 
@@ -105,6 +108,17 @@ def word_relation(texts: DataFrame, frequent: DataFrame) -> DataFrame:
     return map_texts(texts, make, RELATION, "_text", keep=["_lang_hash"]).select("steps", "phrases").filter(F.size("phrases") > 1)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of rows with about ``OCCURRENCES`` occurrences, for bounded memory; a row is never cut."""
+    for batch in batches:
+        upto = np.concatenate(([0], np.cumsum(batch.column("phrases").value_lengths().to_numpy(), dtype=np.int64)))
+        start = 0
+        while start < batch.num_rows:
+            stop = max(start + 1, int(np.searchsorted(upto, upto[start] + OCCURRENCES, "right")) - 1)
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def _extended(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Merge a relation with itself one place further: left and right part, phrase, place and row of every pair."""
     steps, phrases = batch.column("steps"), batch.column("phrases")
@@ -122,7 +136,7 @@ def pair_hash(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def count_pairs(relation: DataFrame) -> DataFrame:
     """How often each phrase one word longer occurs, named by the phrases it starts and ends with."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             left, right, phrases, _, _ = _extended(batch)
             order = np.argsort(phrases)
             first = np.flatnonzero(np.diff(phrases[order], prepend=~phrases[order[:1]])) if len(order) else order
@@ -150,7 +164,7 @@ def next_relation(relation: DataFrame, frequent: DataFrame) -> DataFrame:
     bits = relation.sparkSession.sparkContext.broadcast(bit_table(frequent))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             _, _, phrases, places, rows = _extended(batch)
             stay = np.flatnonzero(is_frequent(bits.value, phrases))
             made = _lists(_steps(places[stay], rows[stay]), phrases[stay], rows[stay], batch.num_rows)
