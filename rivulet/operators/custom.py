@@ -125,6 +125,12 @@ def aggregate(df: DataFrame, key: str, accumulators: dict[str, tuple[Accumulator
     sends a few small records per task, never its rows, and no task keeps more than a
     bounded number of accumulators.
     """
+    return merge_aggregates(partial_aggregates(df, key, accumulators, max_keys_in_memory), key, accumulators)
+
+
+def partial_aggregates(df: DataFrame, key: str, accumulators: dict[str, tuple[Accumulator, str, str]],
+                       max_keys_in_memory: int = 100_000) -> DataFrame:
+    """Each task's own accumulators: ``_key`` and ``_acc``, pickled, without a shuffle."""
     names = list(accumulators)
     inputs = {n: accumulators[n][1] for n in names}
     src = df.select(F.col(key).alias("_key"), *[F.col(c).alias(f"_in_{n}") for n, c in inputs.items()])
@@ -148,13 +154,21 @@ def aggregate(df: DataFrame, key: str, accumulators: dict[str, tuple[Accumulator
         yield pa.RecordBatch.from_pylist([{"_key": k, "_acc": pickle.dumps(v)} for k, v in accs.items()],
                                          schema=partial_arrow)
 
-    partials = src.mapInArrow(combine, partial_schema)
-    out_schema = StructType.fromDDL(
-        ", ".join([f"{key} {key_type}"] + [f"{n} {accumulators[n][2]}" for n in names]))
+    return src.mapInArrow(combine, partial_schema)
+
+
+def merge_aggregates(partials: DataFrame, key: str, accumulators: dict[str, tuple[Accumulator, str, str]],
+                     keep_state: bool = False) -> DataFrame:
+    """Results per key of what :func:`partial_aggregates` gave; with ``keep_state`` also the
+    merged accumulators as ``_acc``, to be merged with later ones."""
+    names = list(accumulators)
+    key_type = partials.schema["_key"].dataType.simpleString()
+    out_schema = StructType.fromDDL(", ".join([f"{key} {key_type}"] + [f"{n} {accumulators[n][2]}" for n in names]
+                                              + ["_acc binary"] * keep_state))
     out_arrow = _arrow_schema(out_schema)
 
     def result_row(k: Any, state: list) -> dict:
-        row = {key: k}
+        row = {key: k, "_acc": pickle.dumps(state)} if keep_state else {key: k}
         row.update({n: accumulators[n][0].result(a) for n, a in zip(names, state)})
         return row
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.operators.ordered import DEFAULT_ROWS_PER_BUCKET, add_order_buckets, running
+from rivulet.operators.ordered import BUCKET, DEFAULT_ROWS_PER_BUCKET, add_order_buckets, running
 
 
 def _hottest_rank(value: str, order: str, ts_ms: str):
@@ -69,6 +69,15 @@ def latest_with_max(df: DataFrame, key: str = "id", value: str = "temperature",
         F.max(order).alias(order), F.max_by(ts_ms, order).alias(ts_ms), F.max(value).alias(value))
 
 
+def previous_value(bucketed: DataFrame, key: str, value: str, order: str, n_buckets: int) -> DataFrame:
+    """Add ``previous_<value>``: that of the key's row before this one in ``order`` (null for the first).
+
+    ``bucketed`` comes from :func:`rivulet.operators.ordered.add_order_buckets`."""
+    latest = running(bucketed, [key], [order], F.struct(F.col(order).alias("o"), F.col(value).alias("v")), "max",
+                     "_latest", n_buckets, exclusive=True)
+    return latest.withColumn(f"previous_{value}", F.col("_latest.v")).drop("_latest", BUCKET)
+
+
 def key_by(df: DataFrame, key: str | int | Column = "id", order: str = "seq",
            num_partitions: int | None = None) -> DataFrame:
     """Hash-partition by ``key`` and sort each partition by (key, ``order``), adding ``key``.

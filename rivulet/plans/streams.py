@@ -21,7 +21,7 @@ from rivulet.plans.sql_parts import parsed_sql, tokens_sql
 from rivulet.session import run_dir
 from rivulet.sources.tables import stream_table
 from rivulet.streaming import lateness as stream_lateness
-from rivulet.streaming import state
+from rivulet.streaming import running, state
 from rivulet.streaming.runner import run, start, start_each_batch
 from rivulet.streaming.sinks import read_batches, read_table_state, table_handler, write_batch
 from rivulet.streaming.words import running_word_count_stream
@@ -41,11 +41,11 @@ def _upsert_handler(folder: str, keys: list[str]):
     return table_handler(folder, keys, "upsert")
 
 
-# -- per-row running outputs with keyed state ---------------------------------------------
+# -- per-row running outputs, continued from a table of state per key ------------------------
 
 def running_max_by_stream_job(spark: SparkSession, source: DataFrame, folder: str) -> DataFrame:
-    run(start(state.running_max_by(source), folder))
-    return spark.read.parquet(f"{folder}/out")
+    run(start_each_batch(source, folder, running.continued(folder, running.hottest_so_far())))
+    return read_batches(spark, f"{folder}/out").select("seq", "id", "ts_ms", "temperature")
 
 
 def running_max_by_stream(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
@@ -57,8 +57,9 @@ def running_max_by_stream(spark: SparkSession, tables: str, folder: str | None =
 def running_max_latest_stream(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Per-row running reduce on the readings stream: own timestamp, maximum so far."""
     folder = folder or run_dir(spark, "running_max_latest_stream")
-    run(start(state.running_max_latest(stream_table(spark, tables, "sensor_readings")), folder))
-    return spark.read.parquet(f"{folder}/out").select("seq", "id", "ts_ms", "temperature")
+    run(start_each_batch(stream_table(spark, tables, "sensor_readings"), folder,
+                         running.continued(folder, running.max_with_own_time())))
+    return read_batches(spark, f"{folder}/out").select("seq", "id", "ts_ms", "temperature")
 
 
 def keyed_reduce_stream(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
@@ -70,21 +71,21 @@ def keyed_reduce_stream(spark: SparkSession, tables: str, folder: str | None = N
 
 
 def udaf_accumulator_stream(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
-    """User aggregates (count and mean) per sensor on the readings stream, kept as keyed
-    state and upserted into a table after each micro-batch."""
+    """User aggregates (count and mean) per sensor on the readings stream, kept with their
+    accumulators in a table that each micro-batch updates."""
     from rivulet.plans.sensors import COUNT, MEAN
     folder = folder or run_dir(spark, "udaf_accumulator_stream")
     accs = {"n": (COUNT, "seq", "bigint"), "avg_temperature": (MEAN, "temperature", "double")}
-    results = state.aggregate(stream_table(spark, tables, "sensor_readings"), "id", accs)
-    run(start_each_batch(results, folder, _upsert_handler(f"{folder}/table", ["id"]), output_mode="update"))
+    run(start_each_batch(stream_table(spark, tables, "sensor_readings"), folder, running.aggregates("id", accs, folder)))
     return read_table_state(spark, f"{folder}/table", ["id"]).select("id", "n", "avg_temperature")
 
 
 def count_window_avg_stream(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
-    """Sliding count-window means on the readings stream (counter and last nine values as state)."""
+    """Sliding count-window means on the readings stream (counter and last values as state)."""
     folder = folder or run_dir(spark, "count_window_avg_stream")
-    run(start(state.count_window_mean(stream_table(spark, tables, "sensor_readings")), folder))
-    return spark.read.parquet(f"{folder}/out")
+    run(start_each_batch(stream_table(spark, tables, "sensor_readings"), folder,
+                         running.continued(folder, running.sliding_mean())))
+    return read_batches(spark, f"{folder}/out").select("id", "n", "avg_temperature")
 
 
 def _parsed_line_stream(spark: SparkSession, tables: str, folder: str):
@@ -96,15 +97,12 @@ def _parsed_line_stream(spark: SparkSession, tables: str, folder: str):
     return valid, quarantine
 
 
-def _store_and_print(folder: str, label: str):
-    """Per micro-batch: the emitted readings to ``out/batch=<id>`` and, print-style, as
-    ``<label>> SensorReading{...}`` lines to ``printed/batch=<id>`` (replays overwrite)."""
+def _print_readings(folder: str, label: str):
+    """The emitted readings of a micro-batch, print-style, as ``<label>> SensorReading{...}``
+    lines in ``printed/batch=<id>`` (replays overwrite)."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch(batch, f"{folder}/out", batch_id)
         batch.select(F.concat(F.lit(f"{label}> "), render_reading()).alias("value")).write.mode("overwrite").text(
             f"{folder}/printed/batch={batch_id}")
-        batch.unpersist()
     return handle
 
 
@@ -113,7 +111,8 @@ def sensor_hottest_so_far(spark: SparkSession, tables: str, folder: str | None =
     hottest reading so far after every reading."""
     folder = folder or run_dir(spark, "sensor_hottest_so_far")
     valid, quarantine = _parsed_line_stream(spark, tables, folder)
-    run(quarantine, start_each_batch(state.running_max_by(valid), folder, _store_and_print(folder, "hottest")))
+    run(quarantine, start_each_batch(valid, folder, running.continued(
+        folder, running.hottest_so_far(), also=_print_readings(folder, "hottest"))))
     return read_batches(spark, f"{folder}/out").select("seq", "id", "ts_ms", "temperature")
 
 
@@ -122,7 +121,8 @@ def sensor_max_with_latest_time(spark: SparkSession, tables: str, folder: str |
     maximum so far."""
     folder = folder or run_dir(spark, "sensor_max_with_latest_time")
     valid, quarantine = _parsed_line_stream(spark, tables, folder)
-    run(quarantine, start_each_batch(state.running_max_latest(valid), folder, _store_and_print(folder, "reduce")))
+    run(quarantine, start_each_batch(valid, folder, running.continued(
+        folder, running.max_with_own_time(), also=_print_readings(folder, "reduce"))))
     return read_batches(spark, f"{folder}/out").select("seq", "id", "ts_ms", "temperature")
 
 
@@ -130,8 +130,8 @@ def sensor_count_window_average(spark: SparkSession, tables: str, folder: str |
     """Parse sensor lines as a stream; sliding count-window means over valid readings."""
     folder = folder or run_dir(spark, "sensor_count_window_average")
     valid, quarantine = _parsed_line_stream(spark, tables, folder)
-    run(quarantine, start(state.count_window_mean(valid), folder))
-    return spark.read.parquet(f"{folder}/out")
+    run(quarantine, start_each_batch(valid, folder, running.continued(folder, running.sliding_mean())))
+    return read_batches(spark, f"{folder}/out").select("id", "n", "avg_temperature")
 
 
 def socket_running_word_count(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
