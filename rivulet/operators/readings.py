@@ -34,6 +34,12 @@ def parse_lines(df: DataFrame, value: Column | str = "value", keep: tuple[str, .
     raise ValueError(f"on_error must be fail, flag or drop, not {on_error!r}")
 
 
+def flag_event_times(flagged: DataFrame) -> DataFrame:
+    """Also flag readings whose time fits no timestamp."""
+    beyond = F.when(F.col("valid") & ~has_event_time("ts_ms"), F.lit("timestamp beyond the range of event times"))
+    return flagged.withColumn("error", F.coalesce("error", beyond)).withColumn("valid", F.col("error").isNull())
+
+
 def write_parsed(df: DataFrame, out: str, value: str = "value", keep: tuple[str, ...] = ("seq",),
                  event_time: bool = False) -> DataFrame:
     """Parse every line once into ``out`` and return the valid readings as written there.
@@ -43,8 +49,7 @@ def write_parsed(df: DataFrame, out: str, value: str = "value", keep: tuple[str,
     """
     flagged = parse_lines(df, value, (*keep, value), on_error="flag")
     if event_time:
-        beyond = F.when(F.col("valid") & ~has_event_time("ts_ms"), F.lit("timestamp beyond the range of event times"))
-        flagged = flagged.withColumn("error", F.coalesce("error", beyond)).withColumn("valid", F.col("error").isNull())
+        flagged = flag_event_times(flagged)
     flagged = flagged.withColumn(value, F.when(~F.col("valid"), F.col(value)))
     flagged.write.partitionBy("valid").parquet(out)
     written = df.sparkSession.read.schema(flagged.schema).parquet(out)

@@ -24,7 +24,7 @@ from rivulet.streaming import lateness as stream_lateness
 from rivulet.streaming import running, state
 from rivulet.streaming.runner import run, start, start_each_batch
 from rivulet.streaming.sinks import read_batches, read_table_state, table_handler, write_batch
-from rivulet.streaming.words import running_word_count_stream
+from rivulet.streaming.words import read_running_counts, running_word_count_stream
 
 
 def topic_stream(spark: SparkSession, tables: str, table: str, servers: str | None = None,
@@ -141,7 +141,7 @@ def socket_running_word_count(spark: SparkSession, tables: str, folder: str | No
     tokens = lines.select("line_id", F.posexplode(split_keep_inner(F.regexp_replace("value", "\r\\z", "")))
                           .alias("pos", "word"))
     run(running_word_count_stream(tokens, folder))
-    return read_batches(spark, f"{folder}/out").select("line_id", "pos", "word", "n")
+    return read_running_counts(spark, folder).select("line_id", "pos", "word", "n")
 
 
 def topic_tokens(messages: DataFrame) -> DataFrame:
@@ -156,9 +156,9 @@ def topic_running_word_count(spark: SparkSession, tables: str, servers: str | No
     """Running word counts over the words topic in (timestamp, partition, offset) order."""
     folder = folder or run_dir(spark, "topic_running_word_count")
     tokens = topic_tokens(topic_stream(spark, tables, "word_topic", servers, topic))
-    run(running_word_count_stream(tokens, folder, order=("ts_us", "partition", "offset", "pos"),
-                                  out=("partition", "offset", "pos")))
-    return read_batches(spark, f"{folder}/out").select("partition", "offset", "pos", "word", "n")
+    order = ("ts_us", "partition", "offset", "pos")
+    run(running_word_count_stream(tokens, folder, order, out=("partition", "offset", "pos")))
+    return read_running_counts(spark, folder, order).select("partition", "offset", "pos", "word", "n")
 
 
 # -- native streaming aggregates kept as upsert tables ----------------------------------
