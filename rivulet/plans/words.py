@@ -9,6 +9,7 @@ from rivulet.functions.text import split_keep_inner
 from rivulet.operators import words
 from rivulet.operators.custom import flat_map
 from rivulet.plans.sql_parts import tokens_sql
+from rivulet.session import run_dir
 from rivulet.sources.tables import read_table
 
 
@@ -90,3 +91,19 @@ SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 15000000) AS wind
 FROM (SELECT epoch_us(arrival_ts) - ((epoch_us(arrival_ts) % 15000000) + 15000000) % 15000000 AS ws,
              unnest({tokens_sql('value')}) AS word FROM text_lines) t
 GROUP BY ws, word"""
+
+
+def word_index(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """For every word, the files and lines in which it occurs. The index is a table sorted by word,
+    so looking one up reads only the parts of ``out`` that can hold it."""
+    out = out or run_dir(spark, "word_index")
+    tokens = words.tokenize(read_table(spark, folder, "text_lines", spread=True), keep=("file_name", "line_no"))
+    index = tokens.groupBy("word", "file_name").agg(
+        F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_set("line_no")).alias("line_nos"))
+    index.repartitionByRange("word", "file_name").sortWithinPartitions("word", "file_name").write.parquet(out)
+    return spark.read.parquet(out)
+
+
+WORD_INDEX_SQL = f"""
+SELECT word, file_name, count(*) AS n, list_sort(list(DISTINCT line_no)) AS line_nos
+FROM (SELECT file_name, line_no, unnest({tokens_sql('value')}) AS word FROM text_lines) t GROUP BY word, file_name"""

@@ -26,6 +26,13 @@ def has_batches(spark: SparkSession, folder: str, batch: str = "*") -> bool:
     return found is not None and len(found) > 0
 
 
+def last_batch(spark: SparkSession, folder: str) -> int | None:
+    """The largest batch id that ``folder`` has a finished batch of (None: none yet)."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{BATCH}=*/_SUCCESS")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return max((int(f.getPath().getParent().getName().split("=")[1]) for f in found or []), default=None)
+
+
 def read_batches(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
     """All batches written by :func:`write_batch`, with the ``batch`` column."""
     reader = spark.read
