@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 BUCKET = "_bucket"
+#: Ranges cut from the whole table at once; more are cut inside these.
+COARSE_RANGES = 1000
 
 _AGGREGATES = {"max": F.max, "sum": F.sum, "min": F.min}
 
@@ -39,20 +41,40 @@ def add_order_buckets(df: DataFrame, order: Column | str,
     unbalance them. Rows with equal order values share a range, however many they are.
     Returns the frame and the number of ranges.
     """
-    o = _col(order)
-    n = df.select(o).count()
+    n = df.select(_col(order)).count()
     if n <= rows_per_bucket:
         return df.withColumn(BUCKET, F.lit(0).cast("long")), 1
-    ranges = math.ceil(n / rows_per_bucket)
-    value = o.cast("double")
-    shares = F.array(F.lit(0.0), *[F.lit(k / ranges) for k in range(1, ranges)])
-    low, *cuts = df.agg(F.percentile_approx(value, shares, F.lit(20 * ranges))).first()[0]
-    cuts = sorted({c for c in cuts if c > low})
+    value = _col(order).cast("double")
+    cuts = _range_cuts(df.select(value.alias("_order_value")), math.ceil(n / rows_per_bucket))
     if not cuts:
         return df.withColumn(BUCKET, F.lit(0).cast("long")), 1
+    return _in_ranges(df.withColumn("_order_value", value), cuts).drop("_order_value"), len(cuts) + 1
+
+
+def _in_ranges(df: DataFrame, cuts: list[float]) -> DataFrame:
+    """Number the ranges between ``cuts`` that the column ``_order_value`` falls in."""
     split = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_order_value", outputCol=BUCKET)
-    bucketed = split.transform(df.withColumn("_order_value", value)).drop("_order_value")
-    return bucketed.withColumn(BUCKET, F.col(BUCKET).cast("long")), len(cuts) + 1
+    return split.transform(df).withColumn(BUCKET, F.col(BUCKET).cast("long"))
+
+
+def _range_cuts(values: DataFrame, ranges: int) -> list[float]:
+    """Values that cut ``values`` into about ``ranges`` equal parts.
+
+    One task merges the summaries of all others, so it gets ``COARSE_RANGES`` cuts to find at
+    most, whatever the size of the table; each coarse range is then cut by a task of its own.
+    """
+    def quantiles(parts: int) -> Column:
+        shares = F.array(F.lit(0.0), *[F.lit(k / parts) for k in range(1, parts)])
+        return F.percentile_approx("_order_value", shares, F.lit(20 * parts))
+
+    coarse = min(ranges, COARSE_RANGES)
+    low, *found = values.agg(quantiles(coarse)).first()[0]
+    cuts = sorted({c for c in found if c > low})
+    fine = math.ceil(ranges / coarse)
+    if fine > 1 and cuts:
+        inner = _in_ranges(values, cuts).groupBy(BUCKET).agg(quantiles(fine).alias("cuts")).collect()
+        cuts = sorted({c for row in inner for c in row.cuts if c > low})
+    return cuts
 
 
 def _window(keys: list[str]) -> Window:

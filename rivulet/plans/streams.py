@@ -13,6 +13,7 @@ from rivulet.functions.readings import render_reading
 from rivulet.functions.text import split_keep_inner
 from rivulet.operators import lines as line_ops
 from rivulet.operators.readings import decode_messages, parse_lines, parse_messages, to_messages
+from rivulet.operators.windows import tumbling_count
 from rivulet.plans import lateness as lateness_plans
 from rivulet.plans import lines as line_plans
 from rivulet.plans import sensors as sensor_plans
@@ -195,17 +196,25 @@ def sensor_max_state_upsert(spark: SparkSession, tables: str, folder: str | None
     return read_table_state(spark, f"{folder}/table", ["id"])
 
 
+def _window_counts(spark: SparkSession, rows: DataFrame, time: str | None, folder: str) -> DataFrame:
+    """Counts per sensor and 15 s window of ``time`` (None: the clock when a micro-batch is handled). Each
+    micro-batch adds its own counts to a table, so the stream keeps no state that would have to expire."""
+    window = ["id", "window_start", "window_end"]
+    add = table_handler(f"{folder}/table", window, "sum")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        timed = batch if time else batch.withColumn("processed_at", F.current_timestamp())
+        add(tumbling_count(timed, time=time or "processed_at"), batch_id)
+
+    run(start_each_batch(rows, folder, handle))
+    return read_table_state(spark, f"{folder}/table", window, "sum")
+
+
 def tumbling_count_stream(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Per-sensor counts in 15 s arrival windows, updated as rows arrive (all windows emitted,
     also the last ones of a bounded run)."""
-    folder = folder or run_dir(spark, "tumbling_count_stream")
-    rows = stream_table(spark, tables, "sensor_readings")
-    counts = rows.groupBy("id", F.window("arrival_ts", "15 seconds").alias("w")).agg(
-        F.count(F.lit(1)).alias("n")).select("id", F.col("w.start").alias("window_start"),
-                                             F.col("w.end").alias("window_end"), "n")
-    run(start_each_batch(counts, folder, _upsert_handler(f"{folder}/table", ["id", "window_start"]),
-                         output_mode="update"))
-    return read_table_state(spark, f"{folder}/table", ["id", "window_start"])
+    return _window_counts(spark, stream_table(spark, tables, "sensor_readings"), "arrival_ts",
+                          folder or run_dir(spark, "tumbling_count_stream"))
 
 
 def native_watermark_window_stream(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
@@ -224,14 +233,8 @@ def native_watermark_window_stream(spark: SparkSession, tables: str, folder: str
 
 def processing_time_wall_clock_count(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Per-sensor counts in 15 s windows of the wall clock at processing time."""
-    folder = folder or run_dir(spark, "processing_time_wall_clock_count")
-    rows = stream_table(spark, tables, "sensor_readings").withColumn("processed_at", F.current_timestamp())
-    counts = rows.groupBy("id", F.window("processed_at", "15 seconds").alias("w")).agg(
-        F.count(F.lit(1)).alias("n")).select("id", F.col("w.start").alias("window_start"),
-                                             F.col("w.end").alias("window_end"), "n")
-    run(start_each_batch(counts, folder, _upsert_handler(f"{folder}/table", ["id", "window_start"]),
-                         output_mode="update"))
-    return read_table_state(spark, f"{folder}/table", ["id", "window_start"])
+    return _window_counts(spark, stream_table(spark, tables, "sensor_readings"), None,
+                          folder or run_dir(spark, "processing_time_wall_clock_count"))
 
 
 # -- lateness on a stream ----------------------------------------------------------------

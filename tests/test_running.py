@@ -202,3 +202,15 @@ def test_running_word_count_matches_model(spark, rows_per_bucket):
             counts[w] = counts.get(w, 0) + 1
             want[(line_id, pos)] = (w, counts[w])
     assert {(r.line_id, r.pos): (r.word, r.n) for r in got} == want
+
+
+def test_order_ranges_are_cut_in_two_levels(spark, monkeypatch):
+    from rivulet.operators import ordered
+    monkeypatch.setattr(ordered, "COARSE_RANGES", 4)
+    # Most values lie in a burst, with a few stray ones far away.
+    rows = spark.range(20_000).selectExpr("case when id % 1000 = 0 then id * 1000000 else id end as seq")
+    bucketed, n = ordered.add_order_buckets(rows, "seq", 700)
+    sizes = [r["count"] for r in bucketed.groupBy(ordered.BUCKET).count().collect()]
+    assert n >= 28 and len(sizes) == n and max(sizes) < 1000
+    ends = sorted((r[0], r[1]) for r in bucketed.groupBy(ordered.BUCKET).agg(F.min("seq").alias("a"), F.max("seq").alias("b")).select("a", "b").collect())
+    assert all(end < start for (_, end), (start, _) in zip(ends, ends[1:]))
