@@ -8,12 +8,20 @@ before 1970), so grouping needs no array expansion. Empty windows produce no row
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import _col
 from rivulet.operators.ordered import BUCKET, DEFAULT_ROWS_PER_BUCKET, add_order_buckets, running_count
+from rivulet.session import ship_code
+
+ship_code()
 
 _UNITS_MS = {
     "ms": 1, "millisecond": 1, "milliseconds": 1,
@@ -109,12 +117,67 @@ def window_rows(df: DataFrame, key: str = "id", time: str = "arrival_ts", size:
     return grouped.select(key, "window_start", "window_end", F.size("rows").cast("long").alias("n"), "rows")
 
 
-def apply_per_window(df: DataFrame, fn, schema: str, key: str = "id", time: str = "arrival_ts",
+#: Rows of results that are handed back at once.
+RESULT_ROWS = 5000
+
+#: Gets the key, start and number of rows of a window, and its rows as often as asked for, each time in order and in
+#: pieces. It may return any number of batches.
+PieceFunction = Callable[[dict, Iterator[Iterator[pa.RecordBatch]]], Iterator[pa.RecordBatch]]
+
+
+def apply_in_pieces(df: DataFrame, fn: PieceFunction, schema: str, sort: list[Column | str], passes: int = 1, key: str = "id",
+                    time: str = "arrival_ts", size: str | int = "1 day") -> DataFrame:
+    """Run a user's function over whole windows that need not fit in memory.
+
+    The rows of each key and window are sorted by ``sort`` and handed over in pieces of an
+    Arrow batch at most, ``passes`` times over, so the function can look at the whole window
+    before it returns rows. One task handles a window, but holds one piece of it at a time.
+    """
+    columns = df.columns
+    start = time_window_start(time, duration_ms(size))
+    placed = df.withColumn("_start", start).repartition(key, "_start")
+    placed = placed.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(key, "_start")))
+    again = placed.withColumn("_pass", F.explode(F.sequence(F.lit(1), F.lit(passes))))
+    ordered = again.sortWithinPartitions(key, "_start", "_pass", *sort)
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, int, pa.RecordBatch]]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = batch.column(key).dictionary_encode()
+            marks = [keys.indices.fill_null(-1), batch.column("_start").cast(pa.int64()), batch.column("_pass")]
+            new = np.any([np.diff(mark.to_numpy(zero_copy_only=False)) != 0 for mark in marks], axis=0)
+            bounds = [0, *(np.flatnonzero(new) + 1).tolist(), batch.num_rows]
+            first = pa.array(bounds[:-1])
+            windows = zip(*[batch.column(c).take(first).to_pylist() for c in (key, "_start", "_n")])
+            rows, times = batch.select(columns), batch.column("_pass").take(first).to_pylist()
+            for window, time_over, at, stop in zip(windows, times, bounds, bounds[1:]):
+                yield window, time_over, rows.slice(at, stop - at)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made, n_made = [], 0  # small results of many windows leave together
+        for window, rows in groupby(pieces(batches), itemgetter(0)):
+            times = ((piece for _, _, piece in one) for _, one in groupby(rows, itemgetter(1)))
+            for result in fn(dict(zip((key, "window_start", "n"), window)), times):
+                made.append(result)
+                n_made += result.num_rows
+                if n_made >= RESULT_ROWS or len(made) >= RESULT_ROWS:
+                    yield from pa.Table.from_batches(made).combine_chunks().to_batches()
+                    made, n_made = [], 0
+        if made:
+            yield from pa.Table.from_batches(made).combine_chunks().to_batches()
+
+    return ordered.mapInArrow(run, schema)
+
+
+def apply_per_window(df: DataFrame, fn: Callable[[pa.Table], pa.Table], schema: str, key: str = "id", time: str = "arrival_ts",
                      size: str | int = "15 seconds") -> DataFrame:
     """Run a user's function on every (key, window) group; ``fn(pyarrow.Table) -> pyarrow.Table``
     receives the group's rows with ``window_start`` and ``window_end`` and may return any rows."""
-    windowed = with_time_window(df, time, size)
-    return windowed.groupBy(key, "window_start", "window_end").applyInArrow(fn, schema)
+    def whole(_: dict, passes: Iterator[Iterator[pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
+        yield from fn(pa.Table.from_batches(list(next(passes)))).to_batches()
+
+    return apply_in_pieces(with_time_window(df, time, size), whole, schema, [], 1, key, time, size)
 
 
 def count_window_mean(df: DataFrame, key: str = "id", value: str = "temperature", order: str = "seq",

@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.operators.history import PieceFunction, activity_sessions, apply_in_pieces, hourly_means, latest_before
+from rivulet.operators.history import activity_sessions, hourly_means, latest_before
 from rivulet.operators.readings import READING_COLUMNS, write_parsed
-from rivulet.operators.windows import has_event_time
+from rivulet.operators.windows import PieceFunction, apply_in_pieces, has_event_time
 from rivulet.plans.sql_parts import parsed_sql
 from rivulet.session import run_dir
 from rivulet.sources.tables import read_table

@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rivulet.operators.history import activity_sessions, apply_in_pieces, hourly_means, latest_before
+from rivulet.operators.history import activity_sessions, hourly_means, latest_before
+from rivulet.operators.windows import apply_in_pieces
 from rivulet.plans.history import SENSOR_HOURLY_MEANS_SQL, far_from_median, sensor_daily_report, sensor_hourly_means
 from tests.test_queries_sql import connect
 from tests.test_streaming import SCHEMA, canon
