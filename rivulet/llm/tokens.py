@@ -18,12 +18,15 @@ import pyarrow.compute as pc
 
 from rivulet.llm.text_columns import CACHES, Words
 
-#: Parts whose ids a worker keeps before it starts over.
+#: Parts whose ids a worker keeps before it forgets the rare ones.
 KEPT_PARTS = 600_000
 
 #: Parts that go through the tokenizer in one call, as its results take far more memory than the ids.
 CALL_PARTS = 4096
 
+#: A character with a token of its own, which tells parts in one text from each other.
+MARK = "|"
+
 #: Letters and digits are of kind 1, punctuation but for the apostrophe of kind 2; non-ASCII bytes may be either.
 KINDS = np.zeros(256, np.uint8)
 KINDS[33:127] = 2
@@ -39,37 +42,57 @@ class Tokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.hashes, self.at = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.mark, = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.hashes, self.at, self.uses = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids, self.begins = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def _forget_rare(self) -> None:
+        """Keep only parts that occurred in several calls since the last time."""
+        kept = np.flatnonzero(self.uses > 1)
+        kept = kept if len(kept) <= KEPT_PARTS // 2 else kept[:0]
+        at = self.at[kept]
+        sizes = self.begins[at + 1] - self.begins[at]
+        begins = np.concatenate(([0], np.cumsum(sizes)))
+        self.ids = self.ids[np.arange(int(begins[-1])) + np.repeat(self.begins[at] - begins[:-1], sizes)]
+        self.hashes, self.at, self.uses, self.begins = self.hashes[kept], np.arange(len(kept)), np.zeros(len(kept), np.int64), begins
+
     def _learn(self, hashes: np.ndarray, parts: list[str]) -> None:
+        """Add the ids of new parts. They go to the tokenizer as one text with marks between them, as a text costs more than a part."""
+        marked = np.array([MARK in part for part in parts])
+        order = np.argsort(marked, kind="stable")
+        n_plain = len(parts) - int(marked.sum())
         ids, sizes = [self.ids], []
-        for at in range(0, len(parts), CALL_PARTS):
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(parts[at:at + CALL_PARTS], add_special_tokens=False)]
-            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
-            ids.append(np.fromiter((i for part in found for i in part), np.uint32, int(sizes[-1].sum())))
+        for at in range(0, n_plain, CALL_PARTS):
+            text = f" {MARK} ".join(["", *[parts[k] for k in order[at:min(at + CALL_PARTS, n_plain)]]])
+            found = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+            marks = np.flatnonzero(found == self.mark)
+            sizes.append(np.diff(marks, append=len(found)) - 1)
+            ids.append(np.delete(found, marks))
+        for k in order[n_plain:]:
+            ids.append(np.array(self.tokenizer.encode(parts[k], add_special_tokens=False).ids, np.uint32))
+            sizes.append([len(ids[-1])])
         self.ids, sizes = np.concatenate(ids), np.concatenate(sizes)
-        number = np.arange(len(self.begins) - 1, len(self.begins) - 1 + len(sizes))
+        number = np.arange(len(self.begins) - 1, len(self.begins) - 1 + len(sizes))[np.argsort(order)]
         self.begins = np.concatenate((self.begins, self.begins[-1] + np.cumsum(sizes)))
         place = np.searchsorted(self.hashes, hashes)
-        self.hashes, self.at = np.insert(self.hashes, place, hashes), np.insert(self.at, place, number)
+        self.hashes, self.at, self.uses = (np.insert(old, place, new) for old, new in (
+            (self.hashes, hashes), (self.at, number), (self.uses, 0)))
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, each followed by ``end``, and where each begins (with the end of the last)."""
         words = Words(texts, kinds=KINDS)
         hashes, first, back = np.unique(words.hashes(), return_index=True, return_inverse=True)
         if len(self.hashes) > KEPT_PARTS:
-            self._forget()
+            self._forget_rare()
         place = np.minimum(np.searchsorted(self.hashes, hashes), max(len(self.hashes) - 1, 0))
         new = self.hashes[place] != hashes if len(self.hashes) else np.ones(len(hashes), bool)
         if new.any():
             data = words.data.tobytes()
             at = first[new]
             self._learn(hashes[new], [data[a:b].decode() for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist(), strict=True)])
-        number = self.at[np.searchsorted(self.hashes, hashes)][back]
+        place = np.searchsorted(self.hashes, hashes)
+        self.uses[place] += 1
+        number = self.at[place][back]
         sizes = self.begins[number + 1] - self.begins[number]
         total = np.concatenate(([0], np.cumsum(sizes)))
         begins = total[words.bounds] + np.arange(len(words.bounds))
