@@ -113,10 +113,11 @@ def pack_documents(documents: DataFrame, tokenizer: str, key: str = "doc_id", te
         free_caches()
         found = np.zeros(0, np.int64)  # by term, which the tokenizer's vocabulary bounds
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                ids, begins = _ids_of(batch.column(0).slice(at, 256))
-                pairs, _ = sum_by(np.repeat(np.arange(len(begins) - 1), np.diff(begins)) << 32 | ids)
-                more = np.bincount(pairs & 0xFFFFFFFF, minlength=len(found))
+            for at in range(0, batch.num_rows, 128):
+                ids, begins = _ids_of(batch.column(0).slice(at, 128))
+                occurs = np.zeros((len(begins) - 1, max(len(found), int(ids.max(initial=-1)) + 1)), np.uint8)
+                occurs[np.repeat(np.arange(len(begins) - 1), np.diff(begins)), ids] = 1
+                more = np.add.reduce(occurs, axis=0, dtype=np.uint8).astype(np.int64)
                 more[:len(found)] += found
                 found = more
         terms = np.flatnonzero(found)
