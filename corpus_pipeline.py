@@ -13,6 +13,9 @@ are documents of their own. An empty table gives empty results.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,11 @@ from rivulet.llm.text_columns import labelled_sample, saved
 from rivulet.llm.toxicity import fit_sentence_model, score_toxicity
 from rivulet.sources.tables import read_table
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+#: Columns that stages read.
+KNOWN = {"doc_id", "text", "lang"}
+
 #: Weight of each language among the packed tokens. No document is dropped for it.
 WEIGHTS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
 
@@ -73,11 +81,20 @@ def pack(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     return pack_documents(documents, tokenizer_file())
 
 
+def keeping_columns(stage: Stage) -> Stage:
+    """The stage with neutral names for columns that it does not know, as they could be named like its own."""
+    @functools.wraps(stage)
+    def run_stage(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+        neutral = [name if name in KNOWN else f"column_{k}" for k, name in enumerate(documents.columns)]
+        return stage(spark, documents.toDF(*neutral), folder).toDF(*documents.columns)
+    return run_stage
+
+
 STAGES = [
-    ("toxicity", drop_toxic),
-    ("quality classifier", drop_poor),
-    ("near duplicates", drop_near_duplicates),
-    ("mixing", mix_languages),
+    ("toxicity", keeping_columns(drop_toxic)),
+    ("quality classifier", keeping_columns(drop_poor)),
+    ("near duplicates", keeping_columns(drop_near_duplicates)),
+    ("mixing", keeping_columns(mix_languages)),
     ("packing", pack),
 ]
 
