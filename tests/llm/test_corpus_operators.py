@@ -184,7 +184,7 @@ def test_every_licence_of_a_text_is_found(spark):
     endorse = "Neither the name of the author may be used to endorse or promote products.\n\n"
     expected = {
         "Part one: GNU General Public License version 2. Part two: GNU General Public License version 3.": ["GPL-2", "GPL-3"],
-        f"One part is {notice.format(2)}\n\nAnother is {notice.format(3)}": ["GPL-2", "GPL-3"],
+        f"One part is {notice.format(2)}\n\nAnother is {notice.format(3)}": ["GPL-2-or-later", "GPL-3-or-later"],
         "Licensed under the MIT License and the GNU General Public License": ["MIT", "GPL"],
         "Licensed under either of the Apache License, Version 2.0 or the MIT License.": ["MIT", "Apache-2.0"],
         "See the GNU General Public License. It is the GNU General Public License version 2.": ["GPL-2"],
@@ -197,6 +197,31 @@ def test_every_licence_of_a_text_is_found(spark):
     assert {r.text: r.licences for r in found} == expected
 
 
+def test_notices_headings_and_identifiers_name_licences(spark):
+    # Made-up texts that quote licence notices, as they stand in source files and licence files.
+    expected = {
+        "                 Apache License\n           Version 2.0, January 2004\n        http://www.apache.org/licenses/\n\nTERMS": ["Apache-2.0"],
+        "# SPDX-License-Identifier: MIT": ["MIT"],
+        "// SPDX-License-Identifier: (GPL-2.0-or-later OR BSD-3-Clause)": ["BSD-3-Clause", "GPL-2-or-later"],
+        "SPDX-License-Identifier: Apache-2.0\nint main() {}": ["Apache-2.0"],
+        "This software is provided 'as-is', without any express or implied warranty.\n1. The origin of this software must not be misrepresented; "
+        "you must not claim it.\n2. Altered source versions must be plainly marked as such.": ["Zlib"],
+        "2. Altered source versions must be plainly marked as such. No warranty. The origin of this software must not be misrepresented.": [],
+        "Boost Software License - Version 1.0 - August 17th, 2003": ["BSL-1.0"],
+        "This is not licensed under the MIT License.": [],
+        "It is no longer licensed under the MIT License but under the Apache License, Version 2.0.": ["Apache-2.0"],
+        "You can redistribute it under the terms of the GNU Lesser General Public\nLicense as published by the Free Software Foundation; either\n"
+        "version 2.1 of the License, or (at your option) any later version.": ["LGPL-2.1-or-later"],
+        "GNU GENERAL PUBLIC LICENSE\n                       Version 2, June 1991": ["GPL-2"],
+        "This tool is licensed under GPLv3+.": ["GPL-3-or-later"],
+        "MIT License\n\nCopyright (c) 2020 Nobody": ["MIT"],
+        "This font is licensed under the SIL Open Font License, Version 1.1.": ["OFL-1.1"],
+        "The licence of the broker was not renewed; a permit is not available under any terms.": [],
+    }
+    found = licences.find_licences(spark.createDataFrame([(t,) for t in expected], "text string")).collect()
+    assert {r.text: r.licences for r in found} == expected
+
+
 def test_term_fingerprints_tell_copies_from_others(odd):
     made = term_fingerprints.add_term_fingerprint(odd, term_fingerprints.learn_lexicon(odd, least=0, most=1))
     prints = {r.doc_id: r.fingerprint for r in made.collect()}
