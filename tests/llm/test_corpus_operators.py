@@ -243,6 +243,23 @@ def test_term_fingerprints_tell_short_texts_apart(spark):
     assert sorted(map(tuple, alike)) == [(7, 202), (200, 201)]
 
 
+def test_term_fingerprints_recognise_half_of_a_text(spark):
+    # Made-up texts of 5 to 500 words; the second half of each is replaced by other words.
+    words = [f"w{k}" for k in range(5000)]
+    rows = []
+    for k in range(150):
+        size = 5 + k * 500 // 150
+        own, other = _text(words, size, k), _text(words, size, 1000 + k)
+        rows.append((k, own, own[:len(own) // 2] + " " + other[len(own) // 2:], other))
+    made = spark.createDataFrame(rows, "doc_id int, own string, edited string, other string")
+    for name in ("own", "edited", "other"):
+        made = term_fingerprints.add_term_fingerprint(made, bytes(term_fingerprints.SLOTS), name, f"{name}_print")
+    near = made.select(term_fingerprints.likeness(F.col("own_print"), F.col("edited_print")).alias("edited"),
+                       term_fingerprints.likeness(F.col("own_print"), F.col("other_print")).alias("other")).collect()
+    assert sum(r.edited > r.other for r in near) >= 0.93 * len(near)
+    assert all(0 <= r.other <= r.edited + 0.3 <= 1.3 for r in near)
+
+
 def test_empty_tables(odd):
     none = odd.limit(0)
     assert near_duplicates.near_duplicate_groups(none).count() == 0
