@@ -10,10 +10,13 @@ micro-batches; the query fails if it does.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import pickle
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from rivulet.operators import custom, running, windows
 from rivulet.operators.joins import DEFAULT_BROADCAST_ROWS
@@ -158,3 +161,59 @@ def aggregates(key: str, accumulators: dict[str, tuple[custom.Accumulator, str,
         keep(custom.merge_aggregates(parts, key, accumulators, keep_state=True), batch_id)
         parts.unpersist()
     return handle
+
+
+def user_fold(fn: Callable[[dict, dict], dict], folder: str, key: str = "id", order: str = "seq",
+              fields: tuple[str, ...] = ("id", "ts_ms", "temperature")) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` handler for a user's fold per key (see :func:`rivulet.operators.custom.keyed_reduce`).
+
+    Every step goes to ``folder/out``, and each key's accumulator to the table ``folder/state``.
+    Rows run through the fold in order, so a task holds one accumulator and one Arrow batch
+    of rows, however many new rows a key has.
+    """
+    names = list(dict.fromkeys([order, *fields]))
+    table = f"{folder}/state"
+    keep = table_handler(table, ["_key"])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(F.col(key).alias("_key"), *names, F.lit(None).cast("binary").alias("_state"))
+        schema = rows.schema
+        before = table_before(rows.sparkSession, table, ["_key"], batch_id)
+        if before is not None:
+            touched = rows.select(F.col("_key").alias("_other")).distinct()
+            before = before.join(touched, F.col("_key").eqNullSafe(F.col("_other")), "left_semi")
+            rows = rows.unionByName(before.select("_key", F.lit(SEED).alias(order), "_state"), allowMissingColumns=True)
+        ordered = rows.repartition("_key").sortWithinPartitions("_key", order)
+        steps = ordered.mapInArrow(_folded(fn, order, names, to_arrow_schema(schema)), schema).persist()
+        write_batch(steps.select(*names), f"{folder}/out", batch_id)
+        keep(steps.filter(F.col("_state").isNotNull()).select("_key", "_state"), batch_id)
+        steps.unpersist()
+    return handle
+
+
+def _folded(fn: Callable[[dict, dict], dict], order: str, names: list[str],
+            schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Fold sorted rows key by key. A key's last step also carries its state: accumulator and latest order."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, acc, last = None, None, None  # the latest step waits until it is known whether its key goes on
+        for batch in batches:
+            steps = []
+            for row in batch.to_pylist():
+                key, state = row.pop("_key"), row.pop("_state")
+                if state is not None:
+                    if held is not None:
+                        steps.append({**held, "_state": pickle.dumps((acc, held[order]))})
+                    held, (acc, last) = None, pickle.loads(state)
+                    continue
+                if held is not None:
+                    ended = held["_key"] != key
+                    steps.append({**held, "_state": pickle.dumps((acc, held[order]))} if ended else held)
+                    acc = None if ended else acc
+                elif last is not None and row[order] <= last:
+                    raise ValueError(f"order went backwards for key {key!r}: {row[order]} after {last}")
+                acc = dict(row) if acc is None else fn(acc, row)
+                held = {"_key": key, **{n: row[n] if n == order else acc.get(n) for n in names}}
+            yield pa.RecordBatch.from_pylist(steps, schema=schema)
+        if held is not None:
+            yield pa.RecordBatch.from_pylist([{**held, "_state": pickle.dumps((acc, held[order]))}], schema=schema)
+    return run

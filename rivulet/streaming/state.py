@@ -219,6 +219,9 @@ def running_word_count(tokens: DataFrame, order: tuple[str, ...] = ("line_id", "
 
 # -- user folds and user aggregates with keyed state -------------------------------------------
 
+#: Rows of a key that a fold turns into Python objects at once.
+FOLDED_ROWS = 10_000
+
 _FILL = {"string": "", "bigint": 0, "int": 0, "double": 0.0, "boolean": False}
 
 
@@ -259,7 +262,8 @@ def _encode_out(row: dict, fields: dict[str, str]) -> list:
 def keyed_reduce(stream: DataFrame, fn, key: str = "id", order: str = "seq",
                  fields: tuple[str, ...] = ("id", "ts_ms", "temperature")) -> DataFrame:
     """Streaming form of :func:`rivulet.operators.custom.keyed_reduce`: the accumulator is
-    pickled keyed state, every step is emitted, and order must not go backwards."""
+    pickled keyed state, every step is emitted, and order must not go backwards. A key's new
+    rows are sorted in memory; :func:`rivulet.streaming.running.user_fold` needs no such room."""
     import pickle
     names = list(dict.fromkeys([order, *fields]))
     src = stream.select(*dict.fromkeys([key, *names]))
@@ -275,14 +279,15 @@ def keyed_reduce(stream: DataFrame, fn, key: str = "id", order: str = "seq",
         pdf = _batch(pdfs, [f"_v_{order}"])
         acc, last = (pickle.loads(state.get[0]), state.get[1]) if state.exists else (None, NO_SEQ)
         _check_order(k[0], int(pdf[f"_v_{order}"].iloc[0]), last)
-        rows = []
-        for rec in pdf.to_dict("records"):
-            row = _decode_row(rec, out_types)
-            acc = dict(row) if acc is None else fn(acc, row)
-            emitted = {f: (row[f] if f == order else acc.get(f)) for f in names}
-            rows.append(_encode_out(emitted, out_types))
+        for start in range(0, len(pdf), FOLDED_ROWS):
+            rows = []
+            for rec in pdf.iloc[start:start + FOLDED_ROWS].to_dict("records"):
+                row = _decode_row(rec, out_types)
+                acc = dict(row) if acc is None else fn(acc, row)
+                emitted = {f: (row[f] if f == order else acc.get(f)) for f in names}
+                rows.append(_encode_out(emitted, out_types))
+            yield pd.DataFrame(rows, columns=names_out)
         state.update((pickle.dumps(acc), int(pdf[f"_v_{order}"].iloc[-1])))
-        yield pd.DataFrame(rows, columns=names_out)
 
     out = prepared.groupBy("_key").applyInPandasWithState(fold, out_ddl, "acc binary, last long", "append",
                                                           GroupStateTimeout.NoTimeout)

@@ -62,3 +62,28 @@ def test_a_hot_key_is_handled_by_several_tasks(spark):
     with_rows = out.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).filter(lambda n: n > 0).collect()
     spark.conf.unset("spark.sql.adaptive.enabled")
     assert sum(with_rows) == 400 and len(with_rows) > 1
+
+
+def test_user_fold_restarts_and_holds_few_rows_of_a_hot_key(spark, scratch):
+    import sys
+
+    def blocks_in_use(acc, row):
+        return {**row, "id": "renamed", "ts_ms": acc["ts_ms"] + 1, "temperature": float(sys.getallocatedblocks())}
+
+    tables, job = os.path.join(scratch, "tables"), os.path.join(scratch, "job")
+    size = 60_000
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
+    for start_at in (0, size):
+        rows = spark.range(start_at, start_at + size, 1, 1).selectExpr(
+            "id AS seq", "if(id % 1000 = 7, null, 'hot') AS id", "0L AS ts_ms", "0D AS temperature", "timestamp_seconds(0) AS arrival_ts")
+        rows.write.mode("append").parquet(f"{tables}/sensor_readings")
+        run(start_each_batch(stream_table(spark, tables, "sensor_readings"), job, running.user_fold(blocks_in_use, job)))
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    out = read_batches(spark, f"{job}/out").orderBy("seq").collect()
+    assert [r.seq for r in out] == list(range(2 * size))
+    # Every step counts on from the one before, also over the restart.
+    assert [r.ts_ms for r in out if r.seq % 1000 == 7] == list(range(2 * size // 1000))
+    assert [r.ts_ms for r in out if r.seq % 1000 != 7] == list(range(2 * size - 2 * size // 1000))
+    # The first batches of rows also load modules.
+    used = [r.temperature for r in out[size // 4:size] if r.seq % 1000 != 7]
+    assert max(used) - min(used) < size
