@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from rivulet.llm import source_divergence
 from rivulet.llm.line_runs import LineRuns, drop_shared_lines
 from rivulet.llm.phrases import mine_phrases
 from rivulet.llm.source_divergence import audit_sources
@@ -146,6 +147,17 @@ def test_source_audit_equals_the_rule_over_all_terms(documents, min_documents):
     assert found == audit([(r[2] or "", r[3] or "", r[1]) for r in rows()], min_documents)
 
 
+def test_only_texts_with_copies_are_moved(spark, monkeypatch):
+    moved = []
+    collapse = source_divergence.collapse_copies
+    monkeypatch.setattr(source_divergence, "collapse_copies", lambda texts: moved.extend(r.text for r in texts.collect()) or collapse(texts))
+    texts = [("en", "a", "red apples"), ("en", "b", "red apples"), ("en", "a", "pears"), ("de", "a", "pears")]
+    counts = source_divergence.term_counts(spark.createDataFrame(texts, "lang string, source string, text string"))
+    assert moved == ["red apples"] * 2
+    assert sorted(map(tuple, counts.collect())) == sorted(
+        [("en", s, t, 1, 1) for s in "ab" for t in ("apples", "red")] + [("en", "a", "pears", 1, 1), ("de", "a", "pears", 1, 1)])
+
+
 def test_empty_tables_give_no_rows(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert drop_shared_lines(empty).count() == mine_phrases(empty).count() == audit_sources(empty).count() == 0
