@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from rivulet.llm import phrases as phrase_mining
 from rivulet.llm import source_divergence
 from rivulet.llm.line_runs import LineRuns, drop_shared_lines
 from rivulet.llm.phrases import mine_phrases
@@ -158,6 +159,21 @@ def test_only_texts_with_copies_are_moved(spark, monkeypatch):
         [("en", s, t, 1, 1) for s in "ab" for t in ("apples", "red")] + [("en", "a", "pears", 1, 1), ("de", "a", "pears", 1, 1)])
 
 
+def test_single_words_are_not_kept_as_a_table(spark, monkeypatch):
+    kept = []
+
+    def save(df, job):
+        if job == "phrase_occurrences":
+            kept.append(df.count())
+        return df
+
+    monkeypatch.setattr(phrase_mining, "saved", save)
+    # Both words are frequent, and no pair of them is.
+    texts = spark.createDataFrame([("en", "red. apples. red, apples. red")], "lang string, text string")
+    assert mine_phrases(texts, min_count=2, longest=3).count() == 0
+    assert kept and not any(kept)
+
+
 def test_empty_tables_give_no_rows(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert drop_shared_lines(empty).count() == mine_phrases(empty).count() == audit_sources(empty).count() == 0
