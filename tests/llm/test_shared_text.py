@@ -174,6 +174,16 @@ def test_single_words_are_not_kept_as_a_table(spark, monkeypatch):
     assert kept and not any(kept)
 
 
+def test_rare_phrases_with_frequent_parts_are_not_counted_one_by_one(spark):
+    # Every part occurs 40 times or more. Joined, one pair does so as well, and 1600 pairs occur once each.
+    first, last = ([hash_of * 0x9E3779B97F4A7C15 % 2**64 - 2**63 for hash_of in numbers] for numbers in (range(1, 42), range(101, 142)))
+    pairs = [(a, b) for a in first[1:] for b in last[1:]] + [(first[0], last[0])] * 40
+    relation = spark.createDataFrame([([2, 1], list(pair)) for pair in pairs], phrase_mining.RELATION)
+    found = {(r.left, r.right): r.n for r in phrase_mining.count_pairs(relation, phrase_mining.slots_for(len(pairs)), 40).collect()}
+    assert found[first[0], last[0]] == 40
+    assert len(found) < 10
+
+
 def test_empty_tables_give_no_rows(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert drop_shared_lines(empty).count() == mine_phrases(empty).count() == audit_sources(empty).count() == 0
