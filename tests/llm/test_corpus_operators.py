@@ -5,8 +5,10 @@ import math
 import os
 import random
 import re
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from rivulet.llm import licences, mixing, near_duplicates, packing, quality, quality_rules, suffix_tree, term_fingerprints, toxicity
 from rivulet.llm.language import identify_language, learn_profiles
+from rivulet.llm.tokens import Tokens
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ENGLISH = "the of and to in that was his with for had you not are but from have they which one were all her she there would".split()
@@ -102,6 +105,20 @@ def test_scores_of_words_equal_brute_force(odd):
     assert chances[:, :-1].sum(1) + chances[:, -1] * (256 - chances.shape[1] + 1) == pytest.approx(1, abs=1e-3)
 
 
+def test_words_of_small_letters_go_straight_to_the_model():
+    tokens = Tokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    whole = tokens.tokenizer
+    texts = ["the straße añejo", "", "Eclairé ÿ unheardofword the"]
+    tokens.tokenizer = SimpleNamespace(model=whole.model)  # cannot encode texts
+    ids, begins = tokens.encode(pa.array(texts), 2)
+    assert [part.tolist() for part in np.split(ids, begins[1:-1])] == [[*whole.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+
+    tokens.tokenizer = whole
+    texts = ["e\u0301clair \u00f7 don't | a|b 12ab ŒUVRE ǆ ß÷ß", "the x\u0301y İ naïve-ness"]
+    ids, begins = tokens.encode(pa.array(texts), 2)
+    assert [part.tolist() for part in np.split(ids, begins[1:-1])] == [[*whole.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+
+
 def test_packed_pieces_give_back_every_text(odd):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
